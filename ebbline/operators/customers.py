@@ -259,7 +259,7 @@ def snapshot_series(
 
     def spend_once_traded(segment: int) -> Column:
         since = min(i for i, snapshot in enumerate(snapshots) if segment in snapshot.segments)
-        return F.when(number >= since, F.col(spend_column(segment))).otherwise(float("-inf"))
+        return F.when(number >= since, F.col(spend_column(segment)))
 
     now = F.array(*(instant(snapshot.time) for snapshot in snapshots))[number]
     dominant = features.dominant_segment({s: spend_once_traded(s) for s in segments})

@@ -33,7 +33,7 @@ def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 
 def _order(row: tuple) -> tuple:
     """Sort by the exact values first, so that last digits of doubles cannot reorder rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     doubles = [value for value in row if isinstance(value, float)]
     return exact, [float(f"{value:.7g}") for value in doubles if not math.isnan(value)]
 
