@@ -1,0 +1,61 @@
+"""Making MLlib models from parts of fitted ones.
+
+PySpark does not expose the models' constructors, so they are called on the JVM side. The results
+carry no training summary. That matters too: a summary holds the session, and with it a model can
+no longer be sent to tasks once the session has observed any query.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+)
+from pyspark.ml.common import _py2java
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import SparkSession
+
+Ensemble = GBTClassificationModel | RandomForestClassificationModel
+
+
+def _with_params_of(original, java_model):
+    model = original._copyValues(type(original)(java_model))
+    model._transfer_params_to_java()
+    return model
+
+
+def first_trees(spark: SparkSession, ensemble: Ensemble, count: int) -> Ensemble:
+    """The model made of an ensemble's first trees, which spares fitting the smaller ensemble."""
+    whole, java = ensemble._java_obj, spark._jvm.java.lang
+
+    def head(array):
+        shorter = java.reflect.Array.newInstance(array.getClass().getComponentType(), count)
+        java.System.arraycopy(array, 0, shorter, 0, count)
+        return shorter
+
+    package, trees = spark._jvm.org.apache.spark.ml.classification, head(whole.trees())
+    if isinstance(ensemble, GBTClassificationModel):
+        weights = head(whole.treeWeights())
+        part = package.GBTClassificationModel(whole.uid(), trees, weights, whole.numFeatures(), 2)
+    else:
+        part = package.RandomForestClassificationModel(whole.uid(), trees, whole.numFeatures(), 2)
+    return _with_params_of(ensemble, part)
+
+
+def centre_indicators(
+    spark: SparkSession, model: LogisticRegressionModel, groups: Sequence[slice]
+) -> LogisticRegressionModel:
+    """Move the mean coefficient of each group of indicators into the intercept.
+
+    Every training row has one indicator per group, so this changes none of their predictions and
+    gives the least penalty. The optimizer finds it only slowly on many rows, because nothing but
+    the penalty pulls that way.
+    """
+    coefficients, intercept = model.coefficients.toArray().copy(), model.intercept
+    for group in groups:
+        intercept += float(coefficients[group].mean())
+        coefficients[group] -= coefficients[group].mean()
+    vector = _py2java(spark.sparkContext, Vectors.dense(coefficients))
+    package = spark._jvm.org.apache.spark.ml.classification
+    return _with_params_of(model, package.LogisticRegressionModel(model.uid, vector, intercept))

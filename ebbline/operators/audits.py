@@ -15,7 +15,7 @@ from ebbline.operators.quantiles import (
     melt,
     quantiles,
     summarize,
-    value_counts,
+    tally,
 )
 from ebbline.rules import DEFAULT_RULES, CleaningRules
 from ebbline.schemas import CUSTOMER, LINE
@@ -129,29 +129,27 @@ def extreme_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     )
 
 
+def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of a `melt`: count, mean, sample deviation, extremes and exact quartiles."""
+    std = F.sqrt(F.try_divide(F.col("variance") * F.col("n"), F.col("n") - 1)).alias("std")
+    quartiles = ["p25", F.col("median").alias("p50"), "p75"]
+    summary = summarize(values, by, {"p25": 0.25, "median": 0.5, "p75": 0.75})
+    return summary.select(*by, "n", "mean", std, "min_value", *quartiles, "max_value")
+
+
 def describe_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Summary statistics of quantity and price, for all known customers' lines and for returns."""
+    """`describe` quantity and price, for all known customers' lines and for product returns."""
     by, measures = ["scope", "measure"], ["quantity", "price"]
     is_product_return = is_return() & cleaning.is_standard_code(rules)
     scopes = F.when(is_product_return, F.lit(["all", "returns"])).otherwise(F.lit(["all"]))
     lines = cleaning.drop_anonymous(cleaning.normalize(raw)).withColumn("scope", F.explode(scopes))
-    summary = summarize(value_counts(melt(lines, ["scope"], measures, "measure"), by), by)
     expected = literal_table(
         raw.sparkSession,
         [(scope, measure) for scope in ("all", "returns") for measure in measures],
         dict.fromkeys(by, "string"),
     )
-    return expected.join(summary, by, "left").select(
-        *by,
-        F.zeroifnull("n").alias("n"),
-        "mean",
-        F.sqrt(F.try_divide("squared_error", F.col("n") - 1)).alias("std"),
-        "min_value",
-        F.col("q1").alias("p25"),
-        F.col("median").alias("p50"),
-        F.col("q3").alias("p75"),
-        "max_value",
-    )
+    summary = describe(melt(lines, ["scope"], measures, "measure"), by)
+    return expected.join(summary, by, "left").fillna(0, ["n"])
 
 
 def trade_totals(counted: Column | bool = True) -> list[Column]:
@@ -184,7 +182,7 @@ def tail_percentiles(lines: DataFrame, levels: Sequence[int] = TAIL_BASIS_POINTS
     """Exact percentiles of the value of lines that are not returns, at levels in basis points."""
     values = melt(lines.where(F.col("quantity") >= 0), [], ["monetary_value"], "measure")
     named = {f"p{level}": level / 10_000 for level in levels}
-    wide = quantiles(value_counts(values, ["measure"]), ["measure"], named)
+    wide = quantiles(tally(values), ["measure"], named)
     rows = [
         F.struct(
             F.lit(level).alias("basis_points"),
@@ -209,34 +207,34 @@ def line_sizes(lines: DataFrame) -> DataFrame:
 
 def line_box_stats(lines: DataFrame) -> DataFrame:
     """Box-plot statistics of quantity and value per side, over the lines a log axis can show."""
-    by = ["side", "measure"]
-    positive = line_sizes(lines).where(F.col("monetary_value") > 0)
-    return box_stats(value_counts(melt(positive, ["side"], _SIZES, "measure"), by), by)
+    positive = tally(line_sizes(lines).where(F.col("monetary_value") > 0))
+    return box_stats(melt(positive, ["side", "weight"], _SIZES, "measure"), ["side", "measure"])
 
 
 def outlier_fences(lines: DataFrame, level: float = FENCE_LEVEL) -> DataFrame:
     """Per side: a high quantile of quantity and of value, and the lines above either."""
-    by = ["side", "measure"]
-    sizes = materialize(line_sizes(lines).groupBy("side", *_SIZES).count())
-    counts = value_counts(melt(sizes, ["side", "count"], _SIZES, "measure"), by, weight="count")
+    sizes = tally(line_sizes(lines))
+    values = melt(sizes, ["side", "weight"], _SIZES, "measure")
 
     def fence(measure: str) -> Column:
         return F.max(F.when(F.col("measure") == measure, F.col("fence")))
 
     fences = (
-        quantiles(counts, by, {"fence": level})
+        quantiles(values, ["side", "measure"], {"fence": level})
         .groupBy("side")
-        .agg(fence("quantity").alias("quantity_fence"), fence("monetary_value").alias("value_fence"))
+        .agg(
+            fence("quantity").alias("quantity_fence"), fence("monetary_value").alias("value_fence")
+        )
     )
     beyond = F.expr("quantity > quantity_fence OR monetary_value > value_fence")
     return (
         with_group_figures(sizes, fences, ["side"])
         .groupBy("side")
         .agg(
-            F.sum("count").alias("line_count"),
+            F.sum("weight").alias("line_count"),
             F.max("quantity_fence").alias("quantity_fence"),
             F.max("value_fence").alias("value_fence"),
-            F.sum(F.when(beyond, F.col("count")).otherwise(0)).alias("lines_beyond"),
+            F.sum(F.when(beyond, F.col("weight")).otherwise(0)).alias("lines_beyond"),
         )
     )
 

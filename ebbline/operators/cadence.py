@@ -12,7 +12,7 @@ from ebbline.operators.cleaning import is_sale
 from ebbline.operators.joins import broadcast_if_small, lookup_join
 from ebbline.operators.ordering import consecutive_times
 from ebbline.operators.products import classified
-from ebbline.operators.quantiles import approx_quantiles, quantiles, value_counts
+from ebbline.operators.quantiles import approx_quantiles, quantiles
 from ebbline.rules import DEFAULT_POLICY, ChurnPolicy
 from ebbline.schemas import CUSTOMER
 from ebbline.sources.workspace import materialize
@@ -61,11 +61,11 @@ def _gap_values(gaps: DataFrame) -> DataFrame:
 def purchase_cadence(lines: DataFrame) -> DataFrame:
     """Per segment: its repeat buyers, and the number, median and tail of their pooled gaps."""
     buyers = materialize(segment_buyers(lines))
-    counts = value_counts(_gap_values(purchase_gaps(lines, buyers)), ["segment"])
+    gaps = materialize(_gap_values(purchase_gaps(lines, buyers)))
     return (
         buyers.groupBy("segment")
         .agg(F.count_if("is_repeat").alias("repeat_buyers"))
-        .join(quantiles(counts, ["segment"], GAP_LEVELS), "segment", "left")
+        .join(quantiles(gaps, ["segment"], GAP_LEVELS), "segment", "left")
         .select("segment", "repeat_buyers", F.zeroifnull("n").alias("gap_count"), *GAP_LEVELS)
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from ebbline.functions.numbers import clip, measured
 from ebbline.operators.audits import null_profile
-from ebbline.operators.quantiles import melt, quantiles, value_counts
+from ebbline.operators.quantiles import melt, quantiles
 from ebbline.schemas import CUSTOMER, LABEL
 
 
@@ -68,8 +68,7 @@ def class_balance(customers: DataFrame) -> DataFrame:
 
 def medians_by_label(customers: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per label, the exact median of each feature."""
-    by = [LABEL, "feature"]
-    medians = quantiles(value_counts(feature_values(customers, features), by), by, {"median": 0.5})
+    medians = quantiles(feature_values(customers, features), [LABEL, "feature"], {"median": 0.5})
     columns = [F.max(F.when(F.col("feature") == f, F.col("median"))).alias(f) for f in features]
     labels = labelled(customers).select(LABEL).distinct()
     return labels.unionByName(medians, allowMissingColumns=True).groupBy(LABEL).agg(*columns)

@@ -59,7 +59,8 @@ class Timeline:
         if self.end is None:
             return Snapshot(None)
         time = self.end - timedelta(days=days_before_end)
-        return Snapshot(time, sorted(s for s, first in self.segment_starts.items() if first <= time))
+        traded = [segment for segment, first in self.segment_starts.items() if first <= time]
+        return Snapshot(time, sorted(traded))
 
 
 def _spend(condition: Column) -> Column:

@@ -1,8 +1,10 @@
 """Keeping stored tables current as overlapping deliveries of invoice lines arrive."""
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +17,7 @@ from ebbline.operators.joins import lookup_join
 from ebbline.operators.products import attach_segments
 from ebbline.rules import DEFAULT_RULES, CleaningRules
 from ebbline.schemas import CUSTOMER, LINE
+from ebbline.session import in_parallel
 from ebbline.sources.stores import BatchTable, KeyedTable
 from ebbline.sources.tables import literal_table
 
@@ -81,7 +84,8 @@ class LineArchive:
             if identity.items() <= notes.items():
                 return batch
         batch, when = len(self._merges), F.col("invoice_ts")
-        in_span = when.isNull() | when.between(instant(delivery.first_ts), instant(delivery.last_ts))
+        first, last = instant(delivery.first_ts), instant(delivery.last_ts)
+        in_span = when.isNull() | when.between(first, last)
         known = self.table.read(list(self._merges)).where(in_span).withColumn("known", F.lit(True))
         is_new, counts = F.col("known").isNull(), Observation()
         compared = lookup_join(lines.select(*LINE).distinct(), known, list(LINE)).observe(
@@ -92,7 +96,7 @@ class LineArchive:
         return batch
 
     def ledger(self) -> DataFrame:
-        """Per period: rows delivered, distinct lines new and already known, and the table's size."""
+        """Per period: rows delivered, distinct lines new and known, and the table's size."""
         latest, inserted = {}, Counter()
         for notes in self._merges.values():
             start = date.fromisoformat(notes["start"])
@@ -123,10 +127,22 @@ class SegmentSpendTable:
         self._archive = LineArchive(spark, f"{path}/counted_lines")
         self.table = KeyedTable(spark, f"{path}/spend", self.COLUMNS, [CUSTOMER, "segment"])
 
-    def apply(self, delivery: Delivery, lookup: DataFrame) -> None:
-        """Add the delivery's unseen lines to the rows they belong to; no other row is written."""
-        self._archive.merge(delivery, cleaning.priced_on_arrival(delivery.rows, self._rules))
-        for batch in _unapplied(self._archive, self.table):
+    def apply(self, deliveries: Iterable[Delivery], lookup: DataFrame) -> None:
+        """Add each delivery's unseen lines to the rows they belong to; no other row is written.
+
+        While one delivery is being added, the next is already compared with the archive.
+        """
+        for delivery in deliveries:
+            lines = cleaning.priced_on_arrival(delivery.rows, self._rules)
+            steps = [
+                partial(self._add_all, _unapplied(self._archive, self.table), lookup),
+                partial(self._archive.merge, delivery, lines),
+            ]
+            in_parallel(lookup.sparkSession, steps)
+        self._add_all(_unapplied(self._archive, self.table), lookup)
+
+    def _add_all(self, batches: Iterable[int], lookup: DataFrame) -> None:
+        for batch in batches:
             self._add(batch, lookup)
 
     def _add(self, batch: int, lookup: DataFrame) -> None:
@@ -139,7 +155,7 @@ class SegmentSpendTable:
             F.when(cleaning.is_sale(), F.col("invoice_ts")).alias("last_sale_ts"),
             F.lit(quarter).alias("updated_quarter"),
         )
-        stored = self.table.read(before=batch, keys=added.select(*self.table.key).distinct())
+        stored = self.table.look_up(added.select(*self.table.key).distinct(), before=batch)
         rows = added.unionByName(stored).groupBy(*self.table.key)
         self.table.upsert(
             batch,

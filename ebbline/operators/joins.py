@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.sources.tables import literal_table
+from ebbline.sources.workspace import materialize
 
 BROADCAST_ROWS = 100_000
 
@@ -34,12 +35,12 @@ def lookup_join(
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a table of per-group figures and mark it for broadcast if it proves small.
 
-    A larger one is returned as it came, to be joined by a shuffle. Checking first spares the big
-    side the shuffle that Spark would start before it knows the size of an aggregate.
+    A larger one is stored instead, to be joined by a shuffle. Checking first spares the big side
+    the shuffle that Spark would start before it knows the size of an aggregate.
     """
     rows = summary.take(max_rows + 1)
     if len(rows) > max_rows:
-        return summary
+        return materialize(summary)
     return F.broadcast(literal_table(summary.sparkSession, rows, dict(summary.dtypes)))
 
 

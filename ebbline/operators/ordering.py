@@ -13,52 +13,35 @@ from ebbline.functions.times import hour_number
 from ebbline.operators.joins import with_group_figures
 from ebbline.sources.workspace import materialize
 
-SLICE = "_slice"
-
-
-def slice_in_order(rows: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
-    """Cut the rows into numbered slices of similar size that follow the order.
-
-    Spark picks the cuts from the data, so the result is stored to keep them the same for all uses.
-    """
-    ranged = rows.repartitionByRange(*by, order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+_SLICE = "_slice"
 
 
 def running_totals(
-    sliced: DataFrame,
-    by: Sequence[str],
-    order: Column,
-    counts: Sequence[str],
-    keep: Column | None = None,
+    rows: DataFrame, by: Sequence[str], order: Column, counts: Sequence[str]
 ) -> DataFrame:
-    """Add ``<count>_through``, the sum up to and including a row, and ``<count>_total``.
+    """Add ``<count>_through``, a group's sum up to and including the row, and ``<count>_total``.
 
-    ``sliced`` comes from `slice_in_order`. ``keep`` selects rows by these columns and the counts
-    themselves. It must hold for a slice, taken as one row, whenever it holds for a row inside;
-    all other slices are then left out before they are sorted.
+    Spark picks the cuts between slices from the data, so the slices are stored to keep them the
+    same for both of their uses.
     """
-    keep = F.lit(True) if keep is None else keep
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    group = Window.partitionBy(*by)
-    across = group.orderBy(SLICE).rowsBetween(*so_far)
-    inside = Window.partitionBy(*by, SLICE).orderBy(order).rowsBetween(*so_far)
+    ranged = rows.repartitionByRange(*by, order)
+    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    group, one_slice = Window.partitionBy(*by), Window.partitionBy(*by, _SLICE)
+    earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    inside = one_slice.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     offsets = (
-        sliced.groupBy(*by, SLICE)
+        sliced.groupBy(*by, _SLICE)
         .agg(*(F.sum(name).alias(name) for name in counts))
-        .withColumns({f"{name}_through": F.sum(name).over(across) for name in counts})
-        .withColumns({f"{name}_total": F.sum(name).over(group) for name in counts})
-        .where(keep)
         .select(
             *by,
-            SLICE,
-            *(f"{name}_total" for name in counts),
-            *((F.col(f"{name}_through") - F.col(name)).alias(f"_{name}") for name in counts),
+            _SLICE,
+            *(F.sum(name).over(group).alias(f"{name}_total") for name in counts),
+            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}") for name in counts),
         )
     )
     through = {f"{name}_through": F.col(f"_{name}") + F.sum(name).over(inside) for name in counts}
-    rows = with_group_figures(sliced, offsets, [*by, SLICE]).withColumns(through)
-    return rows.where(keep).drop(SLICE, *(f"_{name}" for name in counts))
+    totals = with_group_figures(sliced, offsets, [*by, _SLICE]).withColumns(through)
+    return totals.drop(_SLICE, *(f"_{name}" for name in counts))
 
 
 def consecutive_times(events: DataFrame, by: Sequence[str], time: str) -> DataFrame:

@@ -38,7 +38,7 @@ def with_logs(profiles: DataFrame) -> DataFrame:
 
 
 def traded_profiles(lines: DataFrame) -> DataFrame:
-    """Volume, mean price and value over all lines, for products where the first two are positive."""
+    """Volume, mean price and value over all lines, of products with positive volume and price."""
     profiles = lines.groupBy("stock_code").agg(
         F.sum("quantity").alias("total_quantity"),
         stable_mean(F.col("price")).alias("avg_price"),

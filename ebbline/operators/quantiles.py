@@ -1,7 +1,11 @@
-"""Exact quantiles, and the summaries built on them, for groups of any size.
+"""Quantiles of groups of any size, and the summaries built on them.
 
-Spark's own ``percentile`` gathers all distinct values of a group in one task. Here values are
-counted, spread over ordered slices, and only the slices that hold a wanted rank are sorted.
+Spark's own ``percentile`` gathers all distinct values of a group in one task. Here a histogram
+shows which range of values holds each wanted rank, and only those ranges are looked into further.
+That usually takes two passes, and the values themselves are never sorted or shuffled.
+
+The functions take rows with a ``value`` that is never null, as `melt` gives them. An optional
+``weight`` column says how many times the value counts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,112 +13,143 @@ from fractions import Fraction
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import measured, stable_sum
-from ebbline.operators.joins import with_group_figures
-from ebbline.operators.ordering import running_totals, slice_in_order
+from ebbline.operators.joins import broadcast_if_small, lookup_join, stack, with_group_figures
+from ebbline.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# A range with at most this many rows is sorted in one task. A fuller one is cut into parts.
+SORTED_ROWS = 500_000
+_PARTS = 4_096
 _WHISKER_REACH = 1.5
 _FENCE_TOLERANCE = 1e-9
 
 
 def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """One row per ``value`` of the columns, named in ``name``; nulls and NaN are left out."""
-    values = [
-        F.struct(F.lit(column).alias(name), measured(F.col(column)).alias("value"))
-        for column in columns
-    ]
-    return rows.select(*keep, F.inline(F.array(*values))).where(F.col("value").isNotNull())
+    doubles = rows.select(*keep, *(measured(F.col(column)).alias(column) for column in columns))
+    return doubles.unpivot(list(keep), list(columns), name, "value").dropna(subset=["value"])
+
+
+def _weight(values: DataFrame) -> Column:
+    return F.col("weight") if "weight" in values.columns else F.lit(1)
+
 
+def tally(rows: DataFrame) -> DataFrame:
+    """The distinct rows with their ``weight``, stored: for values that are costly to derive."""
+    return materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("weight")))
 
-def value_counts(values: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
-    """How often (``n``) each ``value`` occurs in its group: the input of the functions below."""
-    occurrences = F.sum(weight) if weight else F.count("*")
-    counts = values.groupBy(*by, "value").agg(occurrences.alias("n"))
-    return slice_in_order(counts, by, F.col("value"))
+
+def _magnitude(value: Column) -> Column:
+    """A bin number that never falls as the value rises, with 256 bins to each factor of e."""
+    return F.signum(value) * F.rint(256 * F.asinh(F.abs(value) * 1e6))
 
 
 def _position(level: float) -> tuple[Column, Column]:
-    """Whole and fractional part of ``level * (n - 1)``, in integers so that no rank is missed."""
-    exact = Fraction(str(level)).limit_denominator(1_000_000)
-    scaled = f"((n_total - 1) * {exact.numerator})"
+    """Whole and fractional part of ``level * (total - 1)``, in integers so no rank is missed."""
+    exact = Fraction(level).limit_denominator(1_000_000)
+    scaled = f"((total - 1) * {exact.numerator})"
     whole = F.expr(f"{scaled} div {exact.denominator}")
     return whole, F.expr(f"{scaled} % {exact.denominator}") / exact.denominator
 
 
 def _covers(rank: Column) -> Column:
-    return (F.col("n_through") - F.col("n") <= rank) & (rank < F.col("n_through"))
+    return (rank - F.col("before")).between(0, F.col("n") - 1)
+
 
+def _locate(values: DataFrame, by: Sequence[str], wanted: Column) -> DataFrame:
+    """The values (``low``) at the wanted ranks.
 
-def quantiles(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """Per group its size ``n`` and one linearly interpolated quantile per named level."""
+    A range runs from ``low`` to ``high`` and holds ``n`` of its group's ``total`` values, with
+    ``before`` smaller ones. Wanted ranges are cut again and again until each is a single value.
+    """
+    value, start, end = F.col("value"), F.col("start"), F.col("end")
+    figures = [
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.sum(_weight(values)).alias("n"),
+        F.count("*").alias("rows"),
+    ]
+
+    def wanted_ranges(parts: DataFrame, *parent: str) -> DataFrame:
+        earlier = F.sum("n").over(Window.partitionBy(*by, *parent).orderBy("low")) - F.col("n")
+        ranges = parts.withColumn("before", F.col("before") + earlier).where(wanted)
+        return broadcast_if_small(ranges.drop(*parent))
+
+    binned = values.withColumn("bin", _magnitude(value))
+    whole = {"before": F.lit(0), "total": F.sum("n").over(Window.partitionBy(*by))}
+    found = [wanted_ranges(binned.groupBy(*by, "bin").agg(*figures).withColumns(whole))]
+    part = F.when(F.col("rows") <= SORTED_ROWS, value).otherwise(
+        F.nanvl(F.rint((value - start) / (end - start) * _PARTS), value)
+    )
+    while not (wide := found[-1].where("low < high")).isEmpty():
+        wide = wide.withColumnsRenamed({"low": "start", "high": "end"})
+        inside = lookup_join(binned, wide, [*by, "bin"], "inner").where(value.between(start, end))
+        parts = inside.groupBy(*by, "bin", "start", "before", "total", part.alias("part"))
+        found.append(wanted_ranges(parts.agg(*figures).drop("part"), "start"))
+    return stack(found).where("low = high")
+
+
+def quantiles(values: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """Per group its size ``n`` and one exact, linearly interpolated quantile per named level."""
     wanted, results = [], []
     for name, level in levels.items():
         rank, fraction = _position(level)
         below, above = _covers(rank), _covers(rank + (fraction > 0).cast("int"))
-        low, high = (F.max(F.when(side, F.col("value"))) for side in (below, above))
+        low, high = (F.max(F.when(side, F.col("low"))) for side in (below, above))
         between = low + (high - low) * F.max(fraction)
         results.append(F.when(low == high, low).otherwise(between).alias(name))
         wanted += [below, above]
-    neighbours = running_totals(counts, by, F.col("value"), ["n"], keep=reduce(or_, wanted))
-    return neighbours.groupBy(*by).agg(F.max("n_total").alias("n"), *results)
-
+    neighbours = _locate(values, by, reduce(or_, wanted))
+    return neighbours.groupBy(*by).agg(F.max("total").alias("n"), *results)
 
-def _with_quantiles(counts: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    return with_group_figures(counts, quantiles(counts, by, levels).drop("n"), by)
 
-
-def summarize(
-    counts: DataFrame, by: Sequence[str], levels: Mapping[str, float] = QUARTILES
-) -> DataFrame:
-    """Per group: the quantiles, ``n``, ``mean``, extremes and ``squared_error`` about the mean.
+def summarize(values: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """Per group: `quantiles`, then ``mean``, population ``variance`` and the extremes.
 
     The levels must include ``median``. Moments are taken about it, which avoids cancellation and
-    gives a constant group an error of exactly 0.
+    gives a constant group a variance of exactly 0.
     """
-    offset, n = F.col("value") - F.col("median"), F.sum("n")
-    first, second = stable_sum(F.col("n") * offset), stable_sum(F.col("n") * offset * offset)
+    offset, weight = F.col("value") - F.col("median"), _weight(values)
+    lean = stable_sum(weight * offset) / F.col("n")
     return (
-        _with_quantiles(counts, by, levels)
-        .groupBy(*by, *levels)
+        with_group_figures(values, quantiles(values, by, levels), by)
+        .groupBy(*by, "n", *levels)
         .agg(
-            n.alias("n"),
-            (F.col("median") + first / n).alias("mean"),
-            (second - first * first / n).alias("squared_error"),
+            (F.col("median") + lean).alias("mean"),
+            (stable_sum(weight * offset * offset) / F.col("n") - lean * lean).alias("variance"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
     )
 
 
-def box_stats(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def box_stats(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: quartiles, whiskers at the last values within 1.5 box lengths, and outliers."""
-    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+    value, weight, q1, q3 = F.col("value"), _weight(values), F.col("q1"), F.col("q3")
     reach = _WHISKER_REACH * (q3 - q1)
     inside = value.between(q1 - reach - _FENCE_TOLERANCE, q3 + reach + _FENCE_TOLERANCE)
     return (
-        _with_quantiles(counts, by, QUARTILES)
-        .groupBy(*by, *QUARTILES)
+        with_group_figures(values, quantiles(values, by, QUARTILES), by)
+        .groupBy(*by, "n", *QUARTILES)
         .agg(
-            F.sum("n").alias("n"),
             F.least(F.min(F.when(inside, value)), q1).alias("whisker_low"),
             F.greatest(F.max(F.when(inside, value)), q3).alias("whisker_high"),
-            F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("outliers"),
+            F.sum(F.when(inside, 0).otherwise(weight)).alias("outliers"),
         )
-        .select(*by, "n", *QUARTILES, "whisker_low", "whisker_high", "outliers")
     )
 
 
 def approx_quantiles(
     values: DataFrame, by: Sequence[str], levels: Sequence[float], rank_error: float
 ) -> DataFrame:
-    """Per group and ``level``: its size ``n`` and an ``estimate``, in one pass without a sort.
+    """Per group of unweighted values and ``level``: its size ``n`` and an ``estimate``.
 
-    The estimate's rank is off by at most ``rank_error * n``. The sketch is asked for half of that,
-    which leaves room for the rounding of ranks.
+    It takes one pass, and the estimate's rank is off by at most ``rank_error * n``. The sketch is
+    asked for half of that, which leaves room for the rounding of ranks.
     """
     sketch = F.percentile_approx("value", list(levels), round(2 / rank_error))
     groups = values.groupBy(*by).agg(F.count("value").alias("n"), sketch.alias("estimate"))

@@ -71,7 +71,7 @@ def forecast(raw: DataFrame, cutoff: datetime, candidates: Sequence[Candidate])
         now.alias("cutoff_ts"),
         F.lit(len(segmenter.centres)).alias("segments"),
         F.lit(policy.holdout_days).alias("longest_horizon_days"),
-        F.lit(training.stayers + training.churners).cast("bigint").alias("train_rows"),
+        F.lit(training.size).cast("bigint").alias("train_rows"),
         "model_name",
         CUSTOMER,
         "horizon_days",

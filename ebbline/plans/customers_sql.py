@@ -15,7 +15,8 @@ buyers AS (
 ),
 gaps AS (
     SELECT *,
-           lag(invoice_ts) OVER (PARTITION BY segment, customer_id ORDER BY invoice_ts) AS previous_ts,
+           lag(invoice_ts) OVER (PARTITION BY segment, customer_id ORDER BY invoice_ts)
+               AS previous_ts,
            (epoch_us(invoice_ts) - epoch_us(previous_ts)) / 1e6 / 86400 AS gap_days
     FROM (
         SELECT DISTINCT segment, customer_id, invoice_ts

@@ -34,8 +34,7 @@ def upsert_customer_segment_spend(
     """Add each quarter's unseen lines to a stored table of spend per customer and segment."""
     out = output_folder(spark, out_dir, "upsert_customer_segment_spend")
     spend, lookup = incremental.SegmentSpendTable(spark, out), segment_lookup(spark, data_dir)
-    for delivery in incremental.quarterly_deliveries(raw_lines(spark, data_dir)):
-        spend.apply(delivery, lookup)
+    spend.apply(incremental.quarterly_deliveries(raw_lines(spark, data_dir)), lookup)
     return spend.table.read()
 
 

@@ -108,6 +108,7 @@ purchases AS (
 SELECT *,
        last_sale_ts + to_days(CASE segment WHEN 0 THEN 139 WHEN 1 THEN 158 WHEN 2 THEN 269
                                            ELSE 160 END) AS lapsed_ts,
-       lead(last_sale_ts) OVER (PARTITION BY customer_id, segment ORDER BY last_sale_ts) AS resumed_ts
+       lead(last_sale_ts) OVER (PARTITION BY customer_id, segment ORDER BY last_sale_ts)
+           AS resumed_ts
 FROM purchases
 QUALIFY coalesce(resumed_ts, (SELECT max(invoice_ts) FROM counted)) > lapsed_ts"""

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators import audits, cleaning, cohorts, distributions
-from ebbline.operators.quantiles import box_stats, melt, value_counts
+from ebbline.operators.quantiles import box_stats, melt
 from ebbline.plans.inputs import customer_matrix, raw_lines, stored_profiles
 from ebbline.schemas import LABEL, LINE
 from ebbline.session import in_parallel
@@ -129,9 +129,8 @@ def medians_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot figures of five behaviour features for each label."""
-    by = ["feature", LABEL]
     values = cohorts.feature_values(customer_matrix(spark, data_dir), BOX_FEATURES)
-    return box_stats(value_counts(values, by), by)
+    return box_stats(values, ["feature", LABEL])
 
 
 def feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,8 +135,8 @@ FROM known WHERE {IS_STANDARD}"""
 LINE_VALUE_PERCENTILES = f"""
 WITH {STANDARD}
 SELECT unnest([2500, 5000, 7500, 9000, 9500, 9900, 9950, 9990, 9995]) AS basis_points,
-       unnest(quantile_cont(monetary_value,
-                            [0.25, 0.5, 0.75, 0.9, 0.95, 0.99, 0.995, 0.999, 0.9995])) AS line_value,
+       unnest(quantile_cont(
+           monetary_value, [0.25, 0.5, 0.75, 0.9, 0.95, 0.99, 0.995, 0.999, 0.9995])) AS line_value,
        count(*) AS n
 FROM standard WHERE quantity >= 0"""
 
@@ -173,7 +173,9 @@ PRODUCT_DENSITIES = f"WITH {_PRODUCT_VALUES}, {_densities('product_values', 'mea
 
 CLASS_BALANCE = f"""
 WITH {LABELLED},
-sizes AS (SELECT is_churned, count(*) AS customers, sum(count(*)) OVER () AS n FROM labelled GROUP BY 1)
+sizes AS (
+    SELECT is_churned, count(*) AS customers, sum(count(*)) OVER () AS n FROM labelled GROUP BY 1
+)
 SELECT is_churned, customers, 100 * customers / n AS share_pct,
        n / (2 * customers) AS balanced_weight,
        if(is_churned = 1, (n - customers) / customers, 1) AS boosting_weight

@@ -12,7 +12,8 @@ WITH records AS (
     FROM csv_records WHERE line_no <> 1
 ),
 unquoted AS (
-    SELECT *, [nullif(if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x), '') FOR x IN raw] AS f
+    SELECT *,
+           [nullif(if(starts_with(x, '"'), replace(x[2:-2], '""', '"'), x), '') FOR x IN raw] AS f
     FROM records
 ),
 typed AS (

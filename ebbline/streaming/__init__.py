@@ -1 +1 @@
-"""Structured Streaming jobs whose results do not depend on arrival order, batch cuts or restarts."""
+"""Streaming jobs whose results do not depend on arrival order, batch cuts or restarts."""

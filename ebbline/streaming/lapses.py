@@ -100,7 +100,7 @@ class LapseAlerts(TableStream):
         daily = sales.groupBy(*_BUYER, time.cast("date").alias("day"), alone).agg(
             F.min(time).alias("first_sale_ts"), F.max(time).alias("last_sale_ts")
         )
-        touched = self._spells.read(before=batch, keys=sales.select(*_BUYER).distinct())
+        touched = self._spells.look_up(sales.select(*_BUYER).distinct(), before=batch)
         with materialized(self.spark, touched) as old:
             new = self._merge(stack([old, daily]))
             ended = lookup_join(old.select(*_KEY), new.select(*_KEY), _KEY, "left_anti")
@@ -114,7 +114,7 @@ class LapseAlerts(TableStream):
             resumed.isNull() & (lapsed >= instant(earlier)) & (lapsed < instant(now))
         )
         spells = stack([changed, lookup_join(ran_out, changed.select(*_KEY), _KEY, "left_anti")])
-        raised = self.alerts.read(before=batch, keys=changed).select(
+        raised = self.alerts.look_up(changed, before=batch).select(
             *_KEY, F.lit(True).alias("raised"), resumed.alias("reported_ts")
         )
         is_lapse = holds(F.coalesce(resumed, instant(now)) > lapsed)

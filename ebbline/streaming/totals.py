@@ -99,11 +99,11 @@ class ProductProfiles(TableStream):
             return pairs.where(F.col("total_quantity") > 0).withColumn("buyers", F.lit(1))
 
         figures = [*self._TOTALS, "buyers"]
-        touched = self.pairs.read(before=batch, keys=rows.select(*PAIR).distinct())
+        touched = self.pairs.look_up(rows.select(*PAIR).distinct(), before=batch)
         with materialized(self.spark, touched) as old:
             self.pairs.upsert(batch, stack([old, rows]).groupBy(*PAIR).agg(*summed(*self._TOTALS)))
             parts = [
-                self.products.read(before=batch, keys=rows.select("stock_code").distinct()),
+                self.products.look_up(rows.select("stock_code").distinct(), before=batch),
                 live(old).withColumns({name: -F.col(name) for name in figures}),
                 live(self.pairs.changes.read([batch])),
             ]
@@ -157,7 +157,7 @@ class DailyLeakage(TableStream):
             F.count_if(late).alias("late_lines"),
             *trade_totals(~late),
         )
-        stored = self.days.read(before=batch, keys=added)
+        stored = self.days.look_up(added, before=batch)
         totals = [F.sum(name).alias(name) for name in self.COLUMNS if name != "invoice_date"]
         self.days.upsert(batch, stack([stored, added]).groupBy("invoice_date").agg(*totals))
 

@@ -1,9 +1,10 @@
 """CSV exports and records. The broken records here are made up for the tests."""
 
 from datetime import datetime
+from itertools import product
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from ebbline import SchemaMismatch
@@ -15,7 +16,8 @@ from tests.compare import assert_same_rows, run_sql
 from tests.shop import write_tables
 
 MIXED = {"a": "string", "n": "bigint", "t": "timestamp_ntz", "x": "double", "z": "string"}
-TRICKY_TEXT = st.none() | st.text(' ,"\\\r\n\t#\0a\N{BYTE ORDER MARK}\N{WRAPPED PRESENT}')
+TRICKY_LETTERS = ' ,"\\\r\n\t#\0a\N{BYTE ORDER MARK}\N{WRAPPED PRESENT}'
+TRICKY_TEXT = st.none() | st.text(TRICKY_LETTERS)
 MIXED_ROWS = st.tuples(
     TRICKY_TEXT,
     st.none() | st.integers(-(2**63), 2**63 - 1),
@@ -25,7 +27,7 @@ MIXED_ROWS = st.tuples(
 )
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+@settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(rows=st.lists(MIXED_ROWS, min_size=40, max_size=60))
 def test_every_value_survives_an_export(spark, tmp_path_factory, rows):
     path = str(tmp_path_factory.mktemp("csv") / "export")
@@ -33,7 +35,8 @@ def test_every_value_survives_an_export(spark, tmp_path_factory, rows):
 
 
 def test_null_empty_and_lookalike_text_stay_apart(spark, tmp_path):
-    texts = [None, "", '""', "null", "NaN", "\\N", " ", "a", "x" * 50_000, "\r", "\r\n", "\\"]
+    texts = [None, "", '""', "null", "NaN", "\\N", "x" * 50_000]
+    texts += ["".join(mix) for size in (1, 2, 3) for mix in product(TRICKY_LETTERS, repeat=size)]
     rows = [(text, None, None, None, text) for text in texts]
     write_csv(literal_table(spark, rows * 2, MIXED), f"{tmp_path}/export")
     assert_same_rows(write_csv(literal_table(spark, rows, MIXED), f"{tmp_path}/export"), rows)
@@ -73,8 +76,9 @@ def test_each_record_gets_its_status_and_its_table(spark, tmp_path):
     stamp, when = "2024-01-31 09:05:00", datetime(2024, 1, 31, 9, 5)
     long_text = 'a"\n,' * 20_000
     quoted = long_text.replace('"', '""')
+    verbatim = ("1", " 2 ", 'a,"b"\\', -3, when, 2.5, 7, "nan")
     good = {
-        f'1, 2 ,"a,""b""\\",-3.0,{stamp},2.5,7.0,nan': ("1", " 2 ", 'a,"b"\\', -3, when, 2.5, 7, "nan"),
+        f'1, 2 ,"a,""b""\\",-3.0,{stamp},2.5,7.0,nan': verbatim,
         '"","",NaN,"NaN",,NaN,NaN,,"ninth"': (None, None, "NaN", *[None] * 5),
         f',12" PLATE,"{quoted}",,,,,': (None, '12" PLATE', long_text, *[None] * 5),
     }

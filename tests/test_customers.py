@@ -20,8 +20,10 @@ def edge_dir(tmp_path):
 
 def test_features_and_labels_on_the_edges_of_snapshot_and_horizons(spark, edge_dir, tmp_path):
     dataset = stages.build_customer_dataset(spark, edge_dir, str(tmp_path))
-    columns = "customer_id country recency frequency customer_tenure_days lifetime_spend"
-    columns += " return_recency return_value_ratio cluster_median_delta financial_momentum is_churned"
+    columns = (
+        "customer_id country recency frequency customer_tenure_days lifetime_spend return_recency"
+        " return_value_ratio cluster_median_delta financial_momentum is_churned"
+    )
     expected = [
         (1, "FR", 1, 2, 72, 35.0, 270, 0.0, 1 / 26.9, 35.0, 0),
         (2, "DE", 42, 1, 42, 15.0, 33, 1 / 3, 42 / 32, 15 / 42, 1),

@@ -1,4 +1,4 @@
-"""Incremental and streaming jobs end up the same however their input is cut, ordered or replayed."""
+"""Incremental and streaming jobs end up the same however their input is cut or replayed."""
 
 import random
 from concurrent.futures import ThreadPoolExecutor
@@ -15,7 +15,7 @@ from ebbline.sources import stores
 from ebbline.streaming.base import stream_input
 from ebbline.streaming.lapses import LapseAlerts
 from ebbline.streaming.totals import DailyLeakage
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.shop import EDGE_SEGMENTS, deliver, line, odd_tables, write_tables
 
 # For each stream, the commit that is made to fail once: the last one of its second batch.
@@ -95,7 +95,7 @@ def test_a_product_leaves_with_its_last_buyer_and_comes_back_whole(spark, tmp_pa
 
     def profiles_after(*lines) -> list[tuple]:
         deliver(data, "invoice_lines", lines)
-        return [tuple(row) for row in deliveries.stream_product_profiles(spark, data, out).collect()]
+        return rows_of(deliveries.stream_product_profiles(spark, data, out))
 
     assert profiles_after(line("1", quantity=2, price=1.0)) == [("10001", 2, 1.0, 1, 1)]
     assert profiles_after(line("C2", quantity=-2, price=2.0)) == []

@@ -20,7 +20,7 @@ def apply(spark, function, values, kind="string"):
 
 def test_stable_sum_is_the_same_for_every_layout(spark):
     chance = random.Random(0)
-    values = [round(chance.lognormvariate(3, 2), 2) * chance.choice([1, 1, -1]) for _ in range(5000)]
+    values = [round(chance.lognormvariate(3, 2), 2) * sign for sign in [1, 1, -1] * 1700]
     rows = literal_table(spark, [(value,) for value in values], {"v": "double"})
     sums = {rows.repartition(n).agg(numbers.stable_sum(F.col("v"))).first()[0] for n in (1, 3, 11)}
     assert sums == {math.fsum(values)}

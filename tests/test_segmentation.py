@@ -19,7 +19,8 @@ POINT = {"x": "double", "y": "double"}
 
 
 def profiles_of(spark, rows):
-    return with_logs(literal_table(spark, rows, {"total_quantity": "bigint", "avg_price": "double"}))
+    columns = {"total_quantity": "bigint", "avg_price": "double"}
+    return with_logs(literal_table(spark, rows, columns))
 
 
 def assert_good_clustering(products):
@@ -50,7 +51,8 @@ def test_planted_tiers_are_found_and_numbered_by_their_role(spark):
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
 def test_each_segment_count_is_fitted_well_and_scored_right(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    points = brute_force.standard_points(run_sql(segments_sql.PRODUCT_PROFILES, data_dir).to_pandas())
+    profiles = run_sql(segments_sql.PRODUCT_PROFILES, data_dir).to_pandas()
+    points = brute_force.standard_points(profiles)
     scores = segments.segment_count_scores(spark, data_dir).toPandas()
     assert sorted(set(scores.k)) == [3, 4, 5, 6]
     assert set(scores.k[scores.is_chosen]) == {scores.k[scores.silhouette.idxmax()]}
@@ -132,7 +134,8 @@ def test_refining_follows_plain_kmeans_step_for_step(spark, request, tmp_path, d
     labels, centres, iterations = brute_force.lloyd(points, start)
     assert list(products.old_segment) == list(listed)
     assert list(products.segment) == list(np.unique(listed[listed != -1])[labels])
-    assert list(products.distance) == pytest.approx(np.hypot(*(points - centres[labels]).T), abs=1e-9)
+    distances = np.hypot(*(points - centres[labels]).T)
+    assert list(products.distance) == pytest.approx(distances, abs=1e-9)
     assert spark.read.parquet(f"{tmp_path}/metrics").first().value == iterations
     saved = SegmentModel.load(spark, f"{tmp_path}/segment_model").centres
     assert np.array([saved[segment] for segment in sorted(saved)]) == pytest.approx(centres)

@@ -36,7 +36,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
     for batch, state in enumerate(states):
         assert_same_rows(table.read(before=batch), state.items())
     keys = literal_table(spark, [(None,), ("a",), ("z",)], {"key": "string"})
-    assert_same_rows(table.read(keys=keys), [i for i in states[-1].items() if i[0] in (None, "a")])
+    assert_same_rows(table.look_up(keys), [i for i in states[-1].items() if i[0] in (None, "a")])
     assert len(list(tmp_path.glob("compacted/batch=*"))) == 2
 
 

@@ -2,6 +2,7 @@
 
 import math
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -47,7 +48,8 @@ def fitted(spark, odd_dir, medium_dir, tmp_path_factory):
 @pytest.mark.parametrize(("stayers", "churners"), [(0, 0), (1, 0), (1, 1), (9, 4), (6_001, 1_502)])
 def test_the_split_keeps_exact_shares(spark, stayers, churners):
     labels = [0] * stayers + [1] * churners + [None, 2]
-    customers = literal_table(spark, enumerate(labels), {"customer_id": "bigint", "is_churned": "int"})
+    columns = {"customer_id": "bigint", "is_churned": "int"}
+    customers = literal_table(spark, enumerate(labels), columns)
     split = stratified_split(customers)
     assert_same_rows(stratified_split(customers.repartition(3)), split)
     rows, total = split.toPandas(), stayers + churners
@@ -64,7 +66,7 @@ def test_the_split_keeps_exact_shares(spark, stayers, churners):
 def test_the_feature_vector_equals_a_plain_encoding(spark, odd_dir):
     customers, matrix = customer_matrix(spark, odd_dir), matrix_of(odd_dir)
     encoder = encoding.FeatureEncoder().fit(customers.where("is_churned IN (0, 1)"))
-    vectors = [row.features for row in encoder.transform(customers).orderBy("customer_id").collect()]
+    vectors = [row.features for row in encoder.transform(customers).sort("customer_id").collect()]
     expected = brute_force.encode(matrix[matrix.is_churned.isin([0, 1])], matrix)
     assert encoder.feature_names == list(expected.columns)
     assert np.array(vectors) == pytest.approx(expected.to_numpy(), abs=1e-9)
@@ -108,7 +110,9 @@ def test_out_of_fold_predictions_know_nothing_of_their_fold(spark, fitted, odd_d
     assert refitted == pytest.approx(brute_force.Logistic(rows, best).coefficients, abs=0.01)
 
 
-@pytest.mark.parametrize(("job", "depth"), [("forest_churn_scores", 6), ("boosted_churn_scores", 4)])
+@pytest.mark.parametrize(
+    ("job", "depth"), [("forest_churn_scores", 6), ("boosted_churn_scores", 4)]
+)
 def test_tree_models_beat_recency_on_held_out_customers(spark, fitted, medium_dir, job, depth):
     scores, out = fitted[job]
     tests = scores[scores.split == "test"].merge(matrix_of(medium_dir)[["customer_id", "recency"]])
@@ -123,11 +127,17 @@ def test_tree_models_beat_recency_on_held_out_customers(spark, fitted, medium_di
 def test_gains_agree_with_the_saved_trees(spark, fitted):
     report, out = fitted["boosted_feature_gains"]
     encoder, trees = load_model(spark, f"{out}/model").stages
-    listing = trees.toDebugString
-    splits = {name: listing.count(f"If (feature {i} ") for i, name in enumerate(encoder.feature_names)}
+    names, listing = encoder.feature_names, trees.toDebugString
+    splits = {name: listing.count(f"If (feature {i} ") for i, name in enumerate(names)}
     assert dict(zip(report.feature, report.split_count)) == splits
     assert splits["num__spend_cluster_2"] == 0
-    assert set(report.feature[:2]) == {"num__recency", "num__frequency"}
+    (saved,) = Path(out).glob("model/stages/1_*/data")
+    nodes = pd.json_normalize(pd.read_parquet(saved).nodeData).query("leftChild >= 0")
+    gains = (nodes.gain * nodes.impurityStats.str[0]).groupby(nodes["split.featureIndex"]).mean()
+    expected = {name: gains.get(i, 0.0) for i, name in enumerate(names)}
+    assert dict(zip(report.feature, report.mean_gain)) == pytest.approx(expected)
+    leaders = (report.mean_gain * report.split_count).nlargest(2).index
+    assert set(report.feature[leaders]) == {"num__recency", "num__frequency"}
     assert list(report.importance) == pytest.approx(list(report.mean_gain / report.mean_gain.sum()))
     assert list(report.gain_rank) == list(range(1, len(splits) + 1))
 
@@ -176,7 +186,8 @@ def test_the_call_list_holds_each_countrys_riskiest_open_accounts(spark, medium_
     matrix = matrix_of(medium_dir)
     accounts = matrix[matrix.is_churned.isna() & (matrix.lifetime_spend > 0)]
     chances = brute_force.Logistic(matrix).probability(accounts).to_numpy()
-    for country, group in accounts.assign(risk=chances * accounts.lifetime_spend).groupby("country"):
+    accounts = accounts.assign(risk=chances * accounts.lifetime_spend)
+    for country, group in accounts.groupby("country"):
         listed = calls[calls.country == country]
         assert list(listed.risk_rank) == list(range(1, min(len(group), 20) + 1))
         expected = group.nlargest(20, "risk")
