@@ -1,9 +1,9 @@
 """Keeping stored tables current as overlapping deliveries of invoice lines arrive."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime
 from functools import partial
 from itertools import accumulate
 
@@ -20,6 +20,7 @@ from ebbline.schemas import CUSTOMER, LINE
 from ebbline.session import in_parallel
 from ebbline.sources.stores import BatchTable, KeyedTable
 from ebbline.sources.tables import literal_table
+from ebbline.sources.workspace import materialize
 
 # An imputed price that moves by less than this share of itself is not restated.
 _PRICE_TOLERANCE = 1e-9
@@ -27,73 +28,89 @@ _PRICE_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Delivery:
-    """The raw rows received in one period, their number and the invoice times they span."""
+    """Which raw rows were received in one period, their number and the invoice times they span."""
 
     start: date
-    rows: DataFrame
+    holds_row: Column
     size: int
     first_ts: datetime | None
     last_ts: datetime | None
 
 
-def _received_in(unit: str) -> Column:
-    return F.trunc(F.col("received_ts").cast("date"), unit)
+def _period_of(time: Column, unit: str) -> Column:
+    return F.trunc(time.cast("date"), unit)
 
 
 def _deliveries(raw: DataFrame, period_start: Column) -> list[Delivery]:
-    """Cut the rows into consecutive periods of receipt, with filters that reach the scan."""
-    received = F.col("received_ts")
-    periods = raw.groupBy(period_start).agg(
-        F.min(received), F.max(received), F.count("*"), F.min("invoice_ts"), F.max("invoice_ts")
-    )
-    return [
-        Delivery(start, raw.where(received.between(instant(since), instant(until))), *extent)
-        for start, since, until, *extent in sorted(periods.collect())
-    ]
+    periods = raw.groupBy(period_start).agg(F.count("*"), F.min("invoice_ts"), F.max("invoice_ts"))
+    return [Delivery(day, period_start == day, *rest) for day, *rest in sorted(periods.collect())]
 
 
 def quarterly_deliveries(raw: DataFrame) -> list[Delivery]:
     """One delivery per calendar quarter of receipt, oldest first."""
-    return _deliveries(raw, _received_in("quarter"))
+    return _deliveries(raw, _period_of(F.col("received_ts"), "quarter"))
 
 
 def backlog_and_newest_month(raw: DataFrame) -> list[Delivery]:
     """Everything received before the newest calendar month, if anything was, and that month."""
-    month = raw.agg(F.max(_received_in("month"))).first()[0]
-    if month is None:
-        return []
-    is_new = F.col("received_ts") >= instant(datetime.combine(month, time()))
-    return _deliveries(raw, F.when(is_new, month).otherwise(month - timedelta(days=1)))
+    month = _period_of(F.col("received_ts"), "month")
+    oldest, newest = raw.agg(F.min(month), F.max(month)).first()
+    return _deliveries(raw, F.when(month == newest, newest).otherwise(oldest)) if newest else []
 
 
 class LineArchive:
     """A stored table that holds each line once, in the batch that first delivered it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, LINE)
+        self.table = BatchTable(spark, path, LINE | {"invoice_quarter": "date"}, "invoice_quarter")
         self._merges = {batch: self.table.notes(batch) for batch in self.table.batches()}
 
-    def merge(self, delivery: Delivery, lines: DataFrame) -> int:
-        """Store those of a delivery's lines that are new, and return the batch that holds them.
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The lines that the given batches, or all of them, brought."""
+        return self.table.read(batches).select(*LINE)
 
-        A delivery that was merged before is skipped, unless it has grown since. Equal lines have
-        equal invoice times, so only the stored lines in the delivery's span are compared.
+    def batch_of(self, delivery: Delivery) -> int | None:
+        """The batch that merged the delivery; None if none did, or if it has grown since."""
+        merged = {(notes["start"], notes["delivered"]): b for b, notes in self._merges.items()}
+        return merged.get((delivery.start.isoformat(), delivery.size))
+
+    def pending(
+        self, raw: DataFrame, deliveries: Sequence[Delivery]
+    ) -> list[tuple[Delivery, DataFrame]]:
+        """The deliveries that are still to be merged, each with its rows.
+
+        Parquet scans cannot skip rows by a zoneless time, so each delivery would cost a scan of
+        the whole log. More than two are therefore first stored apart, in a single scan.
         """
-        identity = {"start": delivery.start.isoformat(), "delivered": delivery.size}
-        for batch, notes in self._merges.items():
-            if identity.items() <= notes.items():
-                return batch
-        batch, when = len(self._merges), F.col("invoice_ts")
-        first, last = instant(delivery.first_ts), instant(delivery.last_ts)
-        in_span = when.isNull() | when.between(first, last)
-        known = self.table.read(list(self._merges)).where(in_span).withColumn("known", F.lit(True))
+        waiting = [delivery for delivery in deliveries if self.batch_of(delivery) is None]
+        if len(waiting) <= 2:
+            return [(delivery, raw.where(delivery.holds_row)) for delivery in waiting]
+        number = F.coalesce(*(F.when(d.holds_row, i) for i, d in enumerate(waiting)))
+        numbered = raw.withColumn("delivery", number).dropna(subset=["delivery"])
+        apart = materialize(numbered, "delivery")
+        return [(d, apart.where(F.col("delivery") == i)) for i, d in enumerate(waiting)]
+
+    def merge(self, delivery: Delivery, lines: DataFrame) -> None:
+        """Store those of a delivery's lines that are new, as the next batch.
+
+        Equal lines have equal invoice times, so only stored lines in the delivery's span are read.
+        """
+        batch, when, quarter = len(self._merges), F.col("invoice_ts"), F.col("invoice_quarter")
+        span = instant(delivery.first_ts), instant(delivery.last_ts)
+        known = (
+            self.table.read(list(self._merges))
+            .where(quarter.isNull() | quarter.between(*(_period_of(t, "quarter") for t in span)))
+            .where(when.isNull() | when.between(*span))
+            .select(*LINE, F.lit(True).alias("known"))
+        )
         is_new, counts = F.col("known").isNull(), Observation()
         compared = lookup_join(lines.select(*LINE).distinct(), known, list(LINE)).observe(
             counts, F.count("*").alias("distinct"), F.count_if(is_new).alias("inserted")
         )
-        self.table.append(batch, compared.where(is_new), identity, counts)
+        new = compared.where(is_new).withColumn("invoice_quarter", _period_of(when, "quarter"))
+        notes = {"start": delivery.start.isoformat(), "delivered": delivery.size}
+        self.table.append(batch, new, notes, counts)
         self._merges[batch] = self.table.notes(batch)
-        return batch
 
     def ledger(self) -> DataFrame:
         """Per period: rows delivered, distinct lines new and known, and the table's size."""
@@ -127,13 +144,13 @@ class SegmentSpendTable:
         self._archive = LineArchive(spark, f"{path}/counted_lines")
         self.table = KeyedTable(spark, f"{path}/spend", self.COLUMNS, [CUSTOMER, "segment"])
 
-    def apply(self, deliveries: Iterable[Delivery], lookup: DataFrame) -> None:
-        """Add each delivery's unseen lines to the rows they belong to; no other row is written.
+    def catch_up(self, raw: DataFrame, lookup: DataFrame) -> None:
+        """Add each quarter's unseen lines to the rows they belong to; no other row is written.
 
-        While one delivery is being added, the next is already compared with the archive.
+        While one quarter is being added, the next is already compared with the archive.
         """
-        for delivery in deliveries:
-            lines = cleaning.priced_on_arrival(delivery.rows, self._rules)
+        for delivery, rows in self._archive.pending(raw, quarterly_deliveries(raw)):
+            lines = cleaning.priced_on_arrival(rows, self._rules)
             steps = [
                 partial(self._add_all, _unapplied(self._archive, self.table), lookup),
                 partial(self._archive.merge, delivery, lines),
@@ -141,13 +158,13 @@ class SegmentSpendTable:
             in_parallel(lookup.sparkSession, steps)
         self._add_all(_unapplied(self._archive, self.table), lookup)
 
-    def _add_all(self, batches: Iterable[int], lookup: DataFrame) -> None:
+    def _add_all(self, batches: Sequence[int], lookup: DataFrame) -> None:
         for batch in batches:
             self._add(batch, lookup)
 
     def _add(self, batch: int, lookup: DataFrame) -> None:
         quarter = date.fromisoformat(self._archive.table.notes(batch)["start"])
-        lines = self._archive.table.read([batch])
+        lines = self._archive.read([batch])
         added = attach_segments(lines, lookup).select(
             *self.table.key,
             F.lit(1).cast("bigint").alias("line_count"),
@@ -181,19 +198,19 @@ class CleanedTable:
         columns = LINE | {"old_price": "double", "new_price": "double"}
         self._table = KeyedTable(spark, f"{path}/cleaned", columns, list(LINE))
 
-    def apply(self, delivery: Delivery) -> int:
-        """Merge a delivery in one commit, and return the batch that lists its changes."""
-        merged = self._archive.merge(delivery, cleaning.product_lines(delivery.rows, self._rules))
+    def catch_up(self, raw: DataFrame, deliveries: Sequence[Delivery]) -> None:
+        """Merge the deliveries that are not merged yet, each in one commit."""
+        for delivery, rows in self._archive.pending(raw, deliveries):
+            self._archive.merge(delivery, cleaning.product_lines(rows, self._rules))
         for batch in _unapplied(self._archive, self._table):
             self._table.upsert(batch, self._restate(batch), delete=F.col("new_price").isNull())
-        return merged
 
     def _restate(self, batch: int) -> DataFrame:
         """The batch's priced lines, and all unpriced lines whose cleaned price it changes."""
-        archive, old, new = self._archive.table, F.col("old_price"), F.col("new_price")
+        archive, old, new = self._archive, F.col("old_price"), F.col("new_price")
         survives = cleaning.is_transaction(self._rules)
         priced = archive.read([batch]).where(survives).withColumn("new_price", F.col("price"))
-        lines = archive.read(archive.batches(before=batch + 1))
+        lines = archive.read(range(batch + 1))
         imputed = cleaning.imputed_lines(lines.withColumn("delivered", F.col("price")))
         after = imputed.withColumns(
             {"new_price": F.when(survives, F.col("price")), "price": F.col("delivered")}
@@ -204,14 +221,14 @@ class CleanedTable:
         changed = compared.where(moved | (old.isNull() != new.isNull()))
         return changed.unionByName(priced, allowMissingColumns=True)
 
-    def changes(self, batches: list[int]) -> DataFrame:
-        """The lines that the batches inserted, updated or deleted, with old and new price."""
+    def changes(self, deliveries: Sequence[Delivery]) -> DataFrame:
+        """The lines that the deliveries inserted, updated or deleted, with old and new price."""
         kind = (
             F.when(F.col("old_price").isNull(), "insert")
             .when(F.col("new_price").isNull(), "delete")
             .otherwise("update")
         )
-        changes = self._table.changes.read(batches)
+        changes = self._table.changes.read([self._archive.batch_of(d) for d in deliveries])
         return changes.select(*LINE, kind.alias("change_type"), "old_price", "new_price")
 
     def read(self) -> DataFrame:

@@ -102,6 +102,11 @@ def rolling_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.spend_trend(cleaning.clean(raw_lines(spark, data_dir), _WHO_AND_WHEN))
 
 
+def repeat_buyer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sales behind the cadence figures: those of a segment's repeat buyers."""
+    return cadence.repeat_sales(segmented_lines(spark, data_dir))
+
+
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days between each repeat buyer's consecutive purchases in a segment."""
     return cadence.purchase_gaps(segmented_lines(spark, data_dir, _PURCHASES))

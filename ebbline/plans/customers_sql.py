@@ -1,6 +1,6 @@
 """What the customer and cadence jobs return, stated in DuckDB's SQL."""
 
-from ebbline.plans.inputs_sql import CLEANED, SEGMENTED, cleaning_steps
+from ebbline.plans.inputs_sql import CLEANED, LINE_COLUMNS, SEGMENTED, cleaning_steps
 
 # Each segment's churn horizon and usual gap in days, and the horizon without a segment.
 _FIXED_POLICY = """
@@ -194,6 +194,11 @@ FROM daily today
 JOIN daily past ON past.customer_id = today.customer_id AND today.day - past.day BETWEEN 0 AND 59
 GROUP BY 1, 2"""
 
+REPEAT_BUYER_SALES = f"""
+WITH {_GAPS}
+SELECT {LINE_COLUMNS}, monetary_value, segment
+FROM sales JOIN buyers USING (segment, customer_id) WHERE is_repeat"""
+
 PURCHASE_GAPS = f"WITH {_GAPS} SELECT * FROM gaps"
 
 PURCHASE_CADENCE = f"WITH {_GAPS} SELECT * FROM cadence"

@@ -22,9 +22,9 @@ def merge_line_deliveries(
 ) -> DataFrame:
     """Merge each quarter's delivery into ``lines``, which holds every raw line once."""
     out = output_folder(spark, out_dir, "merge_line_deliveries")
-    archive = incremental.LineArchive(spark, f"{out}/lines")
-    for delivery in incremental.quarterly_deliveries(raw_lines(spark, data_dir)):
-        archive.merge(delivery, delivery.rows)
+    raw, archive = raw_lines(spark, data_dir), incremental.LineArchive(spark, f"{out}/lines")
+    for delivery, rows in archive.pending(raw, incremental.quarterly_deliveries(raw)):
+        archive.merge(delivery, rows)
     return archive.ledger().withColumnRenamed("period_start", "quarter_start")
 
 
@@ -33,8 +33,8 @@ def upsert_customer_segment_spend(
 ) -> DataFrame:
     """Add each quarter's unseen lines to a stored table of spend per customer and segment."""
     out = output_folder(spark, out_dir, "upsert_customer_segment_spend")
-    spend, lookup = incremental.SegmentSpendTable(spark, out), segment_lookup(spark, data_dir)
-    spend.apply(incremental.quarterly_deliveries(raw_lines(spark, data_dir)), lookup)
+    spend = incremental.SegmentSpendTable(spark, out)
+    spend.catch_up(raw_lines(spark, data_dir), segment_lookup(spark, data_dir))
     return spend.table.read()
 
 
@@ -43,9 +43,10 @@ def refresh_cleaned_table(
 ) -> DataFrame:
     """Merge the newest month into the stored cleaned table, and list the lines that change."""
     table = incremental.CleanedTable(spark, output_folder(spark, out_dir, "refresh_cleaned_table"))
-    deliveries = incremental.backlog_and_newest_month(raw_lines(spark, data_dir))
-    batches = [table.apply(delivery) for delivery in deliveries]
-    return table.changes(batches[-1:])
+    raw = raw_lines(spark, data_dir)
+    deliveries = incremental.backlog_and_newest_month(raw)
+    table.catch_up(raw, deliveries)
+    return table.changes(deliveries[-1:])
 
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,8 @@ def clean_standard_lines(
 def net_returned_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers who sent back at least as much of a product as they bought."""
     return products.net_returned_pairs(cleaning.clean(raw_lines(spark, data_dir), [CUSTOMER]))
+
+
+def kept_purchase_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cleaned lines that shape the segments: those of purchases not wholly returned."""
+    return products.drop_net_returned(cleaning.clean(raw_lines(spark, data_dir)))

@@ -44,3 +44,8 @@ WITH {CLEANED}
 SELECT customer_id, stock_code, coalesce(sum(quantity), 0)::BIGINT AS net_quantity,
        count(*) AS line_count, count(*) FILTER (quantity < 0) AS return_lines
 FROM cleaned GROUP BY customer_id, stock_code HAVING net_quantity <= 0"""
+
+KEPT_PURCHASE_LINES = f"""
+WITH {CLEANED}
+SELECT {LINE_COLUMNS}, monetary_value
+FROM cleaned QUALIFY sum(quantity) OVER (PARTITION BY customer_id, stock_code) > 0"""

@@ -37,6 +37,8 @@ LINE_HEADERS = {
     "Customer ID": "customer_id",
     "Country": "country",
 }
+# The same for the two columns of a customer dataset that are not features.
+CUSTOMER_HEADERS = {"Customer ID": "customer_id", "Is_Churned": "is_churned"}
 
 WORKBOOK = {"workbook_id": "bigint", "file_name": "string", "file_bytes": "binary"}
 SHEET_LINE = {"workbook_id": "bigint", "sheet_name": "string", "row_no": "int"} | LINE

@@ -47,19 +47,19 @@ def _scratch_root(spark: SparkSession) -> str:
     return root
 
 
-def _write_scratch(spark: SparkSession, rows: DataFrame) -> tuple[str, DataFrame]:
+def _write_scratch(spark: SparkSession, rows: DataFrame, *partitions: str) -> tuple[str, DataFrame]:
     path = f"{_scratch_root(spark)}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partitions).parquet(path)
     return path, spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
     """Compute the rows once, store them as Parquet in the shared folder and read them from there.
 
     Unlike a cache this outlives lost executors, takes none of their memory, lets each later scan
-    read only its own columns, and tells the planner the table's true size.
+    read only its own columns and ``partitions``, and tells the planner the table's true size.
     """
-    return _write_scratch(rows.sparkSession, rows)[1]
+    return _write_scratch(rows.sparkSession, rows, *partitions)[1]
 
 
 @contextmanager

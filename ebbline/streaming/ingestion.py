@@ -13,13 +13,11 @@ from ebbline.session import in_parallel
 from ebbline.sources.stores import BatchTable
 from ebbline.sources.workbooks import sheet_lines, unpack_workbooks, upload_register
 from ebbline.streaming.base import TableStream
+from ebbline.streaming.repeats import first_arrivals
 
 
 class LineRouter(TableStream):
-    """Appends each distinct line to the table of 'ok', 'unpriced' or 'rejected' lines.
-
-    A repeat can come any time later, so the lines seen are remembered without a watermark.
-    """
+    """Appends each distinct line to the table of 'ok', 'unpriced' or 'rejected' lines."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, folder)
@@ -36,7 +34,7 @@ class LineRouter(TableStream):
             .otherwise("ok")
         )
         value = F.when(status == "ok", cleaning.line_value())
-        lines = cleaning.distinct_lines(source, self.rules)
+        lines = first_arrivals(cleaning.product_lines(source, self.rules))
         return lines.withColumns({"monetary_value": value, "status": status})
 
     def store(self, rows: DataFrame, batch: int) -> None:

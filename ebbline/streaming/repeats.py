@@ -1,0 +1,19 @@
+"""Dropping repeated rows from a stream."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once. A repeat can come any time later, so there is no watermark.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a row to one task. Copies that arrive
+    together are therefore folded first, as the partial aggregate of a batch query would do.
+    """
+
+    def fold_copies(batches):
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from rows.cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(fold_copies, stream.schema).dropDuplicates()

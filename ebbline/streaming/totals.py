@@ -15,6 +15,7 @@ from ebbline.schemas import CUSTOMER, DELIVERED_LINE
 from ebbline.sources.stores import BatchTable, KeyedTable
 from ebbline.sources.workspace import materialized
 from ebbline.streaming.base import TableStream
+from ebbline.streaming.repeats import first_arrivals
 
 
 class CustomerActivity(TableStream):
@@ -45,7 +46,7 @@ class CustomerActivity(TableStream):
         invoices = lines.select(CUSTOMER, "invoice", F.signum("quantity").alias("side")).dropna()
         sale_time = F.when(is_sale(), F.col("invoice_ts"))
         return (
-            stack([lines.dropDuplicates(), invoices.dropDuplicates()])
+            stack([first_arrivals(lines), first_arrivals(invoices)])
             .groupBy(CUSTOMER)
             .agg(
                 F.min(sale_time).alias("first_sale_ts"),
@@ -83,7 +84,7 @@ class ProductProfiles(TableStream):
         self.products = KeyedTable(spark, f"{folder}/products", product, ["stock_code"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        lines = cleaning.priced_on_arrival(source, self.rules).dropDuplicates()
+        lines = first_arrivals(cleaning.priced_on_arrival(source, self.rules))
         return lines.select(
             *PAIR,
             F.zeroifnull("quantity").alias("total_quantity"),

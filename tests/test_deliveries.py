@@ -132,7 +132,7 @@ def test_quarterly_loads_resume_replay_and_grow(spark, tmp_path, monkeypatch, na
     crash_once_at(monkeypatch, commit)
     with pytest.raises(OSError, match="simulated crash"):
         job(spark, data, out)
-    first_quarter = {path for path in stored_files(out) if path.parent.name == "batch=0"}
+    first_quarter = {path for path in stored_files(out) if "batch=0" in path.parts}
     assert_same_rows(job(spark, data, out), run_sql(query, data))
     finished = stored_files(out)
     assert first_quarter and first_quarter <= finished
@@ -148,7 +148,7 @@ def test_the_archive_holds_each_raw_line_once(spark, tmp_path):
     data, out = write_tables(tmp_path / "data", invoice_lines=QUARTERS), str(tmp_path / "out")
     deliveries.merge_line_deliveries(spark, data, out)
     expected = raw_lines(spark, data).select(*LINE).distinct()
-    assert_same_rows(LineArchive(spark, f"{out}/lines").table.read(), expected)
+    assert_same_rows(LineArchive(spark, f"{out}/lines").read(), expected)
 
 
 def test_a_refresh_restates_borrowed_prices_all_at_once(spark, tmp_path, monkeypatch):

@@ -94,8 +94,10 @@ def test_the_wide_search_tries_24_candidates_and_marks_the_first_best(spark, med
 
 @pytest.mark.parametrize("rows", [[], [(1, 1.0), (2, 1.0), (3, 1.0), (3, 1.0)]])
 def test_too_few_products_are_a_clear_error(spark, rows):
+    search = search_segments(profiles_of(spark, rows))
+    assert search.table(spark).isEmpty()
     with pytest.raises(InsufficientData, match="too few products"):
-        search_segments(profiles_of(spark, rows))
+        search.model.assign(profiles_of(spark, rows))
 
 
 def test_a_constant_price_scores_zero(spark):
