@@ -35,6 +35,12 @@ _MODULES = (
     backtest,
     deliveries,
 )
+# The parameters that only some jobs have, with the flag that sets each.
+_JOB_OPTIONS = {
+    "out_dir": ("--out", "the folder for the job's tables and models"),
+    "model_path": ("--model", "a saved churn model to score with"),
+    "lookup_path": ("--segments", "the segment lookup that the saved model was trained with"),
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -58,8 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--data", required=True, help="the folder that holds the input tables")
-    parser.add_argument("--out", dest="out_dir", help="the folder for the job's tables and models")
-    parser.add_argument("--model", dest="model_path", help="a saved churn model to score with")
+    for parameter, (flag, purpose) in _JOB_OPTIONS.items():
+        parser.add_argument(flag, dest=parameter, help=purpose)
     parser.add_argument("--result", help="a new folder for the returned rows; else some are shown")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
@@ -70,9 +76,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     given = parser.parse_args(arguments)
     job = jobs()[given.job]
-    options = {key: vars(given)[key] for key in ("out_dir", "model_path") if vars(given)[key]}
-    if unused := options.keys() - inspect.signature(job).parameters.keys():
-        parser.error(f"{given.job} takes no {' or '.join(sorted(unused))}")
+    options = {key: vars(given)[key] for key in _JOB_OPTIONS if vars(given)[key]}
+    for parameter in options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{given.job} does not take {_JOB_OPTIONS[parameter][0]}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
     try:

@@ -26,14 +26,19 @@ def customer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segmented_lines(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = tuple(LINE)
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = tuple(LINE),
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
-    """Cleaned lines with their listed segment; ``columns`` is as for `cleaning.clean`.
+    """Cleaned lines with their segment; ``columns`` is as for `cleaning.clean`.
 
-    The lookup is joined before the lines are stored, so later scans do not repeat the join.
+    The lookup, by default the one in force, is joined before the lines are stored, so that later
+    scans do not repeat the join.
     """
+    lookup = segment_lookup(spark, data_dir) if lookup is None else lookup
     distinct = cleaning.narrow(cleaning.distinct_lines(raw_lines(spark, data_dir)), columns)
-    tagged = products.attach_segments(distinct, segment_lookup(spark, data_dir))
+    tagged = products.attach_segments(distinct, lookup)
     return cleaning.settle_prices(tagged).select(*distinct.columns, "monetary_value", "segment")
 
 

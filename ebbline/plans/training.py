@@ -17,10 +17,10 @@ from ebbline.operators.customers import (
     with_spend_columns,
 )
 from ebbline.plans.inputs import customer_matrix, segmented_lines
-from ebbline.schemas import CUSTOMER, LABEL, STANDARD_SEGMENTS
+from ebbline.schemas import CUSTOMER, LABEL, SEGMENT_LOOKUP, STANDARD_SEGMENTS
 from ebbline.session import in_parallel
 from ebbline.sources.csv_files import write_ranking
-from ebbline.sources.tables import literal_table, write_table
+from ebbline.sources.tables import literal_table, read_table, write_table
 from ebbline.sources.workspace import output_folder
 
 CALLS_PER_COUNTRY = 20
@@ -121,14 +121,19 @@ def boosted_feature_gains(
 
 
 def score_current_customers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_path: str | None = None,
+    lookup_path: str | None = None,
 ) -> DataFrame:
     """Score every customer on features built from all their lines to date. Writes ``scores``.
 
     Without ``model_path``, a logistic model is first fitted on the customer matrix and written to
-    ``model``.
+    ``model``. A model that was trained on learned segments needs their ``lookup_path`` as well.
     """
     out = output_folder(spark, out_dir, "score_current_customers")
+    lookup = read_table(spark, lookup_path, SEGMENT_LOOKUP) if lookup_path else None
 
     def saved_model() -> PipelineModel:
         if model_path is None:
@@ -137,7 +142,7 @@ def score_current_customers(
         return load_model(spark, model_path or f"{out}/model")
 
     def current_customers() -> DataFrame:
-        lines = segmented_lines(spark, data_dir, FEATURE_INPUTS)
+        lines = segmented_lines(spark, data_dir, FEATURE_INPUTS, lookup)
         dataset = customer_dataset(lines, Timeline.of(lines).snapshot(0))
         return with_spend_columns(dataset, STANDARD_SEGMENTS)
 
