@@ -19,12 +19,6 @@ from pyspark.sql import SparkSession
 Ensemble = GBTClassificationModel | RandomForestClassificationModel
 
 
-def _with_params_of(original, java_model):
-    model = original._copyValues(type(original)(java_model))
-    model._transfer_params_to_java()
-    return model
-
-
 def first_trees(spark: SparkSession, ensemble: Ensemble, count: int) -> Ensemble:
     """The model made of an ensemble's first trees, which spares fitting the smaller ensemble."""
     whole, java = ensemble._java_obj, spark._jvm.java.lang
@@ -40,22 +34,17 @@ def first_trees(spark: SparkSession, ensemble: Ensemble, count: int) -> Ensemble
         part = package.GBTClassificationModel(whole.uid(), trees, weights, whole.numFeatures(), 2)
     else:
         part = package.RandomForestClassificationModel(whole.uid(), trees, whole.numFeatures(), 2)
-    return _with_params_of(ensemble, part)
+    model = ensemble._copyValues(type(ensemble)(part))
+    model._transfer_params_to_java()
+    return model
 
 
-def centre_indicators(
-    spark: SparkSession, model: LogisticRegressionModel, groups: Sequence[slice]
+def logistic_model(
+    spark: SparkSession, coefficients: Sequence[float], intercept: float
 ) -> LogisticRegressionModel:
-    """Move the mean coefficient of each group of indicators into the intercept.
-
-    Every training row has one indicator per group, so this changes none of their predictions and
-    gives the least penalty. The optimizer finds it only slowly on many rows, because nothing but
-    the penalty pulls that way.
-    """
-    coefficients, intercept = model.coefficients.toArray().copy(), model.intercept
-    for group in groups:
-        intercept += float(coefficients[group].mean())
-        coefficients[group] -= coefficients[group].mean()
+    """The logistic model with the given coefficients."""
+    ml = spark._jvm.org.apache.spark.ml
     vector = _py2java(spark.sparkContext, Vectors.dense(coefficients))
-    package = spark._jvm.org.apache.spark.ml.classification
-    return _with_params_of(model, package.LogisticRegressionModel(model.uid, vector, intercept))
+    uid = ml.util.Identifiable.randomUID("LogisticRegression")
+    java_model = ml.classification.LogisticRegressionModel(uid, vector, intercept)
+    return LogisticRegressionModel(java_model)

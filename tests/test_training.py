@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ebbline import InsufficientData, SchemaMismatch
-from ebbline.models import classifiers, encoding
+from ebbline.models import classifiers, encoding, logistic
 from ebbline.models.classifiers import BOOSTED, FOREST, Candidate, load_model, score
 from ebbline.models.splitting import stratified_split
 from ebbline.plans import customers_sql, deliveries, training
@@ -92,6 +92,20 @@ def test_odds_ratios_come_from_the_exact_optimum(fitted, odd_dir):
     assert report.coefficient.abs().is_monotonic_decreasing
 
 
+@pytest.mark.parametrize("newton_steps", [logistic.NEWTON_STEPS, 1])
+def test_either_logistic_solver_copes_with_rare_churn(spark, medium_dir, monkeypatch, newton_steps):
+    monkeypatch.setattr(logistic, "NEWTON_STEPS", newton_steps)
+    if newton_steps > 1:
+        monkeypatch.delattr(logistic, "_by_line_search")
+    churners = matrix_of(medium_dir).customer_id[:2].tolist()
+    label = F.col("customer_id").isin(churners).cast("int")
+    customers = customer_matrix(spark, medium_dir).withColumn("is_churned", label)
+    candidate = Candidate(classifiers.LOGISTIC, c=0.01)
+    model = classifiers.fit_classifier(classifiers.training_set(customers), candidate)
+    optimum = brute_force.Logistic(customers.toPandas(), candidate.c).coefficients
+    assert model.coefficients.toArray() == pytest.approx(optimum, abs=1e-4)
+
+
 def test_out_of_fold_predictions_know_nothing_of_their_fold(spark, fitted, odd_dir):
     predictions, out = fitted["tune_logistic"]
     matrix = matrix_of(odd_dir)
