@@ -32,7 +32,8 @@ def histograms(rows: DataFrame, bins: Mapping[str, int], split_by: Sequence[str]
         bin_counts[F.col("measure")].alias("bins"),
     )
     low, span, count = F.col("low"), F.col("high") - F.col("low"), F.col("bins")
-    placed = F.least(F.floor(count * (F.col("value") - low) / span), count - 1).cast("int")
+    position = F.floor(F.try_divide(count * (F.col("value") - low), span))
+    placed = F.least(position, count - 1).cast("int")
     chart = ["measure", *split_by, "low", "high", "bins"]
     bin_no = F.col("bin_no")
     return (

@@ -237,6 +237,6 @@ class CleanedTable:
         return cleaning.with_line_value(lines.select(*LINE))
 
 
-def _unapplied(archive: LineArchive, table: KeyedTable) -> list[int]:
+def _unapplied(archive: LineArchive, table: KeyedTable) -> range:
     """The archived batches that have not reached the table, as after a stop between the two."""
-    return sorted(set(archive.table.batches()) - set(table.changes.batches()))
+    return archive.table.batches()[len(table.changes.batches()) :]

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves the path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,22 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a path that may hold wildcards."""
+    file_system, location = resolve(spark, pattern)
+    return len(file_system.globStatus(location) or ())
+
+
 def require_path(spark: SparkSession, path: str, what: str) -> str:
     """Return the path or pattern, or raise an error that says which input is missing."""
-    file_system, location = resolve(spark, path)
-    if not file_system.globStatus(location):
+    if not count_matches(spark, path):
         raise FileNotFoundError(f"{what} not found at {path}")
     return path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if it does not exist."""
-    file_system, location = resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
-
-
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that readers see either whole or not at all."""
     file_system, location = resolve(spark, path)

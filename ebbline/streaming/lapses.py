@@ -67,7 +67,7 @@ class LapseAlerts(TableStream):
 
     def _time_before(self, batch: int) -> datetime | None:
         """The latest invoice time seen before a batch."""
-        reading = self._clock.read(self._clock.batches(before=batch)[-1:]).first()
+        reading = self._clock.read(range(batch)[-1:]).first()
         return reading.invoice_ts if reading else None
 
     def _merge(self, stretches: DataFrame) -> DataFrame:

@@ -20,11 +20,11 @@ from tests.shop import EDGE_SEGMENTS, deliver, line, odd_tables, write_tables
 
 # For each stream, the commit that is made to fail once: the last one of its second batch.
 STREAMS = {
-    "stream_ingest_lines": "unpriced/_commits/1",
-    "stream_customer_activity": "customers/changes/_commits/1",
-    "stream_product_profiles": "products/changes/_commits/1",
-    "stream_daily_leakage": "days/changes/_commits/1",
-    "stream_lapse_alerts": "alerts/changes/_commits/1",
+    "stream_ingest_lines": "unpriced/_commits/1.json",
+    "stream_customer_activity": "customers/changes/_commits/1.json",
+    "stream_product_profiles": "products/changes/_commits/1.json",
+    "stream_daily_leakage": "days/changes/_commits/1.json",
+    "stream_lapse_alerts": "alerts/changes/_commits/1.json",
 }
 
 
@@ -122,8 +122,8 @@ QUARTERS = [
 @pytest.mark.parametrize(
     ("name", "commit"),
     [
-        ("merge_line_deliveries", "lines/_commits/1"),
-        ("upsert_customer_segment_spend", "spend/changes/_commits/1"),
+        ("merge_line_deliveries", "lines/_commits/1.json"),
+        ("upsert_customer_segment_spend", "spend/changes/_commits/1.json"),
     ],
 )
 def test_quarterly_loads_resume_replay_and_grow(spark, tmp_path, monkeypatch, name, commit):
@@ -167,7 +167,7 @@ def test_a_refresh_restates_borrowed_prices_all_at_once(spark, tmp_path, monkeyp
     ]
     before = run_sql(CLEAN_TRANSACTIONS, write_tables(tmp_path / "old", invoice_lines=old))
     data, out = write_tables(tmp_path / "data", invoice_lines=old + new), str(tmp_path / "out")
-    crash_once_at(monkeypatch, "cleaned/changes/_commits/1")
+    crash_once_at(monkeypatch, "cleaned/changes/_commits/1.json")
     with pytest.raises(OSError, match="simulated crash"):
         deliveries.refresh_cleaned_table(spark, data, out)
     assert_same_rows(CleanedTable(spark, out).read(), before)

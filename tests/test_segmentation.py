@@ -152,4 +152,4 @@ def test_merging_into_the_stored_lookup_again_changes_nothing(spark, odd_dir, tm
     for _ in range(2):
         changes = segments.upsert_segment_lookup(spark, odd_dir, str(tmp_path))
         assert_same_rows(stored.read(), changes.select(*SEGMENT_LOOKUP))
-        assert stored.changes.batches() == [0, 1]
+        assert len(stored.changes.batches()) == 2

@@ -23,6 +23,8 @@ def test_a_batch_is_invisible_until_committed_and_final_afterwards(spark, tmp_pa
     table.append(0, spark.range(5), {"source": "replay"})
     assert_same_rows(table.read(), [(0,), (1,)])
     assert table.notes(0) == {"source": "first"}
+    with pytest.raises(ValueError, match="lacks batch 1"):
+        table.append(2, spark.range(1))
 
 
 def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_path):
