@@ -17,7 +17,7 @@ from ebbline.sources.workspace import materialize, output_folder
 
 
 def _workbook_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(workbooks.unpack_workbooks(read_input(spark, data_dir, "workbooks")))
+    return workbooks.workbook_contents(read_input(spark, data_dir, "workbooks"))
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from ebbline.operators.joins import stack
 from ebbline.rules import DEFAULT_RULES, CleaningRules
 from ebbline.schemas import CLEANED_LINE, SHEET_LINE
 from ebbline.session import in_parallel
+from ebbline.sources import workbooks
 from ebbline.sources.stores import BatchTable
-from ebbline.sources.workbooks import sheet_lines, unpack_workbooks, upload_register
 from ebbline.streaming.base import TableStream
 from ebbline.streaming.repeats import first_arrivals
 
@@ -66,11 +66,12 @@ class WorkbookLoader(TableStream):
         self.register = BatchTable(spark, f"{folder}/register", self.REGISTER)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return unpack_workbooks(source)
+        return workbooks.unpack_workbooks(source)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.lines.append(batch, sheet_lines(rows))
-        self.register.append(batch, upload_register(rows))
+        contents = workbooks.sound_contents(rows)
+        self.lines.append(batch, workbooks.sheet_lines(contents))
+        self.register.append(batch, workbooks.upload_register(contents))
 
     def result(self) -> DataFrame:
         return self.register.read()

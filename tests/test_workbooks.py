@@ -1,12 +1,16 @@
 """Reading spreadsheets. The damaged files here are made up for the tests."""
 
+import io
+import random
+from contextlib import suppress
 from datetime import datetime
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import pytest
 
 from ebbline.plans import deliveries, ingestion
 from ebbline.schemas import LINE, LINE_HEADERS
-from ebbline.sources import workbooks
+from ebbline.sources import workbooks, xlsx
 from ebbline.streaming.ingestion import WorkbookLoader
 from tests.compare import assert_same_rows
 from tests.shop import deliver, write_tables
@@ -53,7 +57,9 @@ LINES = [
 ]
 
 
-def test_all_sheets_are_stacked_and_damaged_files_listed(spark, tmp_path):
+@pytest.mark.parametrize("task_bytes", [workbooks.BYTES_PER_TASK, 1_500])
+def test_all_sheets_are_stacked_and_damaged_files_listed(spark, tmp_path, monkeypatch, task_bytes):
+    monkeypatch.setattr(workbooks, "BYTES_PER_TASK", task_bytes)
     data, out = write_tables(tmp_path / "data", workbooks=UPLOADS), str(tmp_path / "out")
     assert_same_rows(ingestion.ingest_workbooks(spark, data, out), LINES)
     damaged = [upload[:2] for upload in UPLOADS[2:5]]
@@ -78,11 +84,23 @@ def test_the_audit_shows_overlap_and_missing_headers(spark, tmp_path):
     assert_same_rows(ingestion.workbook_sheet_audit(spark, data), expected)
 
 
+def test_no_damage_to_a_file_escapes_as_an_error():
+    chance, packed = random.Random(0), io.BytesIO()
+    with ZipFile(io.BytesIO(FULL)) as plain, ZipFile(packed, "w", ZIP_DEFLATED) as compressed:
+        for name in plain.namelist():
+            compressed.writestr(name, plain.read(name))
+    for _ in range(2_000):
+        content = bytearray(packed.getvalue())
+        content[chance.randrange(len(content))] = chance.randrange(256)
+        with suppress(*xlsx.DAMAGE):
+            assert [list(sheet.rows) for sheet in xlsx.read_sheets(bytes(content))]
+
+
 def test_files_on_disk_are_read_like_uploads(spark, tmp_path):
     (tmp_path / "branch").mkdir()
     (tmp_path / "branch" / "week.xlsx").write_bytes(workbook({"Week": [HEADER, MUG, LAMP]}))
     (tmp_path / "notes.txt").write_text("not a workbook")
-    contents = workbooks.unpack_workbooks(workbooks.read_workbook_files(spark, str(tmp_path)))
+    contents = workbooks.workbook_contents(workbooks.read_workbook_files(spark, str(tmp_path)))
     assert_same_rows(workbooks.sheet_lines(contents).select(*LINE), [MUG, LAMP])
     with pytest.raises(FileNotFoundError):
         workbooks.read_workbook_files(spark, f"{tmp_path}/absent")
