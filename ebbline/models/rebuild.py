@@ -1,8 +1,8 @@
 """Making MLlib models from parts of fitted ones.
 
 PySpark does not expose the models' constructors, so they are called on the JVM side. The results
-carry no training summary. That matters too: a summary holds the session, and with it a model can
-no longer be sent to tasks once the session has observed any query.
+carry no training summary. That matters too: a summary holds the session, and a model with one can
+no longer be sent to tasks once anything in the session has used an ``Observation``.
 """
 
 from collections.abc import Sequence

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import clip, measured
-from ebbline.operators.joins import broadcast_if_small, lookup_join, with_group_figures
+from ebbline.operators.joins import evaluate, with_group_figures
 from ebbline.operators.quantiles import melt
 from ebbline.sources.tables import literal_table
 
@@ -65,7 +65,7 @@ def densities(
     """
     value, start, step, width = (F.col(name) for name in ("value", "start", "step", "bandwidth"))
     scott = F.stddev_samp(value) * F.pow(F.count(value), -0.2)
-    curves = broadcast_if_small(
+    curves = evaluate(
         values.groupBy(*by)
         .agg(
             scott.alias("bandwidth"),
@@ -81,7 +81,7 @@ def densities(
     x = start + step * F.col("point_no")
     distance = (x - value) / width
     sums = (
-        lookup_join(values, curves, by, "inner")
+        with_group_figures(values, curves, by)
         .withColumn("point_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
         .groupBy(*by, "point_no")
         .agg(F.sum(F.exp(-distance * distance / 2)).alias("mass"))

@@ -1,13 +1,14 @@
-"""Keeping stored tables current as overlapping deliveries of invoice lines arrive."""
+"""Keeping stored tables current as overlapping deliveries of invoice lines arrive.
+
+The raw log is taken to grow only, so a period whose row count is unchanged needs no second look.
+"""
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import holds, stable_sum
@@ -30,8 +31,9 @@ _PRICE_TOLERANCE = 1e-9
 class Delivery:
     """Which raw rows were received in one period, their number and the invoice times they span."""
 
-    start: date
     holds_row: Column
+    start: date
+    last_day: date
     size: int
     first_ts: datetime | None
     last_ts: datetime | None
@@ -42,8 +44,10 @@ def _period_of(time: Column, unit: str) -> Column:
 
 
 def _deliveries(raw: DataFrame, period_start: Column) -> list[Delivery]:
-    periods = raw.groupBy(period_start).agg(F.count("*"), F.min("invoice_ts"), F.max("invoice_ts"))
-    return [Delivery(day, period_start == day, *rest) for day, *rest in sorted(periods.collect())]
+    last_day = F.max(F.col("received_ts").cast("date"))
+    extent = [last_day, F.count("*"), F.min("invoice_ts"), F.max("invoice_ts")]
+    periods = sorted(raw.groupBy(period_start).agg(*extent).collect())
+    return [Delivery(period_start == period[0], *period) for period in periods]
 
 
 def quarterly_deliveries(raw: DataFrame) -> list[Delivery]:
@@ -59,30 +63,44 @@ def backlog_and_newest_month(raw: DataFrame) -> list[Delivery]:
 
 
 class LineArchive:
-    """A stored table that holds each line once, in the batch that first delivered it."""
+    """A stored table that holds each line once, in the batch that first delivered it.
+
+    Beside its new lines, each batch keeps a partition of the known lines that came again.
+    """
+
+    _COLUMNS = LINE | {"merged_in": "int", "is_new": "boolean", "invoice_quarter": "date"}
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, LINE | {"invoice_quarter": "date"}, "invoice_quarter")
+        self.table = BatchTable(spark, path, self._COLUMNS, "is_new", "invoice_quarter")
         self._merges = {batch: self.table.notes(batch) for batch in self.table.batches()}
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The lines that the given batches, or all of them, brought."""
-        return self.table.read(batches).select(*LINE)
+        return self.table.read(batches).where("is_new").select(*LINE)
 
-    def batch_of(self, delivery: Delivery) -> int | None:
-        """The batch that merged the delivery; None if none did, or if it has grown since."""
-        merged = {(notes["start"], notes["delivered"]): b for b, notes in self._merges.items()}
-        return merged.get((delivery.start.isoformat(), delivery.size))
+    def batch_of(self, delivery: Delivery) -> int:
+        """The batch that last merged the delivery."""
+        return max(b for b, notes in self._merges.items() if notes["start"] == str(delivery.start))
+
+    def _rows_merged(self, delivery: Delivery) -> int:
+        """How many rows of a delivery's period earlier merges saw, at once or piece by piece."""
+        pieces = {}
+        for notes in self._merges.values():
+            first, last = notes["start"], notes["last_day"]
+            pieces = {start: size for start, size in pieces.items() if not first <= start <= last}
+            pieces[first] = notes["delivered"]
+        first, last = str(delivery.start), str(delivery.last_day)
+        return sum(size for start, size in pieces.items() if first <= start <= last)
 
     def pending(
         self, raw: DataFrame, deliveries: Sequence[Delivery]
     ) -> list[tuple[Delivery, DataFrame]]:
-        """The deliveries that are still to be merged, each with its rows.
+        """The deliveries that are new, or have grown since their merge, each with its rows.
 
         Parquet scans cannot skip rows by a zoneless time, so each delivery would cost a scan of
         the whole log. More than two are therefore first stored apart, in a single scan.
         """
-        waiting = [delivery for delivery in deliveries if self.batch_of(delivery) is None]
+        waiting = [d for d in deliveries if self._rows_merged(d) != d.size]
         if len(waiting) <= 2:
             return [(delivery, raw.where(delivery.holds_row)) for delivery in waiting]
         number = F.coalesce(*(F.when(d.holds_row, i) for i, d in enumerate(waiting)))
@@ -98,33 +116,47 @@ class LineArchive:
         batch, when, quarter = len(self._merges), F.col("invoice_ts"), F.col("invoice_quarter")
         span = instant(delivery.first_ts), instant(delivery.last_ts)
         known = (
-            self.table.read(list(self._merges))
+            self.table.read()
+            .where("is_new")
             .where(quarter.isNull() | quarter.between(*(_period_of(t, "quarter") for t in span)))
             .where(when.isNull() | when.between(*span))
             .select(*LINE, F.lit(True).alias("known"))
         )
-        is_new, counts = F.col("known").isNull(), Observation()
-        compared = lookup_join(lines.select(*LINE).distinct(), known, list(LINE)).observe(
-            counts, F.count("*").alias("distinct"), F.count_if(is_new).alias("inserted")
+        compared = lookup_join(lines.select(*LINE).distinct(), known, list(LINE)).withColumns(
+            {
+                "merged_in": F.lit(batch),
+                "is_new": F.col("known").isNull(),
+                "invoice_quarter": _period_of(when, "quarter"),
+            }
         )
-        new = compared.where(is_new).withColumn("invoice_quarter", _period_of(when, "quarter"))
-        notes = {"start": delivery.start.isoformat(), "delivered": delivery.size}
-        self.table.append(batch, new, notes, counts)
-        self._merges[batch] = self.table.notes(batch)
+        period = {"start": str(delivery.start), "last_day": str(delivery.last_day)}
+        notes = period | {"delivered": delivery.size}
+        self.table.append(batch, compared, notes)
+        self._merges[batch] = notes
 
     def ledger(self) -> DataFrame:
-        """Per period: rows delivered, distinct lines new and known, and the table's size."""
-        latest, inserted = {}, Counter()
-        for notes in self._merges.values():
-            start = date.fromisoformat(notes["start"])
-            latest[start] = notes
-            inserted[start] += notes["inserted"]
-        rows = [
-            (start, notes["delivered"], inserted[start], notes["distinct"] - inserted[start], size)
-            for (start, notes), size in zip(latest.items(), accumulate(inserted.values()))
-        ]
-        counts = dict.fromkeys(["delivered", "inserted", "matched", "stored_after"], "bigint")
-        return literal_table(self.table.spark, rows, {"period_start": "date"} | counts)
+        """Per period: rows delivered, distinct lines new and known, and the table's size.
+
+        A period that grew was merged again, so its last merge saw all of its rows.
+        """
+        merges = literal_table(
+            self.table.spark,
+            [(batch, notes["start"], notes["delivered"]) for batch, notes in self._merges.items()],
+            {"merged_in": "int", "start": "string", "delivered": "bigint"},
+        )
+        counts = [F.count("*").alias("lines"), F.count_if("is_new").alias("inserted")]
+        inserted = F.sum("inserted")
+        return (
+            merges.join(self.table.read().groupBy("merged_in").agg(*counts), "merged_in", "left")
+            .fillna(0)
+            .groupBy(F.to_date("start").alias("period_start"))
+            .agg(
+                F.max_by("delivered", "merged_in").alias("delivered"),
+                inserted.alias("inserted"),
+                (F.max_by("lines", "merged_in") - inserted).alias("matched"),
+            )
+            .withColumn("stored_after", inserted.over(Window.orderBy("period_start")))
+        )
 
 
 class SegmentSpendTable:

@@ -32,16 +32,22 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a table of per-group figures and mark it for broadcast if it proves small.
-
-    A larger one is stored instead, to be joined by a shuffle. Checking first spares the big side
-    the shuffle that Spark would start before it knows the size of an aggregate.
-    """
+def evaluate(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute a table that is likely small: into a literal table if it is, else a stored one."""
     rows = summary.take(max_rows + 1)
     if len(rows) > max_rows:
         return materialize(summary)
-    return F.broadcast(literal_table(summary.sparkSession, rows, dict(summary.dtypes)))
+    return literal_table(summary.sparkSession, rows, dict(summary.dtypes))
+
+
+def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """`evaluate` a table and mark it for broadcast if it proves small; else a join shuffles it.
+
+    Checking first spares the big side the shuffle that Spark would start before it knows the size
+    of an aggregate.
+    """
+    table = evaluate(summary, max_rows)
+    return table if table.inputFiles() else F.broadcast(table)
 
 
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
