@@ -1,16 +1,18 @@
-"""Making MLlib models from parts of fitted ones.
+"""The few places where the library reaches below PySpark's public MLlib classes.
 
-PySpark does not expose the models' constructors, so they are called on the JVM side. The results
-carry no training summary. That matters too: a summary holds the session, and a model with one can
-no longer be sent to tasks once anything in the session has used an ``Observation``.
+PySpark does not expose the models' constructors, so they are called on the JVM side. Models made
+that way carry no training summary, which matters too: a summary holds the session, and a model with
+one can no longer be sent to tasks once anything in the session has used an ``Observation``.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
+    GBTClassifier,
     LogisticRegressionModel,
     RandomForestClassificationModel,
+    RandomForestClassifier,
 )
 from pyspark.ml.common import _py2java
 from pyspark.ml.linalg import Vectors
@@ -19,6 +21,30 @@ from pyspark.sql import SparkSession
 Ensemble = GBTClassificationModel | RandomForestClassificationModel
 
 
+# PySpark's search for a new model's parameters trips its cached ``trees`` property and wraps every
+# tree, which adds over a minute to a grid search. A plain property is passed over.
+class _ForestModel(RandomForestClassificationModel):
+    trees = property(lambda self: super().trees)
+
+
+class _BoostedModel(GBTClassificationModel):
+    trees = property(lambda self: super().trees)
+
+
+class ForestClassifier(RandomForestClassifier):
+    """MLlib's random forest, with models that wrap their trees only when asked for them."""
+
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _ForestModel(java_model)
+
+
+class BoostedClassifier(GBTClassifier):
+    """MLlib's gradient boosting, with models that wrap their trees only when asked for them."""
+
+    def _create_model(self, java_model) -> GBTClassificationModel:
+        return _BoostedModel(java_model)
+
+
 def first_trees(spark: SparkSession, ensemble: Ensemble, count: int) -> Ensemble:
     """The model made of an ensemble's first trees, which spares fitting the smaller ensemble."""
     whole, java = ensemble._java_obj, spark._jvm.java.lang
