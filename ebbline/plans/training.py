@@ -44,7 +44,8 @@ def preprocessing_stats(
 ) -> DataFrame:
     """Fit each numeric feature's fill value, centre and scale. Writes them to ``scalings``."""
     out = output_folder(spark, out_dir, "preprocessing_stats")
-    encoder = FeatureEncoder().fit(cohorts.labelled(customer_matrix(spark, data_dir)))
+    customers = cohorts.labelled(customer_matrix(spark, data_dir))
+    encoder = FeatureEncoder().fit(customers.select(*cohorts.columns_in_role(customers, "numeric")))
     columns = {"feature": "string", "missing_count": "bigint"}
     columns |= dict.fromkeys(["fill_value", "mean", "scale"], "double")
     scalings = literal_table(spark, encoder.scalings, columns)

@@ -62,6 +62,14 @@ def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
     return _write_scratch(rows.sparkSession, rows, *partitions)[1]
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the rows' lineage in the shared folder, keeping their partitions and their order."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, for streams that would otherwise pile up tables."""

@@ -51,7 +51,7 @@ class LapseAlerts(TableStream):
         self._clock = BatchTable(spark, f"{folder}/clock", {"invoice_ts": "timestamp_ntz"})
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        # A repeated line changes no spell, so repeats need not be remembered or dropped.
+        # A repeated line changes no spell, so lines need not be remembered across batches.
         lines = cleaning.priced_on_arrival(source, self.rules).dropna(subset=["invoice_ts"])
         return lines.select("customer_id", "stock_code", "quantity", "invoice_ts")
 
@@ -95,14 +95,15 @@ class LapseAlerts(TableStream):
         buyer brings to the window. Under a horizon of zero days each purchase stands alone.
         """
         time = F.col("invoice_ts")
-        sales = classified(attach_segments(rows.where(cleaning.is_sale()), self.lookup))
+        purchases = rows.where(cleaning.is_sale()).drop("quantity").distinct()
+        sales = classified(attach_segments(purchases, self.lookup))
         alone = F.when(churn_horizon(F.col("segment"), self.policy) < 1, time).alias("alone")
         daily = sales.groupBy(*_BUYER, time.cast("date").alias("day"), alone).agg(
             F.min(time).alias("first_sale_ts"), F.max(time).alias("last_sale_ts")
         )
-        touched = self._spells.look_up(sales.select(*_BUYER).distinct(), before=batch)
-        with materialized(self.spark, touched) as old:
-            new = self._merge(stack([old, daily]))
+        with materialized(self.spark, daily) as stretches:
+            old = self._spells.look_up(stretches.select(*_BUYER).distinct(), before=batch)
+            new = self._merge(stack([old, stretches]))
             ended = lookup_join(old.select(*_KEY), new.select(*_KEY), _KEY, "left_anti")
             self._spells.upsert(batch, stack([new, ended]), delete=F.col("lapsed_ts").isNull())
 
