@@ -26,13 +26,13 @@ _starting = Lock()
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """An input table as a stream, in which each new file is a delivery."""
+    """A checked input table as a stream, in which each new file is a delivery."""
     read_input(spark, data_dir, name)
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    # By default, a file that arrives with a modification time over a week old would be ignored.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**options)
     # Written as a pattern, the path may be a single file as well as a folder.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-        f"{data_dir}/{{{name}.parquet}}"
-    )
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 @contextmanager

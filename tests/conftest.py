@@ -15,8 +15,6 @@ def spark() -> SparkSession:
     """A session in a zone with daylight saving, so that any reliance on the zone shows."""
     settings = {
         "spark.driver.memory": "6g",
-        # Thousands of tiny queries never repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -1,5 +1,6 @@
 """Incremental and streaming jobs end up the same however their input is cut or replayed."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -109,6 +110,14 @@ def test_only_lines_over_a_week_late_are_set_aside(spark, tmp_path):
     assert_same_rows(DailyLeakage(spark, out).late_lines.read(), rows[1:])
 
 
+def test_a_file_that_keeps_an_old_modification_time_is_still_taken(spark, tmp_path):
+    data, out = write_tables(tmp_path / "data", invoice_lines=[line("1")]), str(tmp_path / "out")
+    deliveries.stream_daily_leakage(spark, data, out)
+    deliver(data, "invoice_lines", [line("2")])
+    os.utime(f"{data}/invoice_lines.parquet/part-1.parquet", (10**9, 10**9))
+    assert deliveries.stream_daily_leakage(spark, data, out).first().timely_lines == 2
+
+
 QUARTERS = [
     line("0", customer=None, received="2010-12-31"),
     line("1", received="2011-01-02"),
