@@ -1 +1 @@
-"""Table operators: functions from DataFrames to DataFrames that know no paths."""
+"""Table operators: cleaning, audits, statistics, product profiles and customer features."""

@@ -5,7 +5,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ebbline.functions.times import instant
 from ebbline.operators import cadence
+from ebbline.operators.customers import Timeline, customer_dataset
 from ebbline.plans import customers, customers_sql, stages
 from ebbline.plans.inputs import segmented_lines
 from ebbline.sources.tables import write_partitions
@@ -49,6 +51,16 @@ def test_the_dataset_ignores_order_layout_and_repeats_to_the_last_digit(spark, o
     assert not [name for name in written if name.endswith("_ts")]
 
 
+def test_lines_after_the_snapshot_change_labels_but_no_feature(spark, odd_dir):
+    lines = segmented_lines(spark, odd_dir)
+    snapshot = Timeline.of(lines).snapshot(269)
+    with_future = customer_dataset(lines, snapshot)
+    without = customer_dataset(lines.where(F.col("invoice_ts") <= instant(snapshot.time)), snapshot)
+    assert_same_rows(with_future.drop("is_churned"), without.drop("is_churned"), tolerance=0)
+    assert {row.is_churned for row in with_future.collect()} == {0, 1}
+    assert {row.is_churned for row in without.collect()} == {1}
+
+
 def test_a_segment_counts_only_from_the_snapshot_that_first_saw_it(spark, tmp_path):
     rows = [
         line("1", "10005", 1, "2010-05-01"),
