@@ -112,6 +112,7 @@ class LineArchive:
         """Store those of a delivery's lines that are new, as the next batch.
 
         Equal lines have equal invoice times, so only stored lines in the delivery's span are read.
+        One aggregate over both drops the delivery's repeats and tells which lines are known.
         """
         batch, when, quarter = len(self._merges), F.col("invoice_ts"), F.col("invoice_quarter")
         span = instant(delivery.first_ts), instant(delivery.last_ts)
@@ -120,14 +121,16 @@ class LineArchive:
             .where("is_new")
             .where(quarter.isNull() | quarter.between(*(_period_of(t, "quarter") for t in span)))
             .where(when.isNull() | when.between(*span))
-            .select(*LINE, F.lit(True).alias("known"))
+            .select(*LINE, F.lit(False).alias("delivered"))
         )
-        compared = lookup_join(lines.select(*LINE).distinct(), known, list(LINE)).withColumns(
-            {
-                "merged_in": F.lit(batch),
-                "is_new": F.col("known").isNull(),
-                "invoice_quarter": _period_of(when, "quarter"),
-            }
+        compared = (
+            lines.select(*LINE, F.lit(True).alias("delivered"))
+            .unionByName(known)
+            .groupBy(*LINE)
+            .agg(F.bool_or("delivered").alias("came"), F.bool_and("delivered").alias("is_new"))
+            .where("came")
+            .withColumn("merged_in", F.lit(batch))
+            .withColumn("invoice_quarter", _period_of(when, "quarter"))
         )
         period = {"start": str(delivery.start), "last_day": str(delivery.last_day)}
         notes = period | {"delivered": delivery.size}
