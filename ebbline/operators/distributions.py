@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import clip, measured
-from ebbline.operators.joins import evaluate, with_group_figures
+from ebbline.operators.joins import broadcast_stored, lookup_join, with_group_figures
 from ebbline.operators.quantiles import melt
 from ebbline.sources.tables import literal_table
+from ebbline.sources.workspace import materialize
 
 _DENSITY_FLOOR = 1e-12
 # Beyond this many bandwidths a kernel is too small to change any digit of a density.
@@ -65,7 +66,7 @@ def densities(
     """
     value, start, step, width = (F.col(name) for name in ("value", "start", "step", "bandwidth"))
     scott = F.stddev_samp(value) * F.pow(F.count(value), -0.2)
-    curves = evaluate(
+    curves = materialize(
         values.groupBy(*by)
         .agg(
             scott.alias("bandwidth"),
@@ -81,7 +82,7 @@ def densities(
     x = start + step * F.col("point_no")
     distance = (x - value) / width
     sums = (
-        with_group_figures(values, curves, by)
+        lookup_join(values, broadcast_stored(curves), by, "inner")
         .withColumn("point_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
         .groupBy(*by, "point_no")
         .agg(F.sum(F.exp(-distance * distance / 2)).alias("mass"))

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.sources.tables import literal_table
 from ebbline.sources.workspace import materialize
 
 BROADCAST_ROWS = 100_000
@@ -32,22 +31,18 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def evaluate(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a table that is likely small: into a literal table if it is, else a stored one."""
-    rows = summary.take(max_rows + 1)
-    if len(rows) > max_rows:
-        return materialize(summary)
-    return literal_table(summary.sparkSession, rows, dict(summary.dtypes))
+def broadcast_stored(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table and mark it for broadcast if it proves small; else a join shuffles it."""
+    return F.broadcast(table) if table.count() <= max_rows else table
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """`evaluate` a table and mark it for broadcast if it proves small; else a join shuffles it.
+    """Compute a table once, without passing it through Python, and `broadcast_stored` it.
 
     Checking first spares the big side the shuffle that Spark would start before it knows the size
     of an aggregate.
     """
-    table = evaluate(summary, max_rows)
-    return table if table.inputFiles() else F.broadcast(table)
+    return broadcast_stored(materialize(summary), max_rows)
 
 
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -17,13 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import measured, stable_sum
-from ebbline.operators.joins import (
-    broadcast_if_small,
-    evaluate,
-    lookup_join,
-    stack,
-    with_group_figures,
-)
+from ebbline.operators.joins import broadcast_stored, lookup_join, stack, with_group_figures
 from ebbline.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -83,7 +77,7 @@ def _locate(values: DataFrame, by: Sequence[str], wanted: Column) -> DataFrame:
     def wanted_ranges(parts: DataFrame, *parent: str) -> DataFrame:
         earlier = F.sum("n").over(Window.partitionBy(*by, *parent).orderBy("low")) - F.col("n")
         ranges = parts.withColumn("before", F.col("before") + earlier).where(wanted)
-        return evaluate(ranges.drop(*parent))
+        return materialize(ranges.drop(*parent))
 
     binned = values.withColumn("bin", _magnitude(value))
     whole = {"before": F.lit(0), "total": F.sum("n").over(Window.partitionBy(*by))}
@@ -92,7 +86,7 @@ def _locate(values: DataFrame, by: Sequence[str], wanted: Column) -> DataFrame:
         F.nanvl(F.rint((value - start) / (end - start) * _PARTS), value)
     )
     while not (wide := found[-1].where("low < high")).isEmpty():
-        wide = broadcast_if_small(wide.withColumnsRenamed({"low": "start", "high": "end"}))
+        wide = broadcast_stored(wide.withColumnsRenamed({"low": "start", "high": "end"}))
         inside = lookup_join(binned, wide, [*by, "bin"], "inner").where(value.between(start, end))
         parts = inside.groupBy(*by, "bin", "start", "before", "total", part.alias("part"))
         found.append(wanted_ranges(parts.agg(*figures).drop("part"), "start"))

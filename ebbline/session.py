@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -33,11 +34,15 @@ def in_parallel(
 ) -> list[Any]:
     """Run independent Spark actions, ``width`` at a time, and return their results in order.
 
-    The threads inherit the caller's job group and tags, so cancelling those reaches them.
+    The threads inherit the caller's scratch scope, and its job group and tags, so cancelling those
+    reaches them.
     """
     pool = ThreadPoolExecutor(width)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -1,9 +1,11 @@
-"""Intermediate tables and default outputs, kept in the cluster's shared checkpoint folder."""
+"""Where intermediate tables and default outputs go, and how long the former are kept."""
 
 import logging
-import tempfile
+import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,27 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.sources.files import resolve
 
 _log = logging.getLogger(__name__)
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``.
+def _home(spark: SparkSession) -> str:
+    """Spark's warehouse, or on a single machine the folder in ``EBBLINE_LOCAL_DIR`` if set."""
+    single_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+    chosen = os.environ.get("EBBLINE_LOCAL_DIR") if single_machine else None
+    return (chosen or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
-    A single-machine session without one gets a temporary folder. On a cluster that would be a
-    different folder on every machine, so there the setting is required.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ebbline-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``; where that is unset, one in the warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or f"{_home(spark)}/ebbline-checkpoints").rstrip("/")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """Where a job writes: the caller's folder, or else a new one in the shared folder."""
-    folder = out_dir or f"{shared_folder(spark)}/ebbline-output/{job}-{uuid4().hex}"
+    """Where a job writes: the caller's folder, or else a new one in the warehouse."""
+    folder = out_dir or f"{_home(spark)}/ebbline-output/{job}-{uuid4().hex}"
     _log.info("%s writes to %s", job, folder)
     return folder.rstrip("/")
 
@@ -47,10 +47,19 @@ def _scratch_root(spark: SparkSession) -> str:
     return root
 
 
-def _write_scratch(spark: SparkSession, rows: DataFrame, *partitions: str) -> tuple[str, DataFrame]:
-    path = f"{_scratch_root(spark)}/{uuid4().hex}"
+@contextmanager
+def _short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    folder = f"{_scratch_root(spark)}/{uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, location = resolve(spark, folder)
+        file_system.delete(location, True)
+
+
+def _store(spark: SparkSession, rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     rows.write.partitionBy(*partitions).parquet(path)
-    return path, spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
@@ -58,8 +67,31 @@ def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
 
     Unlike a cache this outlives lost executors, takes none of their memory, lets each later scan
     read only its own columns and ``partitions``, and tells the planner the table's true size.
+    The table lasts until the enclosing `scratch_scope` ends, or without one until Spark exits.
     """
-    return _write_scratch(rows.sparkSession, rows, *partitions)[1]
+    spark = rows.sparkSession
+    return _store(spark, rows, f"{_scope.get() or _scratch_root(spark)}/{uuid4().hex}", *partitions)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the tables that are materialized inside the block when it ends.
+
+    Whatever is needed afterwards must have been written or collected by then.
+    """
+    with _short_lived_folder(spark) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` one table for the length of a block."""
+    with _short_lived_folder(spark) as folder:
+        yield _store(spark, rows, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -68,14 +100,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
-
-
-@contextmanager
-def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, for streams that would otherwise pile up tables."""
-    path, stored = _write_scratch(spark, rows)
-    try:
-        yield stored
-    finally:
-        file_system, location = resolve(spark, path)
-        file_system.delete(location, True)
