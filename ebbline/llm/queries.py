@@ -3,13 +3,14 @@
 ``data_dir`` holds ``documents``, ``labels``, ``pages`` and ``conversations`` as Parquet tables.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.llm import bpe, chat, mixing, sharding
+from ebbline.llm import bpe, chat, html_extraction, mixing, pii, quality, scoring, sharding, simhash
 from ebbline.llm.corpus import read_corpus_table, text_of
 
 SHARDS = 24
+NEAR_COPIES = simhash.SimHash(shingle_words=3, radius=2)
 SOURCE_MIX = mixing.Mix(mixing.cyclic_weights([5, 2, 1]), max_copies=3)
 
 
@@ -17,6 +18,34 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _listing(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, and counts and a digest of the well-formed ones."""
+
+    def count(kind: str) -> Column:
+        spans = F.filter("base", lambda span: span.kind == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    found = pii.default_detector(spark).find(_documents(spark, data_dir))
+    return found.withColumn("base", F.filter("spans", lambda span: ~span.learned)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(_listing(F.col("base")), 256).alias("base_sha256"),
+        _listing(F.col("spans")).alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main rule statistics, its anomaly score, and whether it is kept."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = quality.assess(_documents(spark, data_dir), labels)
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 24 shards that are near equal in bytes."""
     figures = {"size": sharding.record_size(), "text_crc32": F.crc32(text_of().cast("binary"))}
@@ -48,6 +77,13 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None =
     return token_digests(encoded).drop("token_ids")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = html_extraction.default_extractor(spark).extract(pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the sources, weighing 5, 2, 1 in turn, takes of each document."""
     plan = SOURCE_MIX.plan(_documents(spark, data_dir))
@@ -79,3 +115,18 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         "formatted_chars",
         "n_examples",
     )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id in its group of near copies."""
+    groups = NEAR_COPIES.groups(_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under models that learn from nine tenths of them."""
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10).eqNullSafe(0)
+    scores = scoring.LanguageModel.train(docs.where(~held_out)).score(docs)
+    figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    return scores.select("doc_id", held_out.alias("held_out"), *figures)
