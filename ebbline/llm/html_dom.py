@@ -58,6 +58,7 @@ WORD_HINTS = {
 HINTS = tuple(TAG_HINTS | WORD_HINTS)
 _NAMING = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_TAG_START = re.compile("<[A-Za-z/!?]")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -92,7 +93,9 @@ class _Builder(HTMLParser):
         self.nodes.append((-1, 0, 0, 0, 0, 0, 1))
         # Browsers read "<![" as the start of a comment; some versions of this parser raise.
         self.feed(html.replace("<![", "<! ["))
-        self.close()
+        # What is left unparsed is either text, or a tag in which the page was cut off.
+        if not _TAG_START.match(self.rawdata):
+            self.close()
         self._end_run()
 
     def _end_run(self) -> None:
