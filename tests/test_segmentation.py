@@ -8,6 +8,7 @@ from ebbline.models.kmeans import KMeansSpec, converge, fit_kmeans
 from ebbline.models.segmentation import ProductScaler, SegmentModel, search_segments
 from ebbline.operators.products import with_logs
 from ebbline.plans import segments, segments_sql
+from ebbline.plans.transactions_sql import CLEAN_STANDARD_LINES
 from ebbline.schemas import SEGMENT_LOOKUP
 from ebbline.sources.csv_files import read_csv
 from ebbline.sources.stores import KeyedTable
@@ -60,6 +61,8 @@ def test_each_segment_count_is_fitted_well_and_scored_right(spark, request, data
         apart = brute_force.distances(points, fit[["centre_qty", "centre_price"]].to_numpy())
         labels, whole = apart.argmin(axis=1), fit.iloc[0]
         assert list(fit.products) == list(np.bincount(labels))
+        again = brute_force.distances(points, brute_force.means(points, labels)).argmin(axis=1)
+        assert list(again) == list(labels)
         assert whole.inertia == pytest.approx((apart.min(axis=1) ** 2).sum())
         assert whole.inertia <= 1.1 * brute_force.best_inertia(points, k)
         exact = brute_force.silhouettes(points, labels).mean()
@@ -85,6 +88,11 @@ def test_the_wide_search_tries_24_candidates_and_marks_the_first_best(spark, med
     assert_good_clustering(products)
     candidates = spark.read.parquet(f"{tmp_path}/candidates").where("segment = 0").toPandas()
     assert len(candidates) == 24
+    lines = run_sql(CLEAN_STANDARD_LINES, medium_dir).to_pandas()
+    extreme = (lines.price.abs() > 25_000) | (lines.quantity.abs() > 50_000)
+    figures = {"quantity": "sum", "price": "mean", "monetary_value": "sum", "invoice": "count"}
+    totals = lines[~extreme].groupby("stock_code").agg(figures).query("quantity > 0 and price > 0")
+    assert_same_rows(segmented.drop("segment"), totals.astype({"quantity": int}).itertuples())
     assert list(candidates.index[candidates.is_chosen]) == [candidates.silhouette.idxmax()]
     lookup = read_csv(spark, f"{tmp_path}/lookup", SEGMENT_LOOKUP)
     assert_same_rows(lookup, segmented.select(*SEGMENT_LOOKUP))
@@ -100,13 +108,22 @@ def test_too_few_products_are_a_clear_error(spark, rows):
         search.model.assign(profiles_of(spark, rows))
 
 
+def test_the_listed_segments_silhouette_equals_that_of_all_pairs(spark, medium_dir):
+    listed = f"FROM ({segments_sql.PRODUCT_PROFILES}) JOIN product_segments USING (stock_code)"
+    products = run_sql(listed, medium_dir).to_pandas()
+    scores = brute_force.silhouettes(products[["z_qty", "z_price"]].to_numpy(), products.segment)
+    expected = products.assign(score=scores).groupby("segment").score.agg(["size", "mean"])
+    found = segments.segment_silhouette(spark, medium_dir)
+    assert_same_rows(found, expected.assign(overall=scores.mean()).itertuples())
+
+
 def test_a_constant_price_scores_zero(spark):
     profiles = profiles_of(spark, [(quantity, 0.1) for quantity in range(1, 50)])
     scaled = ProductScaler.fit(profiles).transform(profiles)
     assert {row.z_price for row in scaled.collect()} == {0.0}
 
 
-def test_points_closer_than_the_grid_still_fill_every_cluster(spark):
+def test_points_that_nearly_coincide_still_fill_every_cluster(spark):
     points = literal_table(spark, [(i * 1e-6, 0.0) for i in range(4)] + [(2.0, 2.0)], POINT)
     fits = fit_kmeans(points, [KMeansSpec(k, starts=1) for k in (4, 5)])
     assert [sorted(fit.sizes) for fit in fits.values()] == [[1, 1, 1, 2]]
