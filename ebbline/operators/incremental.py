@@ -1,167 +1,28 @@
 """Keeping stored tables current as overlapping deliveries of invoice lines arrive.
 
-The raw log is taken to grow only, so a period whose row count is unchanged needs no second look.
+A delivery costs work in proportion to its own lines and to the stored rows that they touch.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.functions.numbers import holds, stable_sum
-from ebbline.functions.times import instant
+from ebbline.functions.numbers import clip, holds, stable_sum
 from ebbline.operators import cleaning
-from ebbline.operators.joins import lookup_join
+from ebbline.operators.archive import Delivery, LineArchive, quarterly_deliveries
+from ebbline.operators.joins import lookup_join, stack
 from ebbline.operators.products import attach_segments
 from ebbline.rules import DEFAULT_RULES, CleaningRules
 from ebbline.schemas import CUSTOMER, LINE
 from ebbline.session import in_parallel
-from ebbline.sources.stores import BatchTable, KeyedTable
-from ebbline.sources.tables import literal_table
-from ebbline.sources.workspace import materialize
+from ebbline.sources.stores import KeyedTable
 
-# An imputed price that moves by less than this share of itself is not restated.
+# An imputed price that moves by less than this share of itself is not reported as changed.
 _PRICE_TOLERANCE = 1e-9
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Which raw rows were received in one period, their number and the invoice times they span."""
-
-    holds_row: Column
-    start: date
-    last_day: date
-    size: int
-    first_ts: datetime | None
-    last_ts: datetime | None
-
-
-def _period_of(time: Column, unit: str) -> Column:
-    return F.trunc(time.cast("date"), unit)
-
-
-def _deliveries(raw: DataFrame, period_start: Column) -> list[Delivery]:
-    last_day = F.max(F.col("received_ts").cast("date"))
-    extent = [last_day, F.count("*"), F.min("invoice_ts"), F.max("invoice_ts")]
-    periods = sorted(raw.groupBy(period_start).agg(*extent).collect())
-    return [Delivery(period_start == period[0], *period) for period in periods]
-
-
-def quarterly_deliveries(raw: DataFrame) -> list[Delivery]:
-    """One delivery per calendar quarter of receipt, oldest first."""
-    return _deliveries(raw, _period_of(F.col("received_ts"), "quarter"))
-
-
-def backlog_and_newest_month(raw: DataFrame) -> list[Delivery]:
-    """Everything received before the newest calendar month, if anything was, and that month."""
-    month = _period_of(F.col("received_ts"), "month")
-    oldest, newest = raw.agg(F.min(month), F.max(month)).first()
-    return _deliveries(raw, F.when(month == newest, newest).otherwise(oldest)) if newest else []
-
-
-class LineArchive:
-    """A stored table that holds each line once, in the batch that first delivered it.
-
-    Beside its new lines, each batch keeps a partition of the known lines that came again.
-    """
-
-    _COLUMNS = LINE | {"merged_in": "int", "is_new": "boolean", "invoice_quarter": "date"}
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, self._COLUMNS, "is_new", "invoice_quarter")
-        self._merges = {batch: self.table.notes(batch) for batch in self.table.batches()}
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The lines that the given batches, or all of them, brought."""
-        return self.table.read(batches).where("is_new").select(*LINE)
-
-    def batch_of(self, delivery: Delivery) -> int:
-        """The batch that last merged the delivery."""
-        return max(b for b, notes in self._merges.items() if notes["start"] == str(delivery.start))
-
-    def _rows_merged(self, delivery: Delivery) -> int:
-        """How many rows of a delivery's period earlier merges saw, at once or piece by piece."""
-        pieces = {}
-        for notes in self._merges.values():
-            first, last = notes["start"], notes["last_day"]
-            pieces = {start: size for start, size in pieces.items() if not first <= start <= last}
-            pieces[first] = notes["delivered"]
-        first, last = str(delivery.start), str(delivery.last_day)
-        return sum(size for start, size in pieces.items() if first <= start <= last)
-
-    def pending(
-        self, raw: DataFrame, deliveries: Sequence[Delivery]
-    ) -> list[tuple[Delivery, DataFrame]]:
-        """The deliveries that are new, or have grown since their merge, each with its rows.
-
-        Parquet scans cannot skip rows by a zoneless time, so each delivery would cost a scan of
-        the whole log. More than two are therefore first stored apart, in a single scan.
-        """
-        waiting = [d for d in deliveries if self._rows_merged(d) != d.size]
-        if len(waiting) <= 2:
-            return [(delivery, raw.where(delivery.holds_row)) for delivery in waiting]
-        number = F.coalesce(*(F.when(d.holds_row, i) for i, d in enumerate(waiting)))
-        numbered = raw.withColumn("delivery", number).dropna(subset=["delivery"])
-        apart = materialize(numbered, "delivery")
-        return [(d, apart.where(F.col("delivery") == i)) for i, d in enumerate(waiting)]
-
-    def merge(self, delivery: Delivery, lines: DataFrame) -> None:
-        """Store those of a delivery's lines that are new, as the next batch.
-
-        Equal lines have equal invoice times, so only stored lines in the delivery's span are read.
-        One aggregate over both drops the delivery's repeats and tells which lines are known.
-        """
-        batch, when, quarter = len(self._merges), F.col("invoice_ts"), F.col("invoice_quarter")
-        span = instant(delivery.first_ts), instant(delivery.last_ts)
-        known = (
-            self.table.read()
-            .where("is_new")
-            .where(quarter.isNull() | quarter.between(*(_period_of(t, "quarter") for t in span)))
-            .where(when.isNull() | when.between(*span))
-            .select(*LINE, F.lit(False).alias("delivered"))
-        )
-        compared = (
-            lines.select(*LINE, F.lit(True).alias("delivered"))
-            .unionByName(known)
-            .groupBy(*LINE)
-            .agg(F.bool_or("delivered").alias("came"), F.bool_and("delivered").alias("is_new"))
-            .where("came")
-            .withColumn("merged_in", F.lit(batch))
-            .withColumn("invoice_quarter", _period_of(when, "quarter"))
-        )
-        period = {"start": str(delivery.start), "last_day": str(delivery.last_day)}
-        notes = period | {"delivered": delivery.size}
-        self.table.append(batch, compared, notes)
-        self._merges[batch] = notes
-
-    def ledger(self) -> DataFrame:
-        """Per period: rows delivered, distinct lines new and known, and the table's size.
-
-        A period that grew was merged again, so its last merge saw all of its rows.
-        """
-        merges = literal_table(
-            self.table.spark,
-            [(batch, notes["start"], notes["delivered"]) for batch, notes in self._merges.items()],
-            {"merged_in": "int", "start": "string", "delivered": "bigint"},
-        )
-        counts = [F.count("*").alias("lines"), F.count_if("is_new").alias("inserted")]
-        inserted = F.sum("inserted")
-        return (
-            merges.join(self.table.read().groupBy("merged_in").agg(*counts), "merged_in", "left")
-            .fillna(0)
-            .groupBy(F.to_date("start").alias("period_start"))
-            .agg(
-                F.max_by("delivered", "merged_in").alias("delivered"),
-                inserted.alias("inserted"),
-                (F.max_by("lines", "merged_in") - inserted).alias("matched"),
-            )
-            .withColumn("stored_after", inserted.over(Window.orderBy("period_start")))
-        )
-
-
 class SegmentSpendTable:
     """Each customer's lines, net spend and last purchase per product segment."""
 
@@ -198,7 +59,7 @@ class SegmentSpendTable:
             self._add(batch, lookup)
 
     def _add(self, batch: int, lookup: DataFrame) -> None:
-        quarter = date.fromisoformat(self._archive.table.notes(batch)["start"])
+        quarter = self._archive.period_of(batch)
         lines = self._archive.read([batch])
         added = attach_segments(lines, lookup).select(
             *self.table.key,
@@ -220,51 +81,112 @@ class SegmentSpendTable:
         )
 
 
+def _as_donors(lines: DataFrame) -> DataFrame:
+    """Each positive price as a total of its own, in the layout of the stored totals."""
+    prices = (F.col("price").alias(name) for name in ("prices", "lowest", "highest"))
+    donors = lines.where(F.col("price") > 0)
+    return donors.select("stock_code", *prices, F.lit(1).cast("bigint").alias("donors"))
+
+
+def _mean_price(counted: Column) -> Column:
+    """The mean of the price totals that are ``counted``; that of equal prices is that price."""
+    part = {name: F.when(counted, F.col(name)) for name in CleanedTable.PRICE_TOTALS}
+    mean = F.try_divide(stable_sum(part["prices"]), F.sum(part["donors"]))
+    return clip(mean, F.min(part["lowest"]), F.max(part["highest"]))
+
+
 class CleanedTable:
     """Cleaned transactions, kept equal to what cleaning all deliveries afresh would give.
 
     New prices move a product's mean price, so earlier lines that borrowed it are restated. They
-    can even enter the table, once a price is known, or leave it, if the mean becomes extreme.
+    can even enter the table, once a price is known, or leave it, if the mean becomes extreme. To
+    that end price totals and the borrowing lines are stored by product and period of delivery.
     """
 
+    PRICE_TOTALS = {"prices": "double", "lowest": "double", "highest": "double", "donors": "bigint"}
+
     def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES):
         self._rules = rules
         self._archive = LineArchive(spark, f"{path}/distinct_lines")
-        columns = LINE | {"old_price": "double", "new_price": "double"}
-        self._table = KeyedTable(spark, f"{path}/cleaned", columns, list(LINE))
+        key = {"stock_code": "string", "period": "date"}
+        self._prices = KeyedTable(spark, f"{path}/prices", key | self.PRICE_TOTALS, list(key))
+        self._borrowers = KeyedTable(spark, f"{path}/borrowers", key | LINE, list(key | LINE))
+        cleaned = LINE | {"new_price": "double"}
+        self._table = KeyedTable(spark, f"{path}/cleaned", cleaned, list(LINE))
 
     def catch_up(self, raw: DataFrame, deliveries: Sequence[Delivery]) -> None:
         """Merge the deliveries that are not merged yet, each in one commit."""
         for delivery, rows in self._archive.pending(raw, deliveries):
             self._archive.merge(delivery, cleaning.product_lines(rows, self._rules))
         for batch in _unapplied(self._archive, self._table):
-            self._table.upsert(batch, self._restate(batch), delete=F.col("new_price").isNull())
-
-    def _restate(self, batch: int) -> DataFrame:
-        """The batch's priced lines, and all unpriced lines whose cleaned price it changes."""
-        archive, old, new = self._archive, F.col("old_price"), F.col("new_price")
-        survives = cleaning.is_transaction(self._rules)
-        priced = archive.read([batch]).where(survives).withColumn("new_price", F.col("price"))
-        lines = archive.read(range(batch + 1))
-        imputed = cleaning.imputed_lines(lines.withColumn("delivered", F.col("price")))
-        after = imputed.withColumns(
-            {"new_price": F.when(survives, F.col("price")), "price": F.col("delivered")}
+            self._apply(batch)
+
+    def _apply(self, batch: int) -> None:
+        """The cleaned table commits last, so a stop before that repeats what is missing."""
+        added, period = self._archive.read([batch]), F.lit(self._archive.period_of(batch))
+        prices, borrowers = self._stored(added, before=batch)
+        totals = (
+            stack([prices.where(F.col("period") == period), _as_donors(added)])
+            .groupBy("stock_code", period.alias("period"))
+            .agg(
+                stable_sum(F.col("prices")).alias("prices"),
+                F.min("lowest").alias("lowest"),
+                F.max("highest").alias("highest"),
+                F.sum("donors").alias("donors"),
+            )
+        )
+        unpriced = added.where(cleaning.lacks_price()).withColumn("period", period)
+        steps = [partial(self._prices.upsert, batch, totals)]
+        in_parallel(added.sparkSession, [*steps, partial(self._borrowers.upsert, batch, unpriced)])
+        changes = self._effect(added, prices, borrowers)
+        self._table.upsert(batch, changes, delete=F.col("new_price").isNull())
+
+    def _stored(self, lines: DataFrame, before: int | None = None) -> list[DataFrame]:
+        """The price totals and the borrowing lines of the lines' products."""
+        codes, tables = lines.select("stock_code").distinct(), (self._prices, self._borrowers)
+        return in_parallel(lines.sparkSession, [partial(t.look_up, codes, before) for t in tables])
+
+    def _effect(self, added: DataFrame, prices: DataFrame, borrowers: DataFrame) -> DataFrame:
+        """The cleaned prices that change if lines are added to earlier prices and borrowers."""
+        earlier, old, new = F.col("period").isNotNull(), F.col("old_price"), F.col("new_price")
+        products = stack([prices, _as_donors(added)]).groupBy("stock_code")
+        means = products.agg(
+            _mean_price(earlier).alias("old_price"), _mean_price(F.lit(True)).alias("new_price")
         )
-        before = self._table.read(before=batch).where(cleaning.lacks_price())
-        compared = lookup_join(after, before.select(*LINE, new.alias("old_price")), list(LINE))
-        moved = holds(F.abs(new - old) > _PRICE_TOLERANCE * old)
-        changed = compared.where(moved | (old.isNull() != new.isNull()))
-        return changed.unionByName(priced, allowMissingColumns=True)
-
-    def changes(self, deliveries: Sequence[Delivery]) -> DataFrame:
-        """The lines that the deliveries inserted, updated or deleted, with old and new price."""
-        kind = (
-            F.when(F.col("old_price").isNull(), "insert")
-            .when(F.col("new_price").isNull(), "delete")
-            .otherwise("update")
+
+        def if_kept(price: Column) -> Column:
+            plausible = (price > 0) & (price <= self._rules.max_price)
+            return F.when(plausible & ~cleaning.is_over_quantity(self._rules), price)
+
+        unpriced = stack([borrowers, added.where(cleaning.lacks_price())])
+        restated = lookup_join(unpriced, means, ["stock_code"]).withColumns(
+            {"old_price": F.when(earlier, if_kept(old)), "new_price": if_kept(new)}
         )
-        changes = self._table.changes.read([self._archive.batch_of(d) for d in deliveries])
-        return changes.select(*LINE, kind.alias("change_type"), "old_price", "new_price")
+        both = stack([restated, added.withColumn("new_price", if_kept(F.col("price")))])
+        return both.where(~old.eqNullSafe(new)).select(*LINE, old, new)
+
+    def changes(self, delivery: Delivery | None) -> DataFrame:
+        """What sets the table apart from one without the delivery's period, in however many merges.
+
+        Lists each line that the period inserts, updates or deletes, with its old and new price.
+        """
+        period, batches = delivery and delivery.start, self._archive.table.batches()
+        own = [batch for batch in batches if self._archive.period_of(batch) == period]
+        added, elsewhere = self._archive.read(own), F.col("period") != F.lit(period)
+        prices, borrowers = (table.where(elsewhere) for table in self._stored(added))
+        if later := [batch for batch in batches[min(own, default=0) :] if batch not in own]:
+            # A line that another period turned out to hold as well is not this period's doing.
+            shared, start = self._archive.repeats(later, own), F.lit(period)
+            added = lookup_join(added, shared, list(LINE), "left_anti")
+            prices = stack([prices, _as_donors(shared).withColumn("period", start)])
+            unpriced = shared.where(cleaning.lacks_price())
+            borrowers = stack([borrowers, unpriced.withColumn("period", start)])
+
+        old, new = F.col("old_price"), F.col("new_price")
+        kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+        slight = holds(F.abs(new - old) <= _PRICE_TOLERANCE * old)
+        changes = self._effect(added, prices, borrowers).where(~slight)
+        return changes.select(*LINE, kind.alias("change_type"), old, new)
 
     def read(self) -> DataFrame:
         """The cleaned transactions as they now stand."""

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.models.classifiers import PLAIN_LOGISTIC, fit_and_save
 from ebbline.operators import incremental
+from ebbline.operators.archive import LineArchive, backlog_and_newest_month, quarterly_deliveries
 from ebbline.plans.inputs import customer_matrix, raw_lines, segment_lookup
 from ebbline.sources.files import exists
-from ebbline.sources.workspace import output_folder
+from ebbline.sources.workspace import output_folder, releases_scratch
 from ebbline.streaming.base import stream_input
 from ebbline.streaming.ingestion import LineRouter, WorkbookLoader
 from ebbline.streaming.lapses import LapseAlerts
@@ -17,17 +18,19 @@ from ebbline.streaming.scoring import CustomerScorer
 from ebbline.streaming.totals import CustomerActivity, DailyLeakage, ProductProfiles
 
 
+@releases_scratch
 def merge_line_deliveries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge each quarter's delivery into ``lines``, which holds every raw line once."""
     out = output_folder(spark, out_dir, "merge_line_deliveries")
-    raw, archive = raw_lines(spark, data_dir), incremental.LineArchive(spark, f"{out}/lines")
-    for delivery, rows in archive.pending(raw, incremental.quarterly_deliveries(raw)):
+    raw, archive = raw_lines(spark, data_dir), LineArchive(spark, f"{out}/lines")
+    for delivery, rows in archive.pending(raw, quarterly_deliveries(raw)):
         archive.merge(delivery, rows)
     return archive.ledger().withColumnRenamed("period_start", "quarter_start")
 
 
+@releases_scratch
 def upsert_customer_segment_spend(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -44,9 +47,9 @@ def refresh_cleaned_table(
     """Merge the newest month into the stored cleaned table, and list the lines that change."""
     table = incremental.CleanedTable(spark, output_folder(spark, out_dir, "refresh_cleaned_table"))
     raw = raw_lines(spark, data_dir)
-    deliveries = incremental.backlog_and_newest_month(raw)
+    deliveries = backlog_and_newest_month(raw)
     table.catch_up(raw, deliveries)
-    return table.changes(deliveries[-1:])
+    return table.changes(deliveries[-1] if deliveries else None)
 
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 import logging
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +87,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a `scratch_scope`. Its result must read nothing but inputs and outputs."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` one table for the length of a block."""

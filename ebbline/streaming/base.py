@@ -1,26 +1,13 @@
 """What all streams share: their file source, their checkpoint and their exactly-once hand-over."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ebbline.schemas import INPUT_TABLES, ddl
 from ebbline.sources.tables import read_input
-from ebbline.sources.workspace import materialized
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the state would cost a further read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_starting = Lock()
+from ebbline.sources.workspace import materialized, scratch_scope
 
 
 def stream_input(
@@ -35,34 +22,19 @@ def stream_input(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a stream started here keep its state off the heap, unless the session says otherwise."""
-    with _starting:
-        unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_ON_DISK[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 class TableStream(ABC):
     """A stream that keeps tables in a folder current, and resumes from the checkpoint there.
 
     After a stop Spark replays the unfinished batch with the same rows and number. The tables take
-    each number once, so nothing is lost or doubled.
+    each number once, so nothing is lost or doubled. All that a stream remembers is in those tables,
+    where a batch reads only the part that it touches; Spark's state store stays empty.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        """The streaming part of the job, including anything that keeps state."""
+        """The part of the job that looks at one row at a time."""
         return source
 
     @abstractmethod
@@ -74,19 +46,18 @@ class TableStream(ABC):
         """The stream's main table as it stands."""
 
     def _hand_over(self, rows: DataFrame, batch: int) -> None:
-        with materialized(self.spark, rows) as stored:
+        with scratch_scope(self.spark), materialized(self.spark, rows) as stored:
             self.store(stored, batch)
 
     def start(self, source: DataFrame, **trigger) -> StreamingQuery:
         """Start the stream with a trigger such as ``processingTime="1 minute"``."""
-        writer = (
+        return (
             self.prepare(source)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._hand_over)
+            .trigger(**trigger)
+            .start()
         )
-        with _state_on_disk(self.spark):
-            return writer.trigger(**trigger).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators import cleaning
+from ebbline.operators.archive import LineArchive
 from ebbline.operators.joins import stack
 from ebbline.rules import DEFAULT_RULES, CleaningRules
 from ebbline.schemas import CLEANED_LINE, SHEET_LINE
@@ -13,7 +14,6 @@ from ebbline.session import in_parallel
 from ebbline.sources import workbooks
 from ebbline.sources.stores import BatchTable
 from ebbline.streaming.base import TableStream
-from ebbline.streaming.repeats import first_arrivals
 
 
 class LineRouter(TableStream):
@@ -21,26 +21,27 @@ class LineRouter(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, folder)
-        self.rules = rules
+        self.rules, self._seen = rules, LineArchive(spark, f"{folder}/seen_lines")
         self.tables = {
             status: BatchTable(spark, f"{folder}/{status}", CLEANED_LINE | {"status": "string"})
             for status in ("ok", "unpriced", "rejected")
         }
 
     def prepare(self, source: DataFrame) -> DataFrame:
+        return cleaning.product_lines(source, self.rules)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
         status = (
             F.when((F.col("price") < 0) | cleaning.is_extreme(self.rules), "rejected")
             .when(cleaning.lacks_price(), "unpriced")
             .otherwise("ok")
         )
         value = F.when(status == "ok", cleaning.line_value())
-        lines = first_arrivals(cleaning.product_lines(source, self.rules))
-        return lines.withColumns({"monetary_value": value, "status": status})
-
-    def store(self, rows: DataFrame, batch: int) -> None:
+        lines = self._seen.first_arrivals(batch, rows)
+        judged = lines.withColumns({"monetary_value": value, "status": status})
         appends = [
-            partial(table.append, batch, rows.where(F.col("status") == status))
-            for status, table in self.tables.items()
+            partial(table.append, batch, judged.where(F.col("status") == name))
+            for name, table in self.tables.items()
         ]
         in_parallel(self.spark, appends)
 

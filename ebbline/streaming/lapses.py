@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.features import churn_horizon
@@ -28,12 +28,17 @@ _ALERT = {
 _SPELL = _ALERT | {"first_sale_ts": "timestamp_ntz"}
 
 
+def _quarter(time: Column) -> Column:
+    return F.trunc(time.cast("date"), "quarter")
+
+
 class LapseAlerts(TableStream):
     """Opens an alert once invoice time passes a horizon, and closes it at the next purchase.
 
     The state is not the purchases but the spells of buying: stretches in which no gap exceeds the
     horizon. A customer has at most one per horizon of time, however often they buy. A late line
     can only lengthen, join or add spells, and the alerts at their ends are corrected to match.
+    Open spells are also filed by when they run out, so that passing time reads only those due.
     """
 
     def __init__(
@@ -48,6 +53,7 @@ class LapseAlerts(TableStream):
         self.lookup, self.policy, self.rules = lookup, policy, rules
         self.alerts = KeyedTable(spark, f"{folder}/alerts", _ALERT, _KEY)
         self._spells = KeyedTable(spark, f"{folder}/spells", _SPELL, _KEY)
+        self._due = BatchTable(spark, f"{folder}/due", _ALERT | {"quarter": "date"}, "quarter")
         self._clock = BatchTable(spark, f"{folder}/clock", {"invoice_ts": "timestamp_ntz"})
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -111,9 +117,14 @@ class LapseAlerts(TableStream):
         """Write the alerts that changed: of changed spells, and of open ones that just ran out."""
         lapsed, resumed = F.col("lapsed_ts"), F.col("resumed_ts")
         changed = self._spells.changes.read([batch])
-        ran_out = self._spells.read(before=batch + 1).where(
-            resumed.isNull() & (lapsed >= instant(earlier)) & (lapsed < instant(now))
+        opened = changed.where(resumed.isNull() & (lapsed >= instant(now)))
+        self._due.append(batch, opened.withColumn("quarter", _quarter(lapsed)))
+        due = self._due.read(range(batch)).where(
+            F.col("quarter").between(_quarter(instant(earlier)), _quarter(instant(now)))
+            & (lapsed >= instant(earlier))
+            & (lapsed < instant(now))
         )
+        ran_out = self._spells.look_up(due, before=batch + 1).where(resumed.isNull())
         spells = stack([changed, lookup_join(ran_out, changed.select(*_KEY), _KEY, "left_anti")])
         raised = self.alerts.look_up(changed, before=batch).select(
             *_KEY, F.lit(True).alias("raised"), resumed.alias("reported_ts")

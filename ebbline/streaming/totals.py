@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.numbers import stable_sum
 from ebbline.functions.times import days
 from ebbline.operators import cleaning
+from ebbline.operators.archive import LineArchive
 from ebbline.operators.audits import trade_totals, with_leakage
 from ebbline.operators.cleaning import is_return, is_sale, line_value
 from ebbline.operators.joins import stack
@@ -15,7 +16,6 @@ from ebbline.schemas import CUSTOMER, DELIVERED_LINE
 from ebbline.sources.stores import BatchTable, KeyedTable
 from ebbline.sources.workspace import materialized
 from ebbline.streaming.base import TableStream
-from ebbline.streaming.repeats import first_arrivals
 
 
 class CustomerActivity(TableStream):
@@ -25,7 +25,7 @@ class CustomerActivity(TableStream):
     handful of numbers however much they buy.
     """
 
-    output_mode = "update"
+    _INVOICE = {"invoice": "string", "customer_id": "bigint", "side": "double"}
     COLUMNS = {
         "customer_id": "bigint",
         "first_sale_ts": "timestamp_ntz",
@@ -38,28 +38,46 @@ class CustomerActivity(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, folder)
-        self.rules = rules
+        self.rules, self._seen = rules, LineArchive(spark, f"{folder}/seen_lines")
         self.customers = KeyedTable(spark, f"{folder}/customers", self.COLUMNS, [CUSTOMER])
+        self._invoices = KeyedTable(spark, f"{folder}/invoices", self._INVOICE, list(self._INVOICE))
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        lines = cleaning.priced_on_arrival(source, self.rules)
-        invoices = lines.select(CUSTOMER, "invoice", F.signum("quantity").alias("side")).dropna()
-        sale_time = F.when(is_sale(), F.col("invoice_ts"))
-        return (
-            stack([first_arrivals(lines), first_arrivals(invoices)])
-            .groupBy(CUSTOMER)
-            .agg(
-                F.min(sale_time).alias("first_sale_ts"),
-                F.max(sale_time).alias("last_sale_ts"),
-                F.count_if(F.col("side") > 0).alias("frequency"),
-                F.count_if(F.col("side") < 0).alias("return_frequency"),
-                stable_sum(line_value()).alias("lifetime_spend"),
-                stable_sum(F.when(is_return(), -line_value())).alias("total_return_value"),
-            )
-        )
+        return cleaning.priced_on_arrival(source, self.rules)
+
+    def _new_invoices(self, lines: DataFrame, batch: int) -> DataFrame:
+        sides = lines.withColumn("side", F.signum("quantity"))
+        invoices = sides.select(*self._INVOICE).dropna().distinct()
+        known = self._invoices.look_up(invoices, before=batch)
+        self._invoices.upsert(batch, invoices.join(known, list(self._INVOICE), "left_anti"))
+        return self._invoices.changes.read([batch])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.customers.upsert(batch, rows)
+        lines, side = self._seen.first_arrivals(batch, rows), F.col("side")
+        sale_time = F.when(is_sale(), F.col("invoice_ts"))
+        parts = [
+            self.customers.look_up(lines.select(CUSTOMER).distinct(), before=batch),
+            lines.select(
+                CUSTOMER,
+                sale_time.alias("first_sale_ts"),
+                sale_time.alias("last_sale_ts"),
+                line_value().alias("lifetime_spend"),
+                F.when(is_return(), -line_value()).alias("total_return_value"),
+            ),
+            self._new_invoices(lines, batch).select(
+                CUSTOMER,
+                (side > 0).cast("bigint").alias("frequency"),
+                (side < 0).cast("bigint").alias("return_frequency"),
+            ),
+        ]
+        totals = [
+            F.min("first_sale_ts"),
+            F.max("last_sale_ts"),
+            *(F.zeroifnull(F.sum(name)) for name in ("frequency", "return_frequency")),
+            *(stable_sum(F.col(name)) for name in ("lifetime_spend", "total_return_value")),
+        ]
+        customers = stack(parts).groupBy(CUSTOMER).agg(*totals)
+        self.customers.upsert(batch, customers.toDF(*self.COLUMNS))
 
     def result(self) -> DataFrame:
         return self.customers.read()
@@ -77,14 +95,16 @@ class ProductProfiles(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, folder)
-        self.rules = rules
+        self.rules, self._seen = rules, LineArchive(spark, f"{folder}/seen_lines")
         pair = {"customer_id": "bigint", "stock_code": "string"} | self._TOTALS
         product = {"stock_code": "string"} | self._TOTALS | {"buyers": "bigint"}
         self.pairs = KeyedTable(spark, f"{folder}/pairs", pair, PAIR)
         self.products = KeyedTable(spark, f"{folder}/products", product, ["stock_code"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        lines = first_arrivals(cleaning.priced_on_arrival(source, self.rules))
+        return cleaning.priced_on_arrival(source, self.rules)
+
+    def _as_totals(self, lines: DataFrame) -> DataFrame:
         return lines.select(
             *PAIR,
             F.zeroifnull("quantity").alias("total_quantity"),
@@ -100,6 +120,7 @@ class ProductProfiles(TableStream):
             return pairs.where(F.col("total_quantity") > 0).withColumn("buyers", F.lit(1))
 
         figures = [*self._TOTALS, "buyers"]
+        rows = self._as_totals(self._seen.first_arrivals(batch, rows))
         touched = self.pairs.look_up(rows.select(*PAIR).distinct(), before=batch)
         with materialized(self.spark, touched) as old:
             self.pairs.upsert(batch, stack([old, rows]).groupBy(*PAIR).agg(*summed(*self._TOTALS)))
@@ -142,7 +163,7 @@ class DailyLeakage(TableStream):
     ):
         super().__init__(spark, folder)
         self.grace_days, self.rules = grace_days, rules
-        self.days = KeyedTable(spark, f"{folder}/days", self.COLUMNS, ["invoice_date"])
+        self.days = KeyedTable(spark, f"{folder}/days", self.COLUMNS, ["invoice_date"], buckets=1)
         self.late_lines = BatchTable(spark, f"{folder}/late_lines", DELIVERED_LINE)
 
     def prepare(self, source: DataFrame) -> DataFrame:

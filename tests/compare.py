@@ -50,3 +50,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     for got, want in zip(found, wanted):
         alike = len(got) == len(want) and all(_same(*pair, tolerance) for pair in zip(got, want))
         assert alike, f"{got} differs from {want}"
+
+
+def files_read(rows: DataFrame) -> int:
+    """How many files the scans of a query open, after partition pruning."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    parquet = (scan for scan in scans if scan.nodeName().startswith("Scan parquet"))
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in parquet)

@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from ebbline.operators.incremental import CleanedTable, LineArchive
+from ebbline.operators.archive import LineArchive, quarterly_deliveries
+from ebbline.operators.incremental import CleanedTable
 from ebbline.plans import deliveries, deliveries_sql
 from ebbline.plans.inputs import raw_lines, segment_lookup
 from ebbline.plans.transactions_sql import CLEAN_TRANSACTIONS
@@ -16,7 +17,7 @@ from ebbline.sources import stores
 from ebbline.streaming.base import stream_input
 from ebbline.streaming.lapses import LapseAlerts
 from ebbline.streaming.totals import DailyLeakage
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, files_read, rows_of, run_sql
 from tests.shop import EDGE_SEGMENTS, deliver, line, odd_tables, write_tables
 
 # For each stream, the commit that is made to fail once: the last one of its second batch.
@@ -131,19 +132,19 @@ QUARTERS = [
 
 
 @pytest.mark.parametrize(
-    ("name", "commit"),
+    ("name", "commit", "done"),
     [
-        ("merge_line_deliveries", "lines/_commits/1.json"),
-        ("upsert_customer_segment_spend", "spend/changes/_commits/1.json"),
+        ("merge_line_deliveries", "lines/_commits/1.json", "lines/batch=0"),
+        ("upsert_customer_segment_spend", "changes/_commits/1.json", "counted_lines/batch=1"),
     ],
 )
-def test_quarterly_loads_resume_replay_and_grow(spark, tmp_path, monkeypatch, name, commit):
+def test_quarterly_loads_resume_replay_and_grow(spark, tmp_path, monkeypatch, name, commit, done):
     job, query = getattr(deliveries, name), getattr(deliveries_sql, name.upper())
     data, out = write_tables(tmp_path / "data", invoice_lines=QUARTERS), str(tmp_path / "out")
     crash_once_at(monkeypatch, commit)
     with pytest.raises(OSError, match="simulated crash"):
         job(spark, data, out)
-    first_quarter = {path for path in stored_files(out) if "batch=0" in path.parts}
+    first_quarter = stored_files(f"{out}/{done}")
     assert_same_rows(job(spark, data, out), run_sql(query, data))
     finished = stored_files(out)
     assert first_quarter and first_quarter <= finished
@@ -200,3 +201,81 @@ def test_a_refresh_restates_borrowed_prices_all_at_once(spark, tmp_path, monkeyp
     assert_same_rows(result, run_sql(deliveries_sql.REFRESH_CLEANED_TABLE, data))
     assert_same_rows(CleanedTable(spark, out).read(), run_sql(CLEAN_TRANSACTIONS, data))
     assert len(LineArchive(spark, f"{out}/distinct_lines").table.batches()) == 3
+
+
+def test_a_changed_delivery_of_equal_size_is_merged_and_a_replay_is_not(spark, tmp_path):
+    first = [line("A", price=2.0), line("B", price=0.0, country=None, description="x")]
+    second = [line("C", price=4.0), line("B", price=0.0, country="x", description=None)]
+    offers = [
+        write_tables(tmp_path / f"data{number}", invoice_lines=rows)
+        for number, rows in enumerate([first, second, second[::-1]])
+    ]
+
+    def run(job):
+        out = tmp_path / job.__name__
+        for data in offers[:2]:
+            job(spark, data, str(out))
+        merged, result = stored_files(out), job(spark, offers[2], str(out))
+        assert stored_files(out) == merged
+        return result
+
+    names = ("merge_line_deliveries", "upsert_customer_segment_spend", "refresh_cleaned_table")
+    with ThreadPoolExecutor() as pool:
+        ledger, spend, changes = pool.map(run, (getattr(deliveries, name) for name in names))
+    assert [row[1:] for row in rows_of(ledger)] == [(2, 4, 0, 4)]
+    assert rows_of(spend.select("line_count", "net_spend")) == [(2, 6.0)]
+    prices = [("A", 2.0), ("B", 3.0), ("B", 3.0), ("C", 4.0)]
+    assert_same_rows(changes.select("invoice", "new_price"), prices)
+
+
+def test_several_deliveries_in_one_month_equal_a_fresh_run(spark, tmp_path):
+    def february(day: int, invoice: str, code: str, price: float) -> tuple:
+        return line(invoice, code, price=price, received=f"2012-02-{day:02}")
+
+    january = [line("lends", code, price=2.0) for code in ("10001", "10002")]
+    january += [line("back", "10001", price=0.0), line("twice", "10002", price=0.0)]
+    nights = [
+        [
+            february(1, "up", "10001", 3.0),
+            february(1, "more", "10002", 4.0),
+            february(1, "brief", "10003", 0.0),
+            february(1, "fair", "10003", 1.0),
+        ],
+        [
+            february(2, "down", "10001", 1.0),
+            february(2, "most", "10002", 9.0),
+            february(2, "typo", "10003", 90_000.0),
+        ],
+    ]
+    data, out = write_tables(tmp_path / "data", invoice_lines=january), str(tmp_path / "out")
+    for night in nights:
+        deliver(data, "invoice_lines", night)
+        result = deliveries.refresh_cleaned_table(spark, data, out)
+    inserted = {"up": 3.0, "more": 4.0, "fair": 1.0, "down": 1.0, "most": 9.0}
+    expected = [(invoice, "insert", None, price) for invoice, price in inserted.items()]
+    changes = result.select("invoice", "change_type", "old_price", "new_price")
+    assert_same_rows(changes, [*expected, ("twice", "update", 2.0, 5.0)])
+
+    overlooked_in_january = [line("more", "10002", price=4.0), line("found", "10001", price=8.0)]
+    deliver(data, "invoice_lines", overlooked_in_january)
+    result = deliveries.refresh_cleaned_table(spark, data, out)
+    assert_same_rows(result, run_sql(deliveries_sql.REFRESH_CLEANED_TABLE, data))
+    assert_same_rows(CleanedTable(spark, out).read(), run_sql(CLEAN_TRANSACTIONS, data))
+
+
+def test_a_small_delivery_with_one_very_late_line_reads_little_of_the_archive(spark, tmp_path):
+    times = [f"{year}-{month:02}-01" for year in (2009, 2010, 2011) for month in range(1, 13)]
+    data = write_tables(tmp_path / "data", invoice_lines=[line(time=time) for time in times])
+    deliveries.merge_line_deliveries(spark, data, str(tmp_path / "out"))
+    ends = [line(time=time, received="2012-04-01") for time in (times[0], times[-1])]
+    deliver(data, "invoice_lines", ends)
+    days = quarterly_deliveries(raw_lines(spark, data))[-1].days
+    compared = LineArchive(spark, f"{tmp_path}/out/lines").on_days(days)
+    assert compared.count() == files_read(compared) == 2
+    assert len(stored_files(tmp_path / "out")) > 15
+
+
+def test_streams_keep_no_lines_in_the_state_store(spark, tmp_path):
+    data = write_tables(tmp_path / "data", invoice_lines=[line(), line()])
+    assert deliveries.stream_ingest_lines(spark, data, str(tmp_path / "out")).count() == 1
+    assert not (tmp_path / "out" / "checkpoint" / "state").exists()

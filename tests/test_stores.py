@@ -1,6 +1,7 @@
 """Stored tables under replays, crashes and compaction, and the shared folder they may live in."""
 
 import random
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,11 +9,19 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from ebbline.plans.stages import build_customer_dataset
+from ebbline.session import in_parallel
 from ebbline.sources.files import publish_json, read_json
 from ebbline.sources.stores import BatchTable, KeyedTable
 from ebbline.sources.tables import literal_table
-from ebbline.sources.workspace import materialized, output_folder, shared_folder
-from tests.compare import assert_same_rows
+from ebbline.sources.workspace import (
+    materialize,
+    materialized,
+    output_folder,
+    scratch_scope,
+    shared_folder,
+)
+from tests.compare import assert_same_rows, files_read
 
 
 def test_a_batch_is_invisible_until_committed_and_final_afterwards(spark, tmp_path):
@@ -40,6 +49,11 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, tmp_
     keys = literal_table(spark, [(None,), ("a",), ("z",)], {"key": "string"})
     assert_same_rows(table.look_up(keys), [i for i in states[-1].items() if i[0] in (None, "a")])
     assert len(list(tmp_path.glob("compacted/batch=*"))) == 2
+    assert len(table.superseded()) == 4
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert_same_rows(table.read(), states[-1].items())
+    assert_same_rows(table.read(before=5), states[5].items())
 
 
 def test_a_second_writer_cannot_replace_a_commit(spark, tmp_path):
@@ -60,9 +74,40 @@ def test_runs_without_an_output_folder_do_not_share_one(spark):
     assert output_folder(spark, None, "job") != output_folder(spark, None, "job")
 
 
-def test_a_cluster_needs_a_shared_folder():
+def test_a_cluster_never_uses_a_folder_of_one_machine(monkeypatch):
+    monkeypatch.setenv("EBBLINE_LOCAL_DIR", "/only/here")
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    configured = {"spark.checkpoint.dir": "hdfs:///shared/"}
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf=configured)) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    cluster = SimpleNamespace(sparkContext=context, conf={})
+    cluster.conf["spark.sql.warehouse.dir"] = "hdfs:///house"
+    assert shared_folder(cluster).startswith("hdfs:///house/")
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert shared_folder(cluster) == "hdfs:///shared"
+    assert output_folder(cluster, None, "job").startswith("hdfs:///house/")
+    context.master = "local[2]"
+    assert output_folder(cluster, None, "job").startswith("/only/here/")
+
+
+def test_a_scope_releases_its_own_tables_and_those_of_its_threads(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    earlier = stored_file()
+    with scratch_scope(spark):
+        inside = [stored_file(), *in_parallel(spark, [stored_file])]
+        assert all(path.exists() for path in inside)
+    assert earlier.exists() and not any(path.exists() for path in inside)
+
+
+def test_a_job_that_writes_its_result_leaves_no_scratch_tables(spark, small_dir):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("*.parquet"))
+    assert build_customer_dataset(spark, small_dir).count() > 0
+    assert set(shared.rglob("*.parquet")) == before
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    layout = str(tmp_path), {"id": "bigint"}, ["id"]
+    KeyedTable(spark, *layout, buckets=20).upsert(0, spark.range(1_000))
+    found = KeyedTable(spark, *layout).look_up(spark.range(7, 8))
+    assert files_read(found) == 1 and len(found.inputFiles()) == 20
+    assert_same_rows(found, [(7,)])
