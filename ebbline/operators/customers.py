@@ -71,58 +71,73 @@ def _segment_spends(condition: Column, segments: Sequence[int]) -> list[Column]:
     return [_spend(condition & (F.col("segment") == s)).alias(spend_column(s)) for s in segments]
 
 
-def _totals(lines: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """Everything that adds up line by line, for history and future in a single aggregate."""
+def _facet_totals(lines: DataFrame, snapshot: Snapshot, facets: Sequence[str]) -> DataFrame:
+    """Totals per customer, ``facet`` and ``name``: such as per country, and again per invoice.
+
+    Each facet sees every line, so the figures that add up are kept in the first one only.
+    """
     time, quantity, code = F.col("invoice_ts"), F.col("quantity"), F.col("stock_code")
-    past = time <= instant(snapshot.time)
-    sold, returned = past & is_sale(), past & is_return()
-    totals = lines.groupBy(CUSTOMER).agg(
-        F.min(F.when(sold, time)).alias("first_sale_ts"),
-        F.max(F.when(sold, time)).alias("last_sale_ts"),
+    past = counted = time <= instant(snapshot.time)
+    keys = [CUSTOMER]
+    if facets:
+        names = F.array(*(F.when(past, F.col(facet)) for facet in facets))
+        lines = lines.select("*", F.posexplode(names).alias("facet", "name"))
+        keys, counted = [CUSTOMER, "facet", "name"], past & (F.col("facet") == 0)
+    returned = counted & is_return()
+    return lines.groupBy(*keys).agg(
+        F.min(F.when(past & is_sale(), time)).alias("first_sale_ts"),
+        F.max(F.when(counted & is_sale(), time)).alias("last_sale_ts"),
         F.min(F.when(~past & is_sale(), time)).alias("next_sale_ts"),
-        _spend(past).alias("lifetime_spend"),
-        F.avg(F.when(past, quantity)).alias("avg_quantity_per_line"),
-        F.count(F.when(past, code)).alias("total_line_items"),
-        F.max(F.when(returned, time)).alias("last_return_ts"),
-        (0 - _spend(returned)).alias("total_return_value"),
-        share_or_zero(-_spend(returned), F.count_if(returned)).alias("avg_return_value"),
-        F.count(F.when(returned, code)).alias("total_return_line_items"),
-        F.zeroifnull(F.avg(F.when(returned, -quantity))).alias("avg_return_quantity_per_line"),
-        *_segment_spends(past, snapshot.segments),
-    )
-    return totals.where(F.col("last_sale_ts").isNotNull())
-
-
-def invoice_counts(lines: DataFrame) -> DataFrame:
-    """Per customer, the distinct invoices with sales and those with returns."""
-    invoices = lines.select(CUSTOMER, "invoice", F.signum("quantity").alias("side")).dropna()
-    return (
-        invoices.distinct()
-        .groupBy(CUSTOMER)
-        .agg(
-            F.count_if(F.col("side") > 0).alias("frequency"),
-            F.count_if(F.col("side") < 0).alias("return_frequency"),
-        )
+        F.max(F.when(past & is_return(), time)).alias("last_return_ts"),
+        F.count_if(counted).alias("lines"),
+        F.count(F.when(counted, code)).alias("coded_lines"),
+        F.count(F.when(counted, quantity)).alias("measured_lines"),
+        F.sum(F.when(counted, quantity.cast("double"))).alias("units"),
+        _spend(counted).alias("spend"),
+        F.count_if(returned).alias("returns"),
+        F.count(F.when(returned, code)).alias("coded_returns"),
+        F.sum(F.when(returned, -quantity.cast("double"))).alias("returned_units"),
+        (0 - _spend(returned)).alias("returned"),
+        *_segment_spends(counted, snapshot.segments),
     )
 
 
-def home_countries(lines: DataFrame) -> DataFrame:
-    """Per customer, the country on most lines; the first by code point on ties."""
-    counts = lines.where(F.col("country").isNotNull()).groupBy(CUSTOMER, "country").count()
-    favourite = F.min(F.struct(-F.col("count"), "country"))["country"]
-    return counts.groupBy(CUSTOMER).agg(favourite.alias("country"))
+def _totals(lines: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Everything that is counted over a customer's lines, in one scan and without a join."""
+    facets = [name for name in ("country", "invoice") if name in lines.columns]
+    returned, returns = stable_sum(F.col("returned")), F.sum("returns")
+    figures = {
+        **{name: F.min(name) for name in ("first_sale_ts", "next_sale_ts")},
+        **{name: F.max(name) for name in ("last_sale_ts", "last_return_ts")},
+        "lifetime_spend": stable_sum(F.col("spend")),
+        "avg_quantity_per_line": F.try_divide(F.sum("units"), F.sum("measured_lines")),
+        "total_line_items": F.sum("coded_lines"),
+        "total_return_value": returned,
+        "avg_return_value": share_or_zero(returned, returns),
+        "total_return_line_items": F.sum("coded_returns"),
+        "avg_return_quantity_per_line": share_or_zero(F.sum("returned_units"), returns),
+        **{name: stable_sum(F.col(name)) for name in map(spend_column, snapshot.segments)},
+    }
+    of = {f: (F.col("facet") == i) & F.col("name").isNotNull() for i, f in enumerate(facets)}
+    if "country" in of:
+        # The country on most lines; the first by code point on ties.
+        favourite = F.min(F.when(of["country"], F.struct(-F.col("lines"), "name")))
+        figures["country"] = F.coalesce(favourite["name"], F.lit(UNKNOWN_COUNTRY))
+    if "invoice" in of:
+        figures["frequency"] = F.count(F.when(of["invoice"], F.col("first_sale_ts")))
+        figures["return_frequency"] = F.count(F.when(of["invoice"], F.col("last_return_ts")))
+    customers = _facet_totals(lines, snapshot, facets).groupBy(CUSTOMER)
+    totals = customers.agg(*(figure.alias(name) for name, figure in figures.items()))
+    return totals.where(F.col("last_sale_ts").isNotNull())
 
 
-def _with_invoice_features(customers: DataFrame, history: DataFrame) -> DataFrame:
+def _invoice_features() -> dict[str, Column]:
     frequency, tenure = F.col("frequency"), F.col("customer_tenure_days")
-    counted = customers.join(invoice_counts(history), CUSTOMER, "left")
-    return counted.fillna(0, ["frequency", "return_frequency"]).withColumns(
-        {
-            "aov": features.average_order_value(F.col("lifetime_spend"), frequency),
-            "purchase_velocity": features.purchase_velocity(frequency, tenure),
-            "lifespan_consistency": features.lifespan_consistency(frequency, tenure),
-        }
-    )
+    return {
+        "aov": features.average_order_value(F.col("lifetime_spend"), frequency),
+        "purchase_velocity": features.purchase_velocity(frequency, tenure),
+        "lifespan_consistency": features.lifespan_consistency(frequency, tenure),
+    }
 
 
 def customer_features(
@@ -131,8 +146,7 @@ def customer_features(
     """One row per customer who bought up to the snapshot, with their features and label.
 
     Only ``next_sale_ts`` and the label see lines after the snapshot. The features that rest on
-    invoices and on countries each cost a further aggregate, and are built only if the lines carry
-    that column.
+    invoices and on countries are built only if the lines carry that column.
     """
     now = instant(snapshot.time)
     spend, recency, segment = F.col("lifetime_spend"), F.col("recency"), F.col("dominant_segment")
@@ -155,14 +169,9 @@ def customer_features(
         LABEL: features.churn_label(now, F.col("next_sale_ts"), horizon),
         "snapshot_ts": now,
     }
-    customers = _totals(lines, snapshot).withColumns(basics).withColumns(derived)
-    history = lines.where(F.col("invoice_ts") <= now)
     if "invoice" in lines.columns:
-        customers = _with_invoice_features(customers, history)
-    if "country" in lines.columns:
-        located = customers.join(home_countries(history), CUSTOMER, "left")
-        customers = located.fillna(UNKNOWN_COUNTRY, ["country"])
-    return customers
+        derived |= _invoice_features()
+    return _totals(lines, snapshot).withColumns(basics).withColumns(derived)
 
 
 def labelled_customers(lines: DataFrame, policy: ChurnPolicy = DEFAULT_POLICY) -> DataFrame:

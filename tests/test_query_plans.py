@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbline.operators import cleaning, cohorts, products
+from ebbline.operators.customers import Timeline, customer_dataset
 from ebbline.plans import customers, exploration
-from ebbline.plans.inputs import customer_matrix
+from ebbline.plans.inputs import customer_matrix, segmented_lines
+from ebbline.sources.workspace import materialize
 
 
 def executed_plan(rows) -> str:
@@ -52,6 +54,12 @@ def test_labels_take_one_shuffle_of_the_cleaned_lines(spark, small_dir):
     assert plan.count("Exchange") == 1 and "Join" not in plan and "Python" not in plan
 
 
+def test_all_features_take_one_scan_of_the_lines_and_no_join(spark, small_dir):
+    lines = materialize(segmented_lines(spark, small_dir))
+    plan = executed_plan(customer_dataset(lines, Timeline.of(lines).snapshot(269)))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
+
+
 def test_the_call_list_is_cut_before_the_shuffle(spark, small_dir):
     scored = customer_matrix(spark, small_dir).withColumn("probability", F.lit(0.5))
     assert "20, Partial" in executed_plan(cohorts.top_spend_at_risk(scored, 20))
