@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import holds, measured, stable_sum
+from ebbline.functions.text import strip
 from ebbline.operators import cleaning
 from ebbline.operators.cleaning import is_return, is_sale, line_value
 from ebbline.operators.joins import stack, with_group_figures
@@ -18,7 +19,7 @@ from ebbline.operators.quantiles import (
     tally,
 )
 from ebbline.rules import DEFAULT_RULES, CleaningRules
-from ebbline.schemas import CUSTOMER, LINE
+from ebbline.schemas import CUSTOMER, DELIVERED_LINE, LINE
 from ebbline.sources.tables import literal_table
 from ebbline.sources.workspace import materialize
 
@@ -71,47 +72,43 @@ def nonstandard_codes(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
 
 
 def line_outcomes(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Every normalized line with the ``outcome`` that cleaning gives it.
+    """Every raw row, exactly as it was delivered, with the ``outcome`` that cleaning gives it.
 
-    A row stands for ``line_count`` equal raw rows, so a line delivered a billion times still takes
-    two rows: one that goes on, and one for its duplicates.
+    Of the copies of a line, the one received first goes on. Verdicts find their rows by a row
+    number, so a line delivered a billion times is no hot key.
     """
-    count, outcome = F.col("line_count"), F.col("outcome")
-    screening = F.when(F.col(CUSTOMER).isNull(), "anonymous").when(
-        cleaning.is_admin_code(rules), "admin_code"
+    rows = materialize(raw.select(*DELIVERED_LINE, F.monotonically_increasing_id().alias("row_no")))
+    first = F.min(F.struct("received_ts", "row_no"))["row_no"].alias("row_no")
+    lines = cleaning.normalize(rows, keep=["received_ts", "row_no"])
+    products = cleaning.drop_anonymous(lines).where(~cleaning.is_admin_code(rules))
+    firsts = materialize(
+        products.groupBy(*LINE).agg(first).select("row_no", "stock_code", "quantity", "price")
     )
-    counted = cleaning.normalize(raw).groupBy(*LINE).agg(F.count("*").alias("line_count"))
-    lines = materialize(counted.withColumn("outcome", screening))
-    products = lines.where(outcome.isNull())
-    firsts = products.withColumn("line_count", F.lit(1).cast("bigint"))
-
-    def verdict(survivor: str) -> Column:
-        return (
-            F.when(~holds(F.col("price") > 0), "unpriced")
-            .when(cleaning.is_extreme(rules), "extreme")
-            .otherwise(survivor)
-        )
-
-    surplus = {"line_count": count - 1, "outcome": F.lit("duplicate")}
-    return stack(
-        [
-            lines.where(outcome.isNotNull()),
-            products.where(count > 1).withColumns(surplus),
-            firsts.where(~cleaning.lacks_price()).withColumn("outcome", verdict("kept")),
-            cleaning.imputed_lines(firsts).withColumn("outcome", verdict("kept_imputed")),
-        ]
+    verdict = (
+        F.when(~holds(F.col("price") > 0), "unpriced")
+        .when(cleaning.is_extreme(rules), "extreme")
+        .when(F.col("borrows"), "kept_imputed")
+        .otherwise("kept")
+    )
+    priced = cleaning.impute_prices(firsts.withColumn("borrows", cleaning.lacks_price()))
+    judged = rows.join(priced.select("row_no", verdict.alias("verdict")), "row_no", "left")
+    outcome = (
+        F.when(F.col(CUSTOMER).isNull(), "anonymous")
+        .when(strip(F.col("stock_code")).isin(list(rules.admin_codes)), "admin_code")
+        .otherwise(F.coalesce("verdict", F.lit("duplicate")))
     )
+    return judged.select(*DELIVERED_LINE, outcome.alias("outcome"))
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
     """The number and share of raw rows per outcome of `line_outcomes`, absent ones included."""
 
     def tally(name: str) -> Column:
-        lines = F.zeroifnull(F.sum(F.when(F.col("outcome") == name, F.col("line_count"))))
+        lines = F.count_if(F.col("outcome") == name)
         return F.struct(
             F.lit(name).alias("outcome"),
             lines.alias("line_count"),
-            F.try_divide(lines, F.sum("line_count")).alias("share"),
+            F.try_divide(lines, F.count("*")).alias("share"),
         )
 
     return outcomes.agg(F.array(*map(tally, OUTCOMES)).alias("all")).select(F.inline("all"))

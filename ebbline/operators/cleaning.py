@@ -76,10 +76,10 @@ def drop_anonymous(lines: DataFrame) -> DataFrame:
     return lines.where(F.col(CUSTOMER).isNotNull())
 
 
-def normalize_missing(raw: DataFrame) -> DataFrame:
+def normalize_missing(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The line columns, with one spelling for a missing description ('') and price (null)."""
     text = F.col("description")
-    lines = require_columns(raw, LINE, "invoice lines").select(*LINE)
+    lines = require_columns(raw, LINE, "invoice lines").select(*LINE, *keep)
     return lines.withColumns(
         {
             "description": F.when(text.isNull() | text.isin("NaN", "nan"), "").otherwise(text),
@@ -93,9 +93,9 @@ def strip_codes(lines: DataFrame) -> DataFrame:
     return lines.withColumn("stock_code", strip(F.col("stock_code")))
 
 
-def normalize(raw: DataFrame) -> DataFrame:
-    """The line columns in the one spelling under which repeats are recognized."""
-    return strip_codes(normalize_missing(raw))
+def normalize(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The line columns in the one spelling under which repeats are recognized, and ``keep``."""
+    return strip_codes(normalize_missing(raw, keep))
 
 
 def with_line_value(lines: DataFrame) -> DataFrame:

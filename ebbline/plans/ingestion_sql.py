@@ -3,7 +3,8 @@
 from ebbline.plans.inputs_sql import LINE_COLUMNS, SEGMENTED
 
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
-_RECORD = f"^{','.join([_FIELD] * 8)}(?:,{_FIELD})*$"
+_SURPLUS = '(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?'
+_RECORD = f"^{','.join([_FIELD] * 8)}(?:,{_SURPLUS})*$"
 
 INGEST_CSV_RECORDS = rf"""
 WITH records AS (

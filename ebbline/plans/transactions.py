@@ -8,7 +8,7 @@ from ebbline.plans.inputs import raw_lines
 from ebbline.schemas import CUSTOMER
 from ebbline.sources.metrics import cleaning_counts, record_metrics, row_counts
 from ebbline.sources.tables import write_table
-from ebbline.sources.workspace import output_folder
+from ebbline.sources.workspace import output_folder, releases_scratch
 
 _PREVIEW_ORDER = (
     "invoice_ts",
@@ -22,6 +22,7 @@ _PREVIEW_ORDER = (
 )
 
 
+@releases_scratch
 def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw lines into transactions. Writes ``transactions`` and ``metrics``."""
     out = output_folder(spark, out_dir, "clean_transactions")
@@ -36,12 +37,16 @@ def preview_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.preview(cleaning.clean(raw_lines(spark, data_dir)), _PREVIEW_ORDER)
 
 
+@releases_scratch
 def cleaning_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the raw rows that each cleaning rule removes and keeps. Writes ``quarantine``."""
+    """Count the raw rows that each cleaning rule removes and keeps.
+
+    Writes these ``counts``, and the removed rows as they were delivered to ``quarantine``.
+    """
     out = output_folder(spark, out_dir, "cleaning_audit")
     outcomes = audits.line_outcomes(raw_lines(spark, data_dir))
     write_table(outcomes.where(F.col("outcome").isin(*audits.REMOVALS)), f"{out}/quarantine")
-    return audits.outcome_counts(outcomes)
+    return write_table(audits.outcome_counts(outcomes), f"{out}/counts")
 
 
 def extreme_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.text import parse_decimal, parse_time, parse_whole_number
+from ebbline.functions.text import matches, parse_decimal, parse_time, parse_whole_number
 from ebbline.schemas import LINE
 
 # One field with its closing comma, directly after the previous one. The quantifiers never
 # backtrack, so a field of any length is matched in linear time.
 _FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+# Any fields, so long as each quote that opens one is closed again.
+_CLOSED = r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+'
 _PARSERS = {"bigint": parse_whole_number, "double": parse_decimal, "timestamp_ntz": parse_time}
 
 
@@ -27,12 +29,10 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     The status is 'malformed' for too few fields or a quote that does not close its field,
     'bad_value' if a number or time does not fit, and otherwise 'ok'. Only 'ok' records get
-    values. Fields after the eighth are ignored.
+    values. Fields after the eighth are ignored, unless one leaves a quote open.
     """
-    text, fields = F.col("raw_text"), F.col("_fields")
-    split = records.withColumn(
-        "_fields", F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    )
+    text, fields = F.concat("raw_text", F.lit(",")), F.col("_fields")
+    split = records.withColumn("_fields", F.regexp_extract_all(text, F.lit(_FIELD), 1))
     contents = split.withColumns(
         {f"_{name}": _content(F.get(fields, i), LINE[name]) for i, name in enumerate(LINE)}
     )
@@ -42,7 +42,7 @@ def parse_records(records: DataFrame) -> DataFrame:
             for name, kind in LINE.items()
         }
     )
-    malformed = (F.size(fields) < len(LINE)) | (F.array_join(fields, ",") != text)
+    malformed = (F.size(fields) < len(LINE)) | ~matches(text, _CLOSED)
     misfit = reduce(or_, (F.col(f"_{name}").isNotNull() & F.col(name).isNull() for name in LINE))
     judged = typed.withColumn(
         "status", F.when(malformed, "malformed").when(misfit, "bad_value").otherwise("ok")

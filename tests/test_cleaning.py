@@ -69,13 +69,17 @@ def test_cleaning_twice_replaces_the_table_and_records_counts(spark, tmp_path):
     assert dict(counts.collect()) == {"raw_rows": 40, "cleaned_rows": 14, "rows_removed": 26}
 
 
-def test_the_quarantine_holds_every_removed_row(spark, tmp_path):
-    data, out = write_tables(tmp_path / "data", invoice_lines=EDGE_LINES), str(tmp_path / "out")
+def test_the_quarantine_holds_every_removed_row_as_it_was_delivered(spark, tmp_path):
+    first = line("20", description=None, received="2012-01-01")
+    respelled = line("20", " 10001\t", description="nan", received="2012-03-04")
+    rows = [respelled, *EDGE_LINES, first, respelled]
+    data, out = write_tables(tmp_path / "data", invoice_lines=rows), str(tmp_path / "out")
     transactions.cleaning_audit(spark, data, out)
-    removed = spark.read.parquet(f"{out}/quarantine").select("invoice", "outcome", "line_count")
     reasons = {"1": "duplicate", "15": "anonymous", "16": "admin_code", "17": "extreme"}
     reasons |= {"18": "unpriced", "19": "unpriced"}
-    assert_same_rows(removed, [(*reason, 1) for reason in reasons.items()])
+    expected = {(*row, reasons[row[0]]) for row in EDGE_LINES if row[0] in reasons}
+    removed = spark.read.parquet(f"{out}/quarantine")
+    assert_same_rows(removed, [*expected, *[(*respelled, "duplicate")] * 2])
 
 
 def test_the_code_rule_records_its_removals(spark, tmp_path):

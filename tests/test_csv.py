@@ -80,6 +80,7 @@ def test_each_record_gets_its_status_and_its_table(spark, tmp_path):
     good = {
         f'1, 2 ,"a,""b""\\",-3.0,{stamp},2.5,7.0,nan': verbatim,
         '"","",NaN,"NaN",,NaN,NaN,,"ninth"': (None, None, "NaN", *[None] * 5),
+        '1,,,,,,,,"x"y,"a,b"c,d"': ("1", *[None] * 7),
         f',12" PLATE,"{quoted}",,,,,': (None, '12" PLATE', long_text, *[None] * 5),
     }
     bad = {
@@ -87,6 +88,7 @@ def test_each_record_gets_its_status_and_its_table(spark, tmp_path):
         f"1,2,a,3,{stamp},2.5,7": "malformed",
         f'1,2,"a,3,{stamp},2.5,7,UK': "malformed",
         f'1,2,a,3,{stamp},2.5,7,UK,"ninth': "malformed",
+        f'1,2,a,3,{stamp},2.5,7,UK,"x"y,"tenth""': "malformed",
         f"1,2,a,two,{stamp},2.5,7,UK": "bad_value",
         f'1,2,a,3,{stamp},"2,5",7,UK': "bad_value",
         f"1,2,a,3,{stamp},2.5,99999999999999999999,UK": "bad_value",

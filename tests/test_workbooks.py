@@ -68,6 +68,12 @@ def test_all_sheets_are_stacked_and_damaged_files_listed(spark, tmp_path, monkey
     assert dict(counts.collect()) == {"raw_rows": 8, "unreadable_files": 3}
 
 
+def test_only_the_first_row_names_the_columns(spark, tmp_path):
+    upload = (1, "shifted.xlsx", workbook({"Late": [[], HEADER, MUG]}))
+    lines = ingestion.ingest_workbooks(spark, write_tables(tmp_path, workbooks=[upload]))
+    assert_same_rows(lines, [(1, "Late", row_no, *[None] * 8) for row_no in (2, 3)])
+
+
 def test_the_audit_shows_overlap_and_missing_headers(spark, tmp_path):
     expected = [
         (1, 1, "Spring & summer", "ok", 3, 0, 0),
