@@ -66,7 +66,7 @@ class MergeTable:
         return [part for part in parts if part >= 0]
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge words, given as consecutive runs of symbols; return tokens and their run lengths."""
+        """Merge words, given as consecutive runs of symbols, into such runs of tokens."""
         starts = np.cumsum(lengths) - lengths
         tokens, counts = np.full(len(symbols), -1, np.int32), np.zeros(len(lengths), np.int64)
 

@@ -24,11 +24,6 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
-def uniform(*keys: Column) -> Column:
-    """A number strictly between 0 and 1 that the keys decide, so retried tasks draw the same."""
-    return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(2**52)
-
-
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken, name = {column.lower() for column in rows.columns}, f"_{stem}"

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.llm.corpus import spare_name, text_of, uniform, word_count
+from ebbline.functions.numbers import uniform
+from ebbline.llm.corpus import spare_name, text_of, word_count
 from ebbline.operators.joins import lookup_join, with_group_figures
 from ebbline.operators.ordering import running_totals
 from ebbline.sources.workspace import materialize, materialized

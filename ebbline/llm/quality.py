@@ -27,6 +27,8 @@ MIN_WORDS, MAX_REPEAT_PERCENT, WINDOW = 10, 20, 5
 SYMBOLS = b"#*$%&|<>"
 # The usual reading of an isolation score; it applies where labels of both kinds are lacking.
 DEFAULT_THRESHOLD = 0.7
+# Lower scores are common, so a few bad labels that the statistics cannot explain must not set one.
+LOWEST_THRESHOLD = 0.6
 STATISTICS = (
     "n_words",
     "word_chars",
@@ -134,13 +136,14 @@ class QualityFilter:
         """Learn from `rule_statistics`, and from ``labels`` whose ``quality`` is 0 or 1.
 
         The forest grows on at most ``trees * rows_per_tree`` rows, drawn by hash from all that
-        pass the fixed rules and are not labelled bad. All labelled rows that pass the fixed rules
-        set the threshold. Null labels are ignored, and of conflicting ones the bad one counts.
+        pass the fixed rules and are not labelled bad; copies count once, so that they cannot
+        make themselves the norm. All labelled rows that pass the fixed rules set the threshold.
+        Null labels are ignored, and of conflicting ones the bad one counts.
         """
         bad = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("label"))
         rows = statistics.where(~_base_failed(statistics)).join(bad, "doc_id", "left")
-        ordinary = rows.where(~F.col("label").eqNullSafe(True))
-        lot = F.xxhash64(F.lit(seed), "doc_id", *STATISTICS)
+        ordinary = rows.where(~F.col("label").eqNullSafe(True)).select(*STATISTICS).distinct()
+        lot = F.xxhash64(F.lit(seed), *STATISTICS)
         sample = ordinary.orderBy(lot).limit(trees * rows_per_tree).toArrow()
         shares = np.column_stack(_shares({name: sample[name].to_numpy() for name in STATISTICS}))
         untuned = cls(IsolationForest.grow(shares, trees, rows_per_tree, seed))
@@ -149,7 +152,7 @@ class QualityFilter:
             F.lit("all").alias("group"), untuned._anomaly().alias("score"), "label"
         )
         threshold = best_thresholds(scored, _RECALL_WEIGHT).get("all", DEFAULT_THRESHOLD)
-        return replace(untuned, threshold=threshold)
+        return replace(untuned, threshold=max(threshold, LOWEST_THRESHOLD))
 
     def _anomaly(self) -> Column:
         @F.arrow_udf("double")

@@ -81,7 +81,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = html_extraction.default_extractor(spark).extract(pages)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    length = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", length)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

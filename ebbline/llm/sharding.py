@@ -15,8 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.functions.numbers import uniform
 from ebbline.llm.arrays import count_at_most
-from ebbline.llm.corpus import spare_name, text_of, uniform
+from ebbline.llm.corpus import spare_name, text_of
 from ebbline.sources.workspace import materialized
 
 RECORD_OVERHEAD = 8

@@ -32,7 +32,7 @@ def _refinements(mask: int, radius: int) -> list[int]:
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Regroup rows sorted by bucket into the fingerprints and sizes of buckets that are complete."""
+    """Regroup rows sorted by bucket into the fingerprints and sizes of complete buckets."""
     masks = prints = np.empty(0, np.int64)
     for batch in batches:
         masks = np.concatenate([masks, batch["mask"].to_numpy()])

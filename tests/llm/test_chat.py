@@ -49,12 +49,13 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
 
     assert found.keys() == {row[0] for row in rows}
     for conv, row in found.items():
-        own = [(t is None, t or 0, role or "", text or "") for c, t, role, text in rows if c == conv]
+        own = [(t is None, t or 0, who or "", text or "") for c, t, who, text in rows if c == conv]
         ordered = [(role, text) for _, _, role, text in sorted(own)]
         replies = [text for role, text in ordered if role == "assistant"]
         assert row.n_turns == len(ordered) and row.n_examples == len(replies)
         assert row.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in ordered))
-        assert (row.loss_chars, row.loss_sha256) == (len("".join(replies)), sha256("".join(replies)))
+        assert row.loss_chars == len("".join(replies))
+        assert row.loss_sha256 == sha256("".join(replies))
     assert plan_of(result).split("Initial Plan")[0].count("Exchange") == 1
 
 

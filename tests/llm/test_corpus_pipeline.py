@@ -13,7 +13,7 @@ from tests.llm.corpus import awkward_documents, documents, prose
 
 GOOD = [prose(number, 400) for number in range(150)]
 JUNK = [prose(number, 200).replace(" ", "### ") for number in range(200, 206)]
-PLANTED = ["too short", prose(300, 20) * 9, GOOD[0], GOOD[1].upper(), f"{prose(301)} jo@example.org"]
+PLANTED = ["short", prose(300, 20) * 9, GOOD[0], GOOD[1].upper(), f"{prose(301)} jo@example.org"]
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm import quality, queries
 from ebbline.llm.calibration import best_thresholds
-from ebbline.llm.corpus import WORD
+from ebbline.llm.corpus import WORD, read_corpus_table
 from ebbline.llm.isolation import IsolationForest
 from ebbline.sources.tables import literal_table
 from tests.llm.corpus import awkward_documents, documents, plan_of, prose, rows_of
@@ -41,7 +41,7 @@ def test_the_query_counts_as_brute_force_does(spark, small_dir):
 
 
 def test_documents_whose_labels_were_held_out_are_judged_well(spark, medium_dir):
-    docs, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))
+    docs, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
     verdicts = quality.assess(docs, labels.where("doc_id % 2 = 0"))
     held_out = verdicts.where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())

@@ -34,7 +34,7 @@ def test_a_third_of_copies_is_spread_while_small_groups_stay_together(spark):
     for row in rows:
         sizes[row.shard] += size_of(row)
         homes[row.text].add(row.shard)
-    assert [sizes[shard] for shard in range(6)] == pytest.approx([sizes.total() / 6] * 6, rel=1 / 16)
+    assert list(sizes.values()) == pytest.approx([sizes.total() / 6] * 6, rel=1 / 16)
     assert all(len(homes[text]) == 1 for text in texts)
     assert rows_of(assign_shards(docs.repartition(5), 6, 16)) == rows_of(sharded)
 
@@ -62,10 +62,10 @@ def test_an_empty_table_has_no_shards(spark):
 
 
 def test_the_query_describes_every_document(spark, small_dir):
-    docs = {row.doc_id: row for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").orderBy("doc_id").collect()
     rows = queries.document_shards(spark, small_dir).collect()
     assert sorted((row.doc_id, row.size, row.text_crc32) for row in rows) == [
-        (number, size_of(doc), zlib.crc32(doc.text.encode())) for number, doc in sorted(docs.items())
+        (doc.doc_id, size_of(doc), zlib.crc32(doc.text.encode())) for doc in docs
     ]
     assert {row.shard for row in rows} <= set(range(24))
     assert_gapless(rows)

@@ -28,7 +28,7 @@ def plain_components(prints: dict[int, int], radius: int = 2) -> dict[int, int]:
         pending = [] if first in components else [first]
         while pending:
             components[doc := pending.pop()] = first
-            near = (other for other in prints if (prints[doc] ^ prints[other]).bit_count() <= radius)
+            near = (each for each in prints if (prints[doc] ^ prints[each]).bit_count() <= radius)
             pending += {other for other in near if other not in components} - set(pending)
     return components
 
@@ -55,7 +55,7 @@ def test_a_long_chain_and_a_large_star_are_each_one_component(spark):
 
 def test_no_link_is_lost_when_buckets_are_split_and_batches_are_small(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
-    texts = [f"{prose(number % 3, 300)} edit {number} {'more ' * (number % 5)}" for number in range(240)]
+    texts = [f"{prose(n % 3, 300)} edit {n} {'more ' * (n % 5)}" for n in range(240)]
     texts += [texts[0]] * 100 + [prose(number) for number in range(10, 30)]
     prints = {number: plain_fingerprint(text) for number, text in enumerate(texts)}
     expected = plain_components(prints)
@@ -84,5 +84,5 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_query_matches_brute_force(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").collect()
     prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in docs}
-    expected = [(doc, f"{prints[doc]:016x}", first) for doc, first in plain_components(prints).items()]
+    expected = [(doc, f"{prints[doc]:016x}", hub) for doc, hub in plain_components(prints).items()]
     assert sorted(queries.near_copy_groups(spark, small_dir).collect()) == sorted(expected)
