@@ -17,7 +17,8 @@ from ebbline import build_session
 from ebbline.llm import bpe, pii, quality
 from ebbline.llm.corpus import read_corpus_table
 from ebbline.llm.queries import NEAR_COPIES, SOURCE_MIX, token_digests
-from ebbline.sources.workspace import materialize, materialized, scratch_scope
+from ebbline.sources.tables import write_table
+from ebbline.sources.workspace import materialized, output_folder, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,17 +56,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. A stage's tables are released once the next is stored."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and write and return the table ``tokens``.
+
+    A stage's tables are released as soon as the next one's result is stored.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
+    out = output_folder(spark, out_dir, "corpus_pipeline")
     *earlier, (_, last) = STAGES
     with ExitStack() as stored:
         for _, stage in earlier:
             with stored.pop_all(), scratch_scope(spark):
                 docs = stored.enter_context(materialized(spark, stage(spark, docs, sf_dir)))
-        return materialize(last(spark, docs, sf_dir))
+        return write_table(last(spark, docs, sf_dir), f"{out}/tokens")
 
 
 if __name__ == "__main__":
-    data_dir, out_dir = sys.argv[1:]
-    run(build_session(), data_dir).write.parquet(out_dir)
+    run(build_session(), *sys.argv[1:])
