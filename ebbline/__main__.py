@@ -15,6 +15,7 @@ from ebbline.plans import (
     evaluation,
     exploration,
     ingestion,
+    runs,
     segments,
     stages,
     training,
@@ -25,6 +26,7 @@ from ebbline.session import build_session
 _log = logging.getLogger("ebbline")
 _MODULES = (
     stages,
+    runs,
     ingestion,
     transactions,
     exploration,
@@ -40,6 +42,7 @@ _JOB_OPTIONS = {
     "out_dir": ("--out", "the folder for the job's tables and models"),
     "model_path": ("--model", "a saved churn model to score with"),
     "lookup_path": ("--segments", "the segment lookup that the saved model was trained with"),
+    "run_dir": ("--run", "the output folder of an earlier run of stages one and two"),
 }
 
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.features import churn_horizon
 from ebbline.functions.numbers import holds
 from ebbline.functions.times import fractional_days
 from ebbline.operators.cleaning import is_sale
@@ -58,16 +59,29 @@ def _gap_values(gaps: DataFrame) -> DataFrame:
     return gaps.select("segment", F.col("gap_days").alias("value"))
 
 
-def purchase_cadence(lines: DataFrame) -> DataFrame:
-    """Per segment: its repeat buyers, and the number, median and tail of their pooled gaps."""
+def _cadence_and_gaps(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     buyers = materialize(segment_buyers(lines))
     gaps = materialize(_gap_values(purchase_gaps(lines, buyers)))
-    return (
+    summary = (
         buyers.groupBy("segment")
         .agg(F.count_if("is_repeat").alias("repeat_buyers"))
         .join(quantiles(gaps, ["segment"], GAP_LEVELS), "segment", "left")
         .select("segment", "repeat_buyers", F.zeroifnull("n").alias("gap_count"), *GAP_LEVELS)
     )
+    return summary, gaps
+
+
+def purchase_cadence(lines: DataFrame) -> DataFrame:
+    """Per segment: its repeat buyers, and the number, median and tail of their pooled gaps."""
+    return _cadence_and_gaps(lines)[0]
+
+
+def horizon_check(lines: DataFrame, policy: ChurnPolicy = DEFAULT_POLICY) -> DataFrame:
+    """`purchase_cadence` with ``gaps_beyond``: returns of buyers whom the horizon had given up."""
+    summary, gaps = _cadence_and_gaps(lines)
+    beyond = F.count_if(F.col("value") > churn_horizon(F.col("segment"), policy))
+    counts = gaps.groupBy("segment").agg(beyond.alias("gaps_beyond"))
+    return summary.join(counts, "segment", "left").fillna(0, ["gaps_beyond"])
 
 
 def approx_purchase_cadence(lines: DataFrame) -> DataFrame:

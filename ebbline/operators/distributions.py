@@ -1,4 +1,4 @@
-"""The numbers behind histograms, density curves and correlation maps."""
+"""The numbers behind histograms, scatter charts, density curves and correlation maps."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -14,6 +14,7 @@ from ebbline.sources.tables import literal_table
 from ebbline.sources.workspace import materialize
 
 _DENSITY_FLOOR = 1e-12
+_GRID_TOLERANCE = 1e-9
 # Beyond this many bandwidths a kernel is too small to change any digit of a density.
 _KERNEL_REACH = 12.0
 
@@ -55,6 +56,35 @@ def histograms(rows: DataFrame, bins: Mapping[str, int], split_by: Sequence[str]
     )
 
 
+def scatter_grid(
+    points: DataFrame, axes: Sequence[str], series: Sequence[str], bins: int
+) -> DataFrame:
+    """The ``points`` with ``x`` and ``y`` in each occupied cell of a grid, and the cell's edges.
+
+    Each group of ``axes`` has ``bins`` equal bins each way, which its ``series`` share. A range of
+    next to no width is first widened by a half on each side.
+    """
+    points = points.dropna(subset=["x", "y"])
+    extents, cells, edges = [], [], []
+    for axis in ("x", "y"):
+        pad = F.when(F.max(axis) - F.min(axis) <= _GRID_TOLERANCE, 0.5).otherwise(0.0)
+        low, high = F.min(axis) - pad, F.max(axis) + pad
+        extents += [low.alias(f"{axis}_start"), (high - low).alias(f"{axis}_span")]
+        start, span, cell = (F.col(f"{axis}_{part}") for part in ("start", "span", "bin"))
+        position = F.floor(F.try_divide(bins * (F.col(axis) - start), span) + _GRID_TOLERANCE)
+        cells += [F.least(position, F.lit(bins - 1)).cast("int").alias(f"{axis}_bin"), start, span]
+        edges += [
+            (start + span * cell / bins).alias(f"{axis}_low"),
+            (start + span * (cell + 1) / bins).alias(f"{axis}_high"),
+        ]
+    return (
+        with_group_figures(points, points.groupBy(*axes).agg(*extents), axes)
+        .groupBy(*axes, *series, *cells)
+        .agg(F.count("*").alias("points"))
+        .select(*axes, *series, "x_bin", "y_bin", *edges, "points")
+    )
+
+
 def densities(
     values: DataFrame, by: Sequence[str], margin: float = 0.0, points: int = 200
 ) -> DataFrame:

@@ -32,7 +32,7 @@ def lookup_join(
 
 
 def broadcast_stored(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table and mark it for broadcast if it proves small; else a join shuffles it."""
+    """Count a stored table and mark it for broadcast if it is small; else a join shuffles it."""
     return F.broadcast(table) if table.count() <= max_rows else table
 
 

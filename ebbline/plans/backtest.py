@@ -5,7 +5,6 @@ whole timeline, and test customers share their season with the training customer
 learns everything from the lines received by then, and is judged on what customers did afterwards.
 """
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
@@ -21,6 +20,7 @@ from ebbline.models.classifiers import PLAIN_BOOSTED, PLAIN_FOREST, PLAIN_LOGIST
 from ebbline.models.evaluation import headline_metrics
 from ebbline.models.segmentation import search_segments
 from ebbline.operators import cadence, cleaning, products
+from ebbline.operators.cohorts import labelled
 from ebbline.operators.customers import (
     FEATURE_INPUTS,
     Snapshot,
@@ -33,16 +33,22 @@ from ebbline.plans.inputs import raw_lines
 from ebbline.rules import DEFAULT_POLICY
 from ebbline.schemas import CUSTOMER, LABEL, UNCLASSIFIED
 from ebbline.session import in_parallel
-from ebbline.sources.tables import write_table
-from ebbline.sources.workspace import materialize, output_folder
+from ebbline.sources.tables import literal_table, write_table
+from ebbline.sources.workspace import materialize, output_folder, releases_scratch
 
 DAYS_BEFORE_END = tuple(DEFAULT_POLICY.holdout_days + extra for extra in (120, 60, 0))
 CANDIDATES = (PLAIN_LOGISTIC, PLAIN_FOREST, PLAIN_BOOSTED)
 # The yardstick: rank customers by silence, and call them lost after this many days of it.
 RECENCY_RULE, RECENCY_RULE_DAYS = "recency_rule", 90
 
-_log = logging.getLogger(__name__)
 _SETTING = ["cutoff_ts", "segments", "longest_horizon_days", "train_rows"]
+_REPORT = {
+    "cutoff_ts": "timestamp_ntz",
+    **dict.fromkeys(["model_name", "status"], "string"),
+    **dict.fromkeys(["segments", "longest_horizon_days"], "int"),
+    **dict.fromkeys(["train_rows", "test_rows", "open_rows"], "bigint"),
+    **dict.fromkeys(["churn_rate", "auc", "churn_recall", "churn_f1"], "double"),
+}
 
 
 def forecast(raw: DataFrame, cutoff: datetime, candidates: Sequence[Candidate]) -> DataFrame:
@@ -82,17 +88,31 @@ def forecast(raw: DataFrame, cutoff: datetime, candidates: Sequence[Candidate])
 def with_outcomes(
     forecasts: DataFrame, lines: DataFrame, cutoff: datetime, end: datetime
 ) -> DataFrame:
-    """Label forecasts by the purchases that followed, leaving out horizons that are still open."""
+    """Label forecasts by the purchases that followed; null where the horizon is still open."""
     now, horizon = instant(cutoff), F.col("horizon_days")
     comebacks = (
         lines.where(cleaning.is_sale() & (F.col("invoice_ts") > now))
         .groupBy(CUSTOMER)
         .agg(F.min("invoice_ts").alias("next_sale_ts"))
     )
-    closed = forecasts.where(now + days(horizon) <= instant(end)).join(comebacks, CUSTOMER, "left")
-    return closed.withColumn(LABEL, churn_label(now, F.col("next_sale_ts"), horizon))
+    closed = now + days(horizon) <= instant(end)
+    label = F.when(closed, churn_label(now, F.col("next_sale_ts"), horizon))
+    return forecasts.join(comebacks, CUSTOMER, "left").withColumn(LABEL, label)
+
+
+def report_of(forecasts: DataFrame) -> DataFrame:
+    """Per date and model of `with_outcomes`: the closed and open horizons, and the scores."""
+    by = [*_SETTING, "model_name"]
+    sizes = forecasts.groupBy(*by).agg(
+        F.when(F.count(LABEL) > 0, "scored").otherwise("all horizons are open").alias("status"),
+        F.count(LABEL).alias("test_rows"),
+        F.count_if(F.col(LABEL).isNull()).alias("open_rows"),
+        F.avg(LABEL).alias("churn_rate"),
+    )
+    return sizes.join(headline_metrics(labelled(forecasts), by), by, "left")
 
 
+@releases_scratch
 def out_of_time_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -102,34 +122,29 @@ def out_of_time_backtest(
 ) -> DataFrame:
     """Refit prices, segments, horizons and models at past dates, and score them on what followed.
 
-    Returns one row per date and model, beside a plain recency rule, and writes every prediction to
-    ``forecasts``. A date with too little history to learn from is skipped with a warning.
+    Returns, and writes to ``report``, one row per date and model, beside a plain recency rule.
+    ``open_rows`` counts the customers whose horizon has not ended, who cannot be scored. A date
+    with too little history gets one row whose ``status`` says why it was skipped. Every prediction
+    is written to ``forecasts``.
     """
     out = output_folder(spark, out_dir, "out_of_time_backtest")
     raw = raw_lines(spark, data_dir)
     lines = cleaning.clean(raw, [CUSTOMER, "invoice_ts"])
-    end = Timeline.of(lines).end
+    if (end := Timeline.of(lines).end) is None:
+        raise InsufficientData("without a dated line there is not enough history to learn from")
+    skipped = []
 
     def replay(cutoff: datetime) -> DataFrame | None:
         try:
             return with_outcomes(forecast(raw, cutoff, candidates), lines, cutoff, end)
         except InsufficientData as reason:
-            _log.warning("skipping the backtest at %s: %s", cutoff, reason)
+            known = {"cutoff_ts": cutoff, "status": f"skipped: {reason}"}
+            skipped.append([known.get(name) for name in _REPORT])
             return None
 
-    cutoffs = [end - timedelta(days=count) for count in days_before_end] if end else []
+    cutoffs = [end - timedelta(days=count) for count in days_before_end]
     replays = in_parallel(spark, [partial(replay, cutoff) for cutoff in cutoffs])
-    if not (usable := [rows for rows in replays if rows is not None]):
-        raise InsufficientData("no backtest date has enough history to learn from")
-    forecasts = write_table(stack(usable), f"{out}/forecasts")
-    customers = F.col("churners") + F.col("stayers")
-    return headline_metrics(forecasts, [*_SETTING, "model_name"]).select(
-        "cutoff_ts",
-        "model_name",
-        *_SETTING[1:],
-        customers.alias("test_rows"),
-        (F.col("churners") / customers).alias("churn_rate"),
-        "auc",
-        "churn_recall",
-        "churn_f1",
-    )
+    report = literal_table(spark, skipped, _REPORT)
+    if usable := [rows for rows in replays if rows is not None]:
+        report = stack([report, report_of(write_table(stack(usable), f"{out}/forecasts"))])
+    return write_table(report.select(*_REPORT).coalesce(1), f"{out}/report")

@@ -35,3 +35,13 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the models by their mean AUC over the validation folds."""
     return evaluation.rank_models(_scores(spark, data_dir))
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each model's predicted and observed churn in ten bands of probability."""
+    return evaluation.calibration(_scores(spark, data_dir), _MODEL)
+
+
+def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether each model differs by more than chance from the one with the best recall."""
+    return evaluation.champion_challenger(_scores(spark, data_dir))

@@ -67,3 +67,60 @@ SELECT model_name, count(*) AS folds, favg(auc) AS mean_auc, stddev_pop(auc) AS
        row_number() OVER (ORDER BY round(mean_auc, 12) DESC, model_name)::INT AS model_rank,
        model_rank = 1 AS is_best
 FROM ({_areas("model_name, fold")}) WHERE auc IS NOT NULL GROUP BY model_name"""
+
+PROBABILITY_CALIBRATION = f"""
+WITH {_SCORES},
+bands AS (
+    SELECT model_name, least(greatest(floor(10 * probability), 0), 9)::INT AS band,
+           count(*) AS customers, sum(is_churned)::BIGINT AS churned,
+           favg(probability) AS mean_probability, churned / customers AS churn_rate,
+           fsum((probability - is_churned) ** 2) AS squares
+    FROM scores GROUP BY model_name, band
+)
+SELECT * EXCLUDE (squares),
+       sum(customers * abs(mean_probability - churn_rate)) OVER model / sum(customers) OVER model
+           AS calibration_error,
+       sum(squares) OVER model / sum(customers) OVER model AS brier_score
+FROM bands WINDOW model AS (PARTITION BY model_name)"""
+
+
+def _share_below(score: str) -> str:
+    """The share of the other class that is scored lower, as a difference of two mean ranks."""
+
+    def mean_rank(by: str) -> str:
+        return f"""(rank() OVER (PARTITION BY {by} ORDER BY {score})
+                    + count(*) OVER (PARTITION BY {by}, {score}) / 2)"""
+
+    own_class = "challenger, is_churned"
+    others = f"count(*) OVER (PARTITION BY challenger) - count(*) OVER (PARTITION BY {own_class})"
+    return f"({mean_rank('challenger')} - {mean_rank(own_class)}) / nullif({others}, 0)"
+
+
+CHAMPION_CHALLENGER = f"""
+WITH {_SCORES},
+leader AS (
+    SELECT model_name AS champion FROM scores WHERE is_churned = 1 GROUP BY model_name
+    ORDER BY count(*) FILTER (probability > 0.5) / count(*) DESC, model_name LIMIT 1
+),
+contests AS (
+    SELECT DISTINCT model_name AS challenger, champion
+    FROM scores JOIN leader ON model_name <> champion
+),
+paired AS (
+    SELECT challenger, a.is_churned, a.probability AS defended, b.probability AS rival
+    FROM contests JOIN scores a ON a.model_name = champion
+    JOIN scores b ON b.model_name = challenger AND b.customer_id = a.customer_id
+                 AND b.is_churned = a.is_churned
+),
+gaps AS (
+    SELECT *, (2 * is_churned - 1) * ({_share_below("defended")} - {_share_below("rival")}) AS gap
+    FROM paired
+)
+SELECT challenger, champion,
+       count(*) FILTER (is_churned = 1) AS churners, count(*) FILTER (is_churned = 0) AS stayers,
+       count(*) FILTER (is_churned = 1 AND defended > 0.5 AND rival <= 0.5) AS champion_only,
+       count(*) FILTER (is_churned = 1 AND rival > 0.5 AND defended <= 0.5) AS challenger_only,
+       if(least(churners, stayers) > 1, favg(gap) FILTER (is_churned = 1), NULL) AS auc_gap,
+       sqrt(var_samp(gap) FILTER (is_churned = 1) / churners
+            + var_samp(gap) FILTER (is_churned = 0) / stayers) AS std_error
+FROM contests LEFT JOIN gaps USING (challenger) GROUP BY challenger, champion"""

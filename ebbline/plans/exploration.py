@@ -4,17 +4,21 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbline.operators import audits, cleaning, cohorts, distributions
+from ebbline.operators.joins import stack
+from ebbline.operators.products import attach_segments
 from ebbline.operators.quantiles import box_stats, melt
-from ebbline.plans.inputs import customer_matrix, raw_lines, stored_profiles
+from ebbline.plans.inputs import customer_matrix, raw_lines, segment_lookup, stored_profiles
 from ebbline.schemas import LABEL, LINE
 from ebbline.session import in_parallel
 from ebbline.sources.tables import literal_table, write_table
-from ebbline.sources.workspace import materialize, output_folder
+from ebbline.sources.workspace import materialize, output_folder, releases_scratch
 
 PRODUCT_BINS = {"total_quantity": 50, "avg_price": 50, "log_qty": 30, "log_price": 30}
 RECENCY_BINS = 40
+SCATTER_BINS = 50
 MEDIAN_FEATURES = ("recency", "frequency", "lifetime_spend", "aov", "customer_tenure_days")
 DENSITY_FEATURES = ("customer_tenure_days", "aov")
 BOX_FEATURES = (
@@ -110,6 +114,72 @@ def product_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _product_densities(stored_profiles(spark, data_dir))
 
 
+def scatter_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count lines by quantity and value, and products by volume and price, on 50 by 50 grids.
+
+    Sales and returns each have their own axes. Products are on logarithmic axes that all segments
+    share.
+    """
+
+    def lines() -> DataFrame:
+        quantity, value, sold = F.col("quantity"), F.col("monetary_value"), cleaning.is_sale()
+        traded = _standard_lines(spark, data_dir).where(quantity != 0)
+        points = traded.select(
+            F.lit("lines").alias("chart"),
+            F.when(sold, "sale").otherwise("return").alias("series"),
+            F.abs(quantity.cast("double")).alias("x"),
+            F.when(sold, value).otherwise(F.abs(value)).alias("y"),
+        )
+        axes = ["chart", "series"]
+        return distributions.scatter_grid(materialize(points), axes, [], SCATTER_BINS)
+
+    def products() -> DataFrame:
+        profiles, lookup = stored_profiles(spark, data_dir), segment_lookup(spark, data_dir)
+        points = attach_segments(profiles, lookup).select(
+            F.lit("products").alias("chart"),
+            F.col("segment").cast("string").alias("series"),
+            F.log10("total_quantity").alias("x"),
+            F.log10("avg_price").alias("y"),
+        )
+        return distributions.scatter_grid(points, ["chart"], ["series"], SCATTER_BINS)
+
+    return stack(in_parallel(spark, [lines, products]))
+
+
+def _recency_histogram(customers: DataFrame) -> DataFrame:
+    bins = distributions.histograms(cohorts.labelled(customers), {"recency": RECENCY_BINS}, [LABEL])
+    return bins.drop("measure").withColumnRenamed("n", "customers")
+
+
+def _medians_by_label(customers: DataFrame) -> DataFrame:
+    return cohorts.medians_by_label(customers, MEDIAN_FEATURES)
+
+
+def _feature_box_stats(customers: DataFrame) -> DataFrame:
+    return box_stats(cohorts.feature_values(customers, BOX_FEATURES), ["feature", LABEL])
+
+
+def _feature_densities(customers: DataFrame) -> DataFrame:
+    values = cohorts.feature_values(customers, DENSITY_FEATURES)
+    return distributions.densities(values, ["feature", LABEL], margin=3.0)
+
+
+def _feature_correlations(customers: DataFrame) -> DataFrame:
+    spends = [name for name in customers.columns if name.startswith("spend_cluster_")]
+    return distributions.correlations(customers, [*CORRELATED_COLUMNS, *spends])
+
+
+# The reports that can be made of any customer dataset.
+CUSTOMER_REPORTS = {
+    "class_balance": cohorts.class_balance,
+    "recency_histogram": _recency_histogram,
+    "medians_by_label": _medians_by_label,
+    "feature_box_stats": _feature_box_stats,
+    "feature_densities": _feature_densities,
+    "feature_correlations": _feature_correlations,
+}
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count churned and active customers, with the weights that even them out in training."""
     return cohorts.class_balance(customer_matrix(spark, data_dir))
@@ -117,33 +187,27 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin churned and active customers by their days of silence, on the same edges."""
-    customers = cohorts.labelled(customer_matrix(spark, data_dir))
-    bins = distributions.histograms(customers, {"recency": RECENCY_BINS}, split_by=[LABEL])
-    return bins.drop("measure").withColumnRenamed("n", "customers")
+    return _recency_histogram(customer_matrix(spark, data_dir))
 
 
 def medians_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the typical churned customer with the typical active one."""
-    return cohorts.medians_by_label(customer_matrix(spark, data_dir), MEDIAN_FEATURES)
+    return _medians_by_label(customer_matrix(spark, data_dir))
 
 
 def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot figures of five behaviour features for each label."""
-    values = cohorts.feature_values(customer_matrix(spark, data_dir), BOX_FEATURES)
-    return box_stats(values, ["feature", LABEL])
+    return _feature_box_stats(customer_matrix(spark, data_dir))
 
 
 def feature_densities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw smooth curves of tenure and order value for each label."""
-    values = cohorts.feature_values(customer_matrix(spark, data_dir), DENSITY_FEATURES)
-    return distributions.densities(values, ["feature", LABEL], margin=3.0)
+    return _feature_densities(customer_matrix(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the main features, segment spends and the label, to expose collinearity."""
-    customers = customer_matrix(spark, data_dir)
-    spends = [name for name in customers.columns if name.startswith("spend_cluster_")]
-    return distributions.correlations(customers, [*CORRELATED_COLUMNS, *spends])
+    return _feature_correlations(customer_matrix(spark, data_dir))
 
 
 def return_friction_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +215,7 @@ def return_friction_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.return_friction(customer_matrix(spark, data_dir))
 
 
+@releases_scratch
 def exploratory_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the sixteen exploratory reports, each under its own name, and count their rows.
 

@@ -268,3 +268,39 @@ EXPLORATORY_REPORT = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report, count(*) AS row_count FROM ({query})"
     for name, query in REPORTS.items()
 )
+
+
+def _axis(name: str) -> str:
+    """Where the shared range of an axis starts, how far it spans, and a point's bin on it."""
+    low, high = f"min({name}) OVER axes", f"max({name}) OVER axes"
+    return f"""if({high} - {low} <= 1e-9, 0.5, 0) AS {name}_pad, {low} - {name}_pad AS {name}_start,
+           {high} + {name}_pad - {name}_start AS {name}_span,
+           least(floor(50 * ({name} - {name}_start) / {name}_span + 1e-9), 49)::INT AS {name}_bin"""
+
+
+SCATTER_GRIDS = f"""
+WITH plotted AS (
+    FROM (
+        WITH {STANDARD}
+        SELECT 'lines' AS chart, if(quantity > 0, 'sale', 'return') AS series, series AS panel,
+               abs(quantity::DOUBLE) AS x,
+               if(quantity > 0, monetary_value, abs(monetary_value)) AS y
+        FROM standard WHERE quantity <> 0
+    )
+    UNION ALL
+    FROM (
+        WITH {PROFILES}
+        SELECT 'products', coalesce(segment, -1)::VARCHAR, '', log10(total_quantity),
+               log10(avg_price)
+        FROM product_totals LEFT JOIN product_segments USING (stock_code)
+    )
+),
+placed AS (
+    SELECT chart, series, {_axis("x")}, {_axis("y")}
+    FROM plotted WINDOW axes AS (PARTITION BY chart, panel)
+)
+SELECT chart, series, x_bin, y_bin,
+       x_start + x_span * x_bin / 50 AS x_low, x_start + x_span * (x_bin + 1) / 50 AS x_high,
+       y_start + y_span * y_bin / 50 AS y_low, y_start + y_span * (y_bin + 1) / 50 AS y_high,
+       count(*) AS points
+FROM placed GROUP BY ALL"""

@@ -1,5 +1,7 @@
 """Jobs that fit, explain and apply a single churn model."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.numbers import measured
 from ebbline.models import classifiers, explain, splitting
 from ebbline.models.classifiers import Candidate, fit_and_save, load_model, save_model, score
+from ebbline.models.drift import DriftBaseline
 from ebbline.models.encoding import FeatureEncoder
 from ebbline.models.tuning import Folds, tune
 from ebbline.operators import cohorts
@@ -21,9 +24,10 @@ from ebbline.schemas import CUSTOMER, LABEL, SEGMENT_LOOKUP, STANDARD_SEGMENTS
 from ebbline.session import in_parallel
 from ebbline.sources.csv_files import write_ranking
 from ebbline.sources.tables import literal_table, read_table, write_table
-from ebbline.sources.workspace import output_folder
+from ebbline.sources.workspace import output_folder, releases_scratch, scratch_scope
 
 CALLS_PER_COUNTRY = 20
+REASONS_PER_CUSTOMER = 3
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +43,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(spark, data_dir).select(CUSTOMER, LABEL, "split", "fold")
 
 
+@releases_scratch
 def preprocessing_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -58,6 +63,7 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureEncoder().fit(cohorts.labelled(customers)).entries(customers, CUSTOMER)
 
 
+@releases_scratch
 def logistic_odds_ratios(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -110,6 +116,7 @@ def boosted_churn_scores(
     return _split_scores(spark, data_dir, classifiers.PLAIN_BOOSTED, out)
 
 
+@releases_scratch
 def boosted_feature_gains(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -121,6 +128,13 @@ def boosted_feature_gains(
     return write_ranking(gains, "gain_rank", f"{out}/feature_gains")
 
 
+def _current_customers(spark: SparkSession, data_dir: str, lookup: DataFrame | None) -> DataFrame:
+    lines = segmented_lines(spark, data_dir, FEATURE_INPUTS, lookup)
+    dataset = customer_dataset(lines, Timeline.of(lines).snapshot(0))
+    return with_spend_columns(dataset, STANDARD_SEGMENTS)
+
+
+@releases_scratch
 def score_current_customers(
     spark: SparkSession,
     data_dir: str,
@@ -142,12 +156,8 @@ def score_current_customers(
             fit_and_save(matrix, classifiers.PLAIN_LOGISTIC, f"{out}/model")
         return load_model(spark, model_path or f"{out}/model")
 
-    def current_customers() -> DataFrame:
-        lines = segmented_lines(spark, data_dir, FEATURE_INPUTS, lookup)
-        dataset = customer_dataset(lines, Timeline.of(lines).snapshot(0))
-        return with_spend_columns(dataset, STANDARD_SEGMENTS)
-
-    model, customers = in_parallel(spark, [saved_model, current_customers])
+    current = partial(_current_customers, spark, data_dir, lookup)
+    model, customers = in_parallel(spark, [saved_model, current])
     scored = score(model, customers.drop(LABEL)).select(
         CUSTOMER, "recency", "frequency", "lifetime_spend", "probability", "prediction"
     )
@@ -160,3 +170,36 @@ def top_accounts_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     model = classifiers.fit_model(classifiers.training_set(customers), classifiers.PLAIN_LOGISTIC)
     accounts = customers.where(F.col(LABEL).isNull() & (measured(F.col("lifetime_spend")) > 0))
     return cohorts.top_spend_at_risk(score(model, accounts), CALLS_PER_COUNTRY)
+
+
+def churn_reasons(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Give the three features that most raise each customer's score under a saved logistic model.
+
+    Without ``model_path``, one is first fitted on the customer matrix and written to ``model``.
+    """
+    customers = customer_matrix(spark, data_dir)
+    if model_path is None:
+        model_path = f"{output_folder(spark, out_dir, 'churn_reasons')}/model"
+        with scratch_scope(spark):
+            fit_and_save(customers, classifiers.PLAIN_LOGISTIC, model_path)
+    return explain.top_reasons(load_model(spark, model_path), customers, REASONS_PER_CUSTOMER)
+
+
+@releases_scratch
+def feature_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tell which features of current customers have moved away from those of the training rows.
+
+    Writes the training rows' bins and shares to ``baseline``, and the result to ``drift``.
+    """
+    out = output_folder(spark, out_dir, "feature_drift")
+
+    def saved_baseline() -> DriftBaseline:
+        trained_on = cohorts.labelled(customer_matrix(spark, data_dir))
+        DriftBaseline.fit(trained_on).save(f"{out}/baseline")
+        return DriftBaseline.load(spark, f"{out}/baseline")
+
+    current = partial(_current_customers, spark, data_dir, None)
+    baseline, customers = in_parallel(spark, [saved_baseline, current])
+    return write_table(baseline.compare(customers), f"{out}/drift")

@@ -31,6 +31,13 @@ def require_path(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def copy_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Copy a small file or folder, such as a model, into an existing folder."""
+    copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    source, target = resolve(spark, path), resolve(spark, folder)
+    copier.copy(*source, *target, False, spark._jsc.hadoopConfiguration())
+
+
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that readers see either whole or not at all."""
     file_system, location = resolve(spark, path)

@@ -72,10 +72,15 @@ def test_the_feature_vector_equals_a_plain_encoding(spark, odd_dir):
     assert np.array(vectors) == pytest.approx(expected.to_numpy(), abs=1e-9)
 
 
-def test_free_text_is_not_taken_for_a_category(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 3)
-    with pytest.raises(SchemaMismatch, match="note has over 3 values"):
-        encoding.FeatureEncoder().fit(spark.range(4).selectExpr("string(id) AS note"))
+def test_thousands_of_categories_are_encoded_sparsely_and_learned(spark):
+    customers = spark.range(15_000).selectExpr(
+        "id AS customer_id", "string(id % 5000) AS town", "int(id % 2) AS is_churned"
+    )
+    model = classifiers.fit_model(classifiers.training_set(customers), classifiers.PLAIN_LOGISTIC)
+    row = model.stages[0].transform(customers).first()
+    assert (row.features.size, len(row.features.indices)) == (5_000, 1)
+    assert model.stages[0].feature_names[row.features.indices[0]] == f"cat__town_{row.town}"
+    assert score(model, customers).where("prediction <> is_churned").isEmpty()
 
 
 def test_training_needs_both_classes(spark, odd_dir):
@@ -209,6 +214,21 @@ def test_the_call_list_holds_each_countrys_riskiest_open_accounts(spark, medium_
         assert listed.spend_at_risk.is_monotonic_decreasing
 
 
+def test_reasons_are_the_three_largest_parts_of_the_log_odds(spark, fitted, odd_dir):
+    report, out = fitted["logistic_odds_ratios"]
+    reasons = training.churn_reasons(spark, odd_dir, model_path=f"{out}/model")
+    matrix, coefficients = matrix_of(odd_dir), dict(zip(report.feature, report.coefficient))
+    design = brute_force.encode(matrix[matrix.is_churned.isin([0, 1])], matrix)
+    expected = []
+    for customer, values in zip(matrix.customer_id, design.round(12).to_dict("records")):
+        present = [name for name, value in values.items() if value or name.startswith("num__")]
+        leaders = sorted(present, key=lambda name: (-coefficients[name] * values[name], name))[:3]
+        for rank, name in enumerate(leaders, start=1):
+            parts = values[name], coefficients[name], values[name] * coefficients[name]
+            expected.append((customer, rank, name, *parts))
+    assert_same_rows(reasons, expected)
+
+
 def test_streamed_scores_equal_batch_scores_across_a_restart(spark, tmp_path):
     rows = odd_customers()
     data, out = write_tables(tmp_path / "data", customer_matrix=rows[:150]), str(tmp_path / "out")
