@@ -56,8 +56,14 @@ WORD_HINTS = {
     "comments": "comment commentlist comments discussion disqus replies reply respond responses",
 }
 HINTS = tuple(TAG_HINTS | WORD_HINTS)
+_FRAMES = ("article", "main", "content")
 _NAMING = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_APPENDIX_TITLE = re.compile(
+    r"(\d+ |reader )?(comments?|responses|replies|leave a reply|related (articles|posts|stories)"
+    r"|kommentare|commentaires|comentarios)( \(\d+\))?:?",
+    re.IGNORECASE,
+)
 _TAG_START = re.compile("<[A-Za-z/!?]")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -199,11 +205,27 @@ class Pages:
         started = (self.index >= other).astype(int) + (self.index >= self.end[other])
         return (self.end > other) + started
 
+    def _containers(self, runs: np.ndarray) -> np.ndarray:
+        """For each node, the nearest of itself and its ancestors that holds several runs."""
+        nearest = np.where((runs > 1) | (self.parent < 0), self.index, self.parent)
+        while (nearest[nearest] != nearest).any():
+            nearest = nearest[nearest]
+        return nearest
+
+    def _appendices(self, containers: np.ndarray) -> np.ndarray:
+        """The nodes from a heading such as "3 comments" to the end of its container."""
+        titles = [node for node, text in self.texts.items() if _APPENDIX_TITLE.fullmatch(text)]
+        changes = np.zeros(len(containers) + 1, np.int64)
+        np.add.at(changes, titles, 1)
+        np.add.at(changes, self.end[containers[titles]], -1)
+        return np.cumsum(changes[:-1]) > 0
+
     def features(self) -> list[np.ndarray]:
         """One array per feature: density, hints, position among siblings and within the page."""
-        parent = np.where(self.parent < 0, self.index, self.parent)
-        grandparent, size = parent[parent], len(parent)
+        parent, size = np.where(self.parent < 0, self.index, self.parent), len(self.parent)
         chars, runs = self.below(self.chars), self.below(self.chars > 0)
+        container = self._containers(runs)
+        outer = container[parent[container]]
         has = {hint: self.hints >> bit & 1 > 0 for bit, hint in enumerate(HINTS)}
 
         def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -214,43 +236,46 @@ class Pages:
         wraps = (self.below(has["main"]) > 0) | (titled & (share(chars, chars[self.root]) > 0.5))
         for hint in ("header", "form", "chrome", "comments"):
             has[hint] &= ~wraps
-        has["noise"] = has["form"] | has["chrome"] | has["comments"]
         within = {hint: self.inside(marked) for hint, marked in has.items()}
-        quiet = within["noise"] == 0
+        noise = within["form"] + within["chrome"] + within["comments"] + self._appendices(container)
+        quiet = self.below(self.chars * (noise == 0)) > 0
 
         # Landmarks: the likeliest headline, and the container whose blocks hold most plain text.
         plain = (self.chars - self.links) * quiet
-        framed = (within["article"] + within["main"] + within["content"]) > 0
-        headline = self._best_of_page(has["title"] * quiet * (2 + 2 * framed - within["header"]))
-        votes = np.bincount(grandparent, plain, size) + 0.9 * np.bincount(parent, plain, size)
-        core = self._best_of_page(votes)
+        link_density, plain_below = share(self.below(self.links), chars), self.below(plain)
+        framed = sum(within[hint] for hint in _FRAMES) > 0
+        standing = 3 + 2 * framed + 3 * has["title"] - 2 * (within["header"] > 0) - 4 * link_density
+        headline = self._best_of_page((has["title"] | has["heading"]) * quiet * standing)
+        core = self._best_of_page(np.bincount(container, plain, size))
 
         siblings = np.bincount(parent, minlength=size)[parent]
-        alike = np.unique_all(parent << 32 | self.look)
-        link_density, plain_below = share(self.below(self.links), chars), self.below(plain)
+        looks = np.unique_all(parent << 32 | self.look)
+        alike = share(looks.counts[looks.inverse_indices], siblings)
         page_share = share(plain_below, plain_below[self.root])
-        holds = [self.below(has[hint] & quiet) > 0 for hint in ("article", "main", "content")]
+        holds = [self.below(has[hint] & (noise == 0)) > 0 for hint in _FRAMES]
         return [
             self.chars > 0,
             self.depth,
             np.log1p(chars),
             np.log1p(share(chars, runs)),
             np.log1p(share(chars, self.below(self.tags))),
-            np.log1p(share(chars, runs))[grandparent],
+            np.log1p(share(chars, runs))[container],
             share(chars, chars[parent]),
             share(plain_below, chars),
-            page_share,
-            page_share[grandparent],
-            *(link_density[up] for up in (self.index, parent, grandparent)),
+            runs[container],
+            *(page_share[up] for up in (self.index, container, outer)),
+            *(link_density[up] for up in (self.index, container, outer)),
+            self.below(has["heading"] & (link_density > 0.9))[container],
             siblings,
-            share(alike.counts[alike.inverse_indices], siblings),
+            alike,
+            alike[container],
+            self.inside((self.look == self.look[core]) & (parent == parent[core])),
             share(self.index - parent, self.end[parent] - parent),
+            quiet,
             *within.values(),
             *holds,
             *(held[self.root] for held in holds),
-            self._relation(headline),
-            self._relation(core),
-            self._relation(parent[core]),
+            *map(self._relation, (headline, container[headline], core, outer[core])),
             self.depth[headline] - self.inside(self._relation(headline) == 1),
         ]
 

@@ -21,7 +21,8 @@ class _PageMaker:
     def __init__(self, draw: random.Random) -> None:
         self.draw, self.blocks = draw, []
         self.semantic, self.named = draw.choice([(1, 0), (1, 0.8), (0.5, 1), (0, 1), (0, 0)])
-        self.scale = draw.choice([0.1, 0.3, 1, 1, 2]) if self.semantic or self.named else 1.5
+        self.scale = draw.choice([0.1, 0.3, 1, 1, 2]) if self.semantic or self.named else 1
+        self.wrapping = draw.choice(["{}"] * 8 + ["<div>{}</div>", "<div><div>{}</div></div>"])
 
     def maybe(self, chance: float) -> bool:
         return self.draw.random() < chance
@@ -63,12 +64,27 @@ class _PageMaker:
         inner = f"<h3>{self.words(3)}</h3>" * self.maybe(0.6) + self.links(9)
         return self.part("aside", ("related", "share-bar", "recommended"), inner)
 
+    def cards(self) -> str:
+        tag = "article" if self.maybe(self.semantic) else "div"
+
+        def card() -> str:
+            return f'<{tag}><h2><a href="/">{self.words(8)}</a></h2>{self.loose(30)}</{tag}>'
+
+        return self.unmarked_at_times(("related", "teaser"), self.some(card, 4))
+
+    def unmarked_at_times(self, names, inner: str) -> str:
+        tag = self.draw.choice(["div", "section"])
+        return f"<{tag}>{inner}</{tag}>" if self.maybe(0.35) else self.part("div", names, inner)
+
     def form(self) -> str:
         return f"<form>{self.loose(20)}<label>{self.words(2)}</label><input></form>"
 
     def masthead(self) -> str:
         tag = self.draw.choice(["h1", "div", "p"])
-        inner = f"<{tag}>{self.words(3)}</{tag}>" + self.loose(10) * self.maybe(0.4)
+        name = self.draw.choice(["{}", '<a href="/">{}</a>']).format(self.words(3))
+        inner = f"<{tag}>{name}</{tag}>" + self.loose(10) * self.maybe(0.4)
+        if self.maybe(0.2):
+            return f"<div>{inner}</div>"
         return self.part("header", ("site-header", "masthead"), inner + self.some(self.menu, 1, 0))
 
     def sidebar(self) -> str:
@@ -79,15 +95,18 @@ class _PageMaker:
         inner = self.loose(30) + self.links(2) * self.maybe(0.4)
         return self.part("footer", ("footer", "copyright"), inner)
 
-    def comments(self) -> str:
+    def comments(self, apart: bool = True) -> str:
         tag = "article" if self.maybe(self.semantic / 3) else "div"
 
         def comment() -> str:
-            author = f'<div><a href="/">{self.words(2)}</a></div>' * signed
+            author = signature.format(self.words(2))
             return f"<{tag}>{author}{self.some(lambda: f'<p>{self.words(60)}</p>', 2)}</{tag}>"
 
-        signed = self.maybe(0.7) or not (self.semantic or self.named)
-        inner = f"<h3>{self.words(2)}</h3>" * self.maybe(0.5) + self.some(comment, 6)
+        signature = self.draw.choice(["", "<b>{}</b>", '<div><a href="/">{}</a></div>'])
+        title = self.draw.choice(["", f"<h3>{self.words(2)}</h3>", "<h2>Comments</h2>"])
+        inner = title + self.some(comment, 6)
+        if apart:
+            return self.unmarked_at_times(_COMMENT_NAMES, inner)
         return self.part("div", _COMMENT_NAMES, inner)
 
     def block(self, tag: str, most: float) -> str:
@@ -104,7 +123,7 @@ class _PageMaker:
 
         marked = 2 * bool(self.semantic or self.named)
         makers = {
-            lambda: self.block(paragraph, 90 * self.scale): 36,
+            lambda: self.wrapping.format(self.block(paragraph, 90 * self.scale)): 36,
             lambda: self.block(self.draw.choice(["h2", "h3"]), 6): 3,
             lambda: self.block("pre", 30): 1,
             lambda: f"<ul>{self.some(lambda: self.block('li', 14), 4, 2)}</ul>": 2,
@@ -117,27 +136,38 @@ class _PageMaker:
         }
         return self.draw.choices(list(makers), list(makers.values()))[0]()
 
+    def interrupted(self, title: str, first: str, second: str) -> str:
+        """An article in two like containers, with a notice between them."""
+        start = f'<div class="{self.draw.choice(_ARTICLE_NAMES)}">'
+        opening = self.draw.choice([title + start, start + title])
+        parts = f"{opening}{first}</div>{self.notice()}{start}{second}</div>"
+        return self.draw.choice([parts, f"<div>{parts}</div>"])
+
     def article(self) -> str:
         marked = self.semantic or self.named
-        title = self.block("h1", 10) if self.maybe(0.9) else ""
+        title = self.block(self.draw.choice(["h1"] * 4 + ["h2"]), 10) if self.maybe(0.9) else ""
         if self.maybe(0.3):
             title = self.part("header", ("entry-header", "headline"), title)
         paragraph = self.draw.choice(["p", "p", "p", "div"])
-        count = self.draw.choice([0, 1, 1, 2, 4, 8, 14] if marked else [4, 8, 14])
+        count = self.draw.choice([0, 1, 1, 2, 4, 8, 14] if marked else [2, 4, 8, 14])
         body = self.some(lambda: self.passage(paragraph), count, count)
+        if self.named and self.maybe(0.2):
+            return self.interrupted(title, body, self.some(lambda: self.passage(paragraph), 8))
         if self.maybe(0.4):
             body = self.part("div", _ARTICLE_NAMES, body)
-        for extra in (self.footer, self.comments):
+        for extra in (self.footer, lambda: self.comments(apart=False)):
             body += extra() if marked and self.maybe(0.15) else ""
-        if self.maybe(0.1):
-            return self.part("main", ("main",), title + self.part("div", _ARTICLE_NAMES, body))
+        if self.maybe(0.15):
+            inner = title + self.part("div", _ARTICLE_NAMES, body)
+            return self.part(self.draw.choice(["main", "div"]), ("main", "column"), inner)
         return self.part(self.draw.choice(["article"] * 4 + ["main"]), _ARTICLE_NAMES, title + body)
 
     def optional(self, *makers) -> str:
         return "".join(make() for make in makers if self.maybe(0.5))
 
     def page(self) -> str:
-        column = self.article() + self.optional(self.teasers, self.comments)
+        more = [self.teasers, self.cards]
+        column = self.article() + self.optional(self.draw.choice(more), self.comments)
         if self.maybe(0.4):
             column = self.part("main", ("main", "content"), self.optional(self.notice) + column)
         columns = [column, self.optional(self.sidebar)]
@@ -147,7 +177,7 @@ class _PageMaker:
             + self.draw.choice(_LAYOUTS).format(*columns)
             + self.optional(self.form, self.footer, self.footer)
         )
-        if self.semantic == 1 and self.maybe(0.3):
+        for _ in range(self.draw.choice([0, 0, 1, 2])):
             unmarked = f"<div>{self.loose(50)}</div>"
             body = self.draw.choice([body + unmarked, unmarked + body])
         for _ in range(self.draw.choice([0, 0, 1, 2])):

@@ -72,7 +72,7 @@ class Extractor:
 
 
 @cache
-def default_extractor(spark: SparkSession, pages: int = 800, seed: int = 42) -> Extractor:
+def default_extractor(spark: SparkSession, pages: int = 1000, seed: int = 42) -> Extractor:
     """An extractor fitted, once per session, to `made_up_pages`."""
     layout = {"html": "string", "text": "string"}
     return Extractor.fit(literal_table(spark, made_up_pages(pages, seed), layout))

@@ -33,6 +33,11 @@ LAYOUTS = {
         <p>{THREE}</p></div><div>All rights reserved. <a href="/terms">Terms</a></div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>Tides &amp; times</h1><p>{ONE}<p>{TWO}
         <p>{THREE}<tr><td><a href="/contact">Contact</a></table>""",
+    "unmarked extras": f"""<main><article><h1>Tides &amp; times</h1><p>{ONE}<p>{TWO}<p>{THREE}
+        </article><div><article><h2><a href="/next">Next</a></h2><p>{OTHER}</article></div>
+        <section><h2>2 comments</h2><p>{OTHER} {OTHER}<p>{OTHER} {OTHER}</section></main>""",
+    "interrupted": f"""<ul>{LINKS}</ul><div class="story"><h2>Tides &amp; times</h2><p>{ONE}<p>{TWO}
+        </div><div class="promo">{OTHER}</div><div class="story"><p>{THREE}</div>""",
     "in a form": f"""<form><nav><ul>{LINKS}</ul></nav><div id="content"><h1>Tides &amp; times</h1>
         <p>{ONE}</p><blockquote>{TWO}</blockquote><ul><li>{THREE}</ul></div></form>""",
 }
