@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole texts, with a vocabulary that marks word ends.
 
-The driver reads the vocabulary and broadcasts it; its size does not depend on the corpus. Each
+The vocabulary is read once and travels with the job; its size does not depend on the corpus. Each
 task reduces a piece of its texts to distinct words, merges those (see `bpe_merges`) and gathers
 the tokens back into text order. Nothing is shuffled.
 """
@@ -126,8 +126,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null, empty and blank texts have no tokens. Rows are encoded one by one, repeated or not. Other
     columns are kept, null or not; one named ``token_ids`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    ids = map_texts(text_of(), lambda texts: shared.value.encode(texts), "array<int>", _PIECE_BYTES)
+    ids = map_texts(text_of(), vocabulary.encode, "array<int>", _PIECE_BYTES)
     return docs.withColumn("token_ids", ids)
 
 
@@ -136,11 +135,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, readable: bool = False) -> D
 
     Null lists and null ids decode to nothing. An id outside the vocabulary is an error.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        return shared.value.restore(ids) if readable else shared.value.spell(ids)
+        return vocabulary.restore(ids) if readable else vocabulary.spell(ids)
 
     ids = F.coalesce(F.array_compact("token_ids"), F.array().cast("array<int>"))
     return rows.withColumn("decoded", decoded(ids))
@@ -148,11 +146,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, readable: bool = False) -> D
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`encode` and then `decode`, in one pass through one Python worker."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def there_and_back(texts: pa.Array) -> pa.StructArray:
-        ids = shared.value.encode(texts)
-        return pa.StructArray.from_arrays([ids, shared.value.spell(ids)], ["token_ids", "decoded"])
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.spell(ids)], ["token_ids", "decoded"])
 
     kind = "struct<token_ids: array<int>, decoded: string>"
     both = map_texts(text_of(), there_and_back, kind, _PIECE_BYTES)

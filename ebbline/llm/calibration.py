@@ -25,7 +25,7 @@ def best_thresholds(scored: DataFrame, beta: float) -> dict:
 
     Best means the highest F-score, with recall weighing ``beta`` times as much as precision. The
     threshold lies midway to the next lower score seen. All rows count, and only a histogram of
-    them reaches the driver. A group without both labels gets no entry.
+    them is collected. A group without both labels gets no entry.
     """
     counts = scored.groupBy("group", F.floor(F.col("score") * _BINS))
     histograms = defaultdict(list)

@@ -6,7 +6,7 @@ one consistent choice per page. Pages are parsed where they are read; nothing is
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,15 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"features": features, "label": pages.below(wanted)[filled] > 0})
 
 
+def _main_texts(htmls: pa.Array, trees: Sequence[Tree]) -> pa.Array:
+    pages = Pages(htmls.to_pylist())
+    log_odds = total(trees, pages.features()) * (pages.below(pages.chars) > 0)
+    kept = np.flatnonzero(pages.decode(log_odds) & (pages.chars > 0))
+    blocks = pa.array([pages.texts[node] for node in kept.tolist()], pa.string())
+    counts = np.bincount(pages.page[kept], minlength=len(htmls))
+    return pc.binary_join(as_lists(blocks, counts), "\n")
+
+
 @dataclass(frozen=True)
 class Extractor:
     """Boosted trees over `Pages.features`."""
@@ -52,14 +61,6 @@ class Extractor:
         nodes = known.mapInArrow(_labelled_nodes, "features array<double>, label boolean")
         return cls(fit_boosted(nodes, trees, depth, max_rows))
 
-    def _main_texts(self, htmls: pa.Array) -> pa.Array:
-        pages = Pages(htmls.to_pylist())
-        log_odds = total(self.trees, pages.features()) * (pages.below(pages.chars) > 0)
-        kept = np.flatnonzero(pages.decode(log_odds) & (pages.chars > 0))
-        blocks = pa.array([pages.texts[node] for node in kept.tolist()], pa.string())
-        counts = np.bincount(pages.page[kept], minlength=len(htmls))
-        return pc.binary_join(as_lists(blocks, counts), "\n")
-
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add or replace ``text``: the article's blocks from the whole ``html``, one per line.
 
@@ -68,7 +69,8 @@ class Extractor:
         empty or without an article gives the empty text. Each row is handled on its own, so
         repeated rows fare alike, other columns are kept, and an empty table stays empty.
         """
-        return pages.withColumn("text", map_texts(text_of("html"), self._main_texts, "string"))
+        main_texts = partial(_main_texts, trees=self.trees)
+        return pages.withColumn("text", map_texts(text_of("html"), main_texts, "string"))
 
 
 @cache

@@ -8,7 +8,8 @@ threshold. Texts are never shuffled.
 
 import string
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 from operator import eq, itemgetter
 
@@ -45,6 +46,8 @@ _NON_LETTERS = (string.digits + string.punctuation).encode()
 _PRIOR_WORDS, _PRIOR_CHARS = 20, 100
 # Losing a good document counts for more than keeping a bad one.
 _RECALL_WEIGHT = 0.5
+# Walking the forest costs nearly the same for few rows as for many.
+_JUDGED_BYTES = 16 << 20
 
 
 def _occurrences(text: bytes, characters: bytes) -> int:
@@ -99,6 +102,19 @@ def _shares(counts: dict[str, np.ndarray]) -> list[np.ndarray]:
     ]
 
 
+def _anomaly(forest: IsolationForest) -> Column:
+    @F.arrow_udf("double")
+    def anomaly(statistics: pa.Array) -> pa.Array:
+        return pa.array(forest.anomaly(_shares(_columns(statistics))))
+
+    return anomaly(F.struct(*STATISTICS))
+
+
+def _passes(texts: pa.Array, forest: IsolationForest, threshold: float) -> pa.Array:
+    counts = _columns(_statistics(texts))
+    return pa.array(~_base_failed(counts) & (forest.anomaly(_shares(counts)) < threshold))
+
+
 def rule_statistics(docs: DataFrame) -> DataFrame:
     """For each row, its ``doc_id`` and these counts over its whole text; all 0 if that is null.
 
@@ -146,37 +162,25 @@ class QualityFilter:
         lot = F.xxhash64(F.lit(seed), *STATISTICS)
         sample = ordinary.orderBy(lot).limit(trees * rows_per_tree).toArrow()
         shares = np.column_stack(_shares({name: sample[name].to_numpy() for name in STATISTICS}))
-        untuned = cls(IsolationForest.grow(shares, trees, rows_per_tree, seed))
+        forest = IsolationForest.grow(shares, trees, rows_per_tree, seed)
 
         scored = rows.dropna(subset=["label"]).select(
-            F.lit("all").alias("group"), untuned._anomaly().alias("score"), "label"
+            F.lit("all").alias("group"), _anomaly(forest).alias("score"), "label"
         )
         threshold = best_thresholds(scored, _RECALL_WEIGHT).get("all", DEFAULT_THRESHOLD)
-        return replace(untuned, threshold=max(threshold, LOWEST_THRESHOLD))
-
-    def _anomaly(self) -> Column:
-        @F.arrow_udf("double")
-        def anomaly(statistics: pa.Array) -> pa.Array:
-            return pa.array(self.forest.anomaly(_shares(_columns(statistics))))
-
-        return anomaly(F.struct(*STATISTICS))
+        return cls(forest, max(threshold, LOWEST_THRESHOLD))
 
     def verdicts(self, statistics: DataFrame) -> DataFrame:
         """Add ``anomaly``, ``base_failed`` and ``kept`` to `rule_statistics`."""
         scored = statistics.withColumns(
-            {"anomaly": self._anomaly(), "base_failed": _base_failed(statistics)}
+            {"anomaly": _anomaly(self.forest), "base_failed": _base_failed(statistics)}
         )
         return scored.withColumn("kept", ~scored.base_failed & (scored.anomaly < self.threshold))
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that pass, with all their columns. Counting again spares a join of texts."""
-
-        def passes(texts: pa.Array) -> pa.Array:
-            counts = _columns(_statistics(texts))
-            ordinary = self.forest.anomaly(_shares(counts)) < self.threshold
-            return pa.array(ordinary & ~_base_failed(counts))
-
-        return docs.where(map_texts(text_of(), passes, "boolean", limit=16 << 20))
+        passes = partial(_passes, forest=self.forest, threshold=self.threshold)
+        return docs.where(map_texts(text_of(), passes, "boolean", _JUDGED_BYTES))
 
 
 def assess(docs: DataFrame, labels: DataFrame) -> DataFrame:

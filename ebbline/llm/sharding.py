@@ -4,7 +4,7 @@ Documents are ordered by a hash of their text and then of their id, which shuffl
 puts equal texts side by side. Quantiles of a size-weighted sample cut that order into many small
 ranges. The ranges are then measured exactly, and overfull ones are sampled and cut again. A shard
 is a run of consecutive ranges, and rows are numbered range by range, so no task sorts a shard.
-The driver holds the samples and one line per range: both depend on the parameters only.
+Only the samples and one line per range are collected; their size follows from the parameters.
 """
 
 from collections import defaultdict

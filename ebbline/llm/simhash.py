@@ -8,6 +8,7 @@ as it takes. Buckets are compared by `bit_planes`, and give a spanning forest, n
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
@@ -24,6 +25,17 @@ from ebbline.operators.joins import broadcast_stored, lookup_join, stack
 from ebbline.sources.workspace import materialize
 
 
+def _fingerprints(texts: pa.Array, shingle_words: int, seed: int) -> pa.Array:
+    majorities = np.zeros((len(texts), BITS), bool)
+    for row, text in enumerate(texts.to_pylist()):
+        words = text.lower().split()
+        offsets = range(min(shingle_words, len(words)))
+        shingles = map(b" ".join, zip(*(islice(words, first, None) for first in offsets)))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), np.uint64)
+        majorities[row] = bits_of(hashes).sum(axis=0, dtype=np.int32) > len(hashes) // 2
+    return pa.array(np.packbits(majorities, bitorder="little").view(np.int64))
+
+
 def _refinements(mask: int, radius: int) -> list[int]:
     """Wider masks, as signed longs, on one of which any close pair that agrees on this one does."""
     free = [bit for bit in range(BITS) if not mask >> bit & 1]
@@ -43,6 +55,16 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarr
     yield prints, np.array([len(prints)])
 
 
+def _forests(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect what the close pairs of these buckets connect, at most one per row."""
+    for prints, sizes in _whole_buckets(batches):
+        pairs = close_pairs(prints.view(np.uint64), np.repeat(np.cumsum(sizes), sizes), radius)
+        roots = prints[local_roots(len(prints), *pairs)]
+        tied = prints != roots
+        high, low = np.maximum(prints, roots)[tied], np.minimum(prints, roots)[tied]
+        yield pa.record_batch({"high": high, "low": low})
+
+
 @dataclass(frozen=True)
 class SimHash:
     """Fingerprints of ``shingle_words``-word shingles, which link at ``radius`` bits or fewer.
@@ -59,22 +81,13 @@ class SimHash:
     bucket_limit: int = 2048
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.radius < 0 or self.bucket_limit < 2**self.radius:
-            raise ValueError("need shingle_words >= 1, radius >= 0 and bucket_limit >= 2 ** radius")
-
-    def _fingerprints(self, texts: pa.Array) -> pa.Array:
-        majorities = np.zeros((len(texts), BITS), bool)
-        for row, text in enumerate(texts.to_pylist()):
-            words = text.lower().split()
-            offsets = range(min(self.shingle_words, len(words)))
-            shingles = map(b" ".join, zip(*(islice(words, first, None) for first in offsets)))
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(self.seed)), "u8")
-            majorities[row] = bits_of(hashes).sum(axis=0, dtype=np.int32) > len(hashes) // 2
-        return pa.array(np.packbits(majorities, bitorder="little").view(np.int64))
+        if self.shingle_words < 1 or not 0 <= self.radius < BITS:
+            raise ValueError(f"shingle_words must be positive, and radius from 0 to {BITS - 1}")
 
     def fingerprint(self) -> Column:
         """The majority vote, bit by bit, of the hashes of all shingles of ``text``, as a long."""
-        return map_texts(text_of().cast("binary"), self._fingerprints, "long")
+        vote = partial(_fingerprints, shingle_words=self.shingle_words, seed=self.seed)
+        return map_texts(text_of().cast("binary"), vote, "long")
 
     def _buckets(self, prints: DataFrame) -> DataFrame:
         """Each distinct fingerprint in enough buckets of bounded size to meet all close ones."""
@@ -85,7 +98,8 @@ class SimHash:
             keyed = crowd.select(
                 "fingerprint", F.explode(F.expr(f"map({', '.join(choices)})[mask]")).alias("mask")
             ).withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-            sizes = keyed.groupBy("mask", "key").count()
+            divisible = keyed.where(BITS - F.bit_count("mask") > self.radius)
+            sizes = divisible.groupBy("mask", "key").count()
             overfull = materialize(sizes.where(F.col("count") > self.bucket_limit))
             masks = {row.mask for row in overfull.select("mask").distinct().collect()}
             if not masks:
@@ -94,15 +108,6 @@ class SimHash:
             settled.append(keyed.join(overfull, ["mask", "key"], "left_anti"))
             crowd = materialize(keyed.join(overfull, ["mask", "key"], "left_semi"))
 
-    def _forests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for prints, sizes in _whole_buckets(batches):
-            ends = np.repeat(np.cumsum(sizes), sizes)
-            pairs = close_pairs(prints.view(np.uint64), ends, self.radius)
-            roots = prints[local_roots(len(prints), *pairs)]
-            tied = prints != roots
-            high, low = np.maximum(prints, roots)[tied], np.minimum(prints, roots)[tied]
-            yield pa.record_batch({"high": high, "low": low})
-
     def _with_hubs(self, docs: DataFrame, identity: Column) -> DataFrame:
         """Each row's ``identity`` and ``fingerprint``, and its group's least one as ``hub``."""
         rows = materialize(
@@ -112,7 +117,7 @@ class SimHash:
             self._buckets(materialize(rows.select("fingerprint").distinct()))
             .repartition("mask", "key")
             .sortWithinPartitions("mask", "key")
-            .mapInArrow(self._forests, "high long, low long")
+            .mapInArrow(partial(_forests, radius=self.radius), "high long, low long")
         )
         hubs = connected_components(links).withColumnRenamed("node", "fingerprint")
         linked = rows.join(hubs, "fingerprint", "left")
