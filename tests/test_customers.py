@@ -96,7 +96,7 @@ def test_repeat_buyers_need_two_invoices_and_gaps_need_two_times(spark, tmp_path
     data = write_tables(tmp_path, invoice_lines=rows, product_segments=EDGE_SEGMENTS)
     lines = segmented_lines(spark, data)
     assert_same_rows(cadence.purchase_cadence(lines), [(0, 1, 0, None, None, None)])
-    assert_same_rows(cadence.repeat_sales(lines).select("invoice"), [("1",), ("2",)])
+    assert_same_rows(customers.repeat_buyer_sales(spark, data).select("invoice"), [("1",), ("2",)])
 
 
 def test_the_derived_policy_is_written(spark, small_dir, tmp_path):
