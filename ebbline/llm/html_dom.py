@@ -240,13 +240,15 @@ class Pages:
         noise = within["form"] + within["chrome"] + within["comments"] + self._appendices(container)
         quiet = self.below(self.chars * (noise == 0)) > 0
 
-        # Landmarks: the likeliest headline, and the container whose blocks hold most plain text.
+        # Landmarks: the likeliest headline, and the container with the most plain text near it.
         plain = (self.chars - self.links) * quiet
         link_density, plain_below = share(self.below(self.links), chars), self.below(plain)
         framed = sum(within[hint] for hint in _FRAMES) > 0
         standing = 3 + 2 * framed + 3 * has["title"] - 2 * (within["header"] > 0) - 4 * link_density
         headline = self._best_of_page((has["title"] | has["heading"]) * quiet * standing)
-        core = self._best_of_page(np.bincount(container, plain, size))
+        trust = (1 + 30 * framed) * (1 + 2 * (self._relation(container[headline]) == 2))
+        votes = plain * trust * (within["header"] == 0)
+        core = self._best_of_page(np.bincount(container, votes, size))
 
         siblings = np.bincount(parent, minlength=size)[parent]
         looks = np.unique_all(parent << 32 | self.look)
@@ -260,10 +262,12 @@ class Pages:
             np.log1p(share(chars, runs)),
             np.log1p(share(chars, self.below(self.tags))),
             np.log1p(share(chars, runs))[container],
-            share(chars, chars[parent]),
+            share(chars * siblings, chars[parent]),
             share(plain_below, chars),
             runs[container],
-            *(page_share[up] for up in (self.index, container, outer)),
+            share(self.below(plain > 0), runs)[container],
+            page_share[container],
+            page_share[outer],
             *(link_density[up] for up in (self.index, container, outer)),
             self.below(has["heading"] & (link_density > 0.9))[container],
             siblings,
@@ -275,6 +279,7 @@ class Pages:
             *within.values(),
             *holds,
             *(held[self.root] for held in holds),
+            framed | (sum(holds) > 0) | (sum(holds)[self.root] == 0),
             *map(self._relation, (headline, container[headline], core, outer[core])),
             self.depth[headline] - self.inside(self._relation(headline) == 1),
         ]

@@ -149,7 +149,7 @@ class _PageMaker:
         if self.maybe(0.3):
             title = self.part("header", ("entry-header", "headline"), title)
         paragraph = self.draw.choice(["p", "p", "p", "div"])
-        count = self.draw.choice([0, 1, 1, 2, 4, 8, 14] if marked else [2, 4, 8, 14])
+        count = self.draw.choice([0, 1, 1] * bool(marked) + [2, 2, 4, 4, 8, 8, 14, 40])
         body = self.some(lambda: self.passage(paragraph), count, count)
         if self.named and self.maybe(0.2):
             return self.interrupted(title, body, self.some(lambda: self.passage(paragraph), 8))

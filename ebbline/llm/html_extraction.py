@@ -54,7 +54,7 @@ class Extractor:
 
     @classmethod
     def fit(
-        cls, pages: DataFrame, trees: int = 24, depth: int = 6, max_rows: int = 200_000
+        cls, pages: DataFrame, trees: int = 24, depth: int = 7, max_rows: int = 200_000
     ) -> "Extractor":
         """Learn from ``html`` and its main ``text``, a block per line; from ``max_rows`` nodes."""
         known = pages.select(text_of("html").alias("html"), text_of().alias("text"))
@@ -74,7 +74,7 @@ class Extractor:
 
 
 @cache
-def default_extractor(spark: SparkSession, pages: int = 1000, seed: int = 42) -> Extractor:
+def default_extractor(spark: SparkSession, pages: int = 1400, seed: int = 42) -> Extractor:
     """An extractor fitted, once per session, to `made_up_pages`."""
     layout = {"html": "string", "text": "string"}
     return Extractor.fit(literal_table(spark, made_up_pages(pages, seed), layout))

@@ -80,7 +80,7 @@ def fit_boosted(examples: DataFrame, count: int, depth: int, max_rows: int) -> l
         rows = (
             sample.select("lot", array_to_vector("features").alias("features"), "label")
             .withColumn("label", F.col("label").cast("double"))
-            .repartition(_FIT_PARTITIONS)
+            .repartition(_FIT_PARTITIONS, "lot")
             .sortWithinPartitions("lot")
         )
         model = BoostedClassifier(

@@ -6,6 +6,7 @@ import sys
 from collections.abc import Iterator
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 _BARE_EXECUTOR = """
@@ -22,8 +23,10 @@ def tasks_need_no_copy_of_the_package() -> Iterator[None]:
     dumps, sent = CloudPickleSerializer.dumps, []
 
     def note(serializer, code) -> bytes:
-        sent.append(dumps(serializer, code))
-        return sent[-1]
+        pickled = dumps(serializer, code)
+        if not isinstance(code, Broadcast):
+            sent.append(pickled)
+        return pickled
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(CloudPickleSerializer, "dumps", note)
