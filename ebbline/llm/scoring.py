@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ebbline.llm.batches import list_lengths, pieces, sum_runs
@@ -22,9 +22,9 @@ from ebbline.llm.ppm import ByteModel, count_grams, grams_of, normalize
 from ebbline.operators.joins import stack
 from ebbline.sources.workspace import materialize, materialized
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 SMOOTHING = 0.1
-_WORD_PIECE_BYTES = 8 << 20
+_WORD_PIECE_BYTES = 6 << 20
 _SCORES = """doc_id long, n_tokens long, n_known long, base_score double, score double,
     bits_per_byte double"""
 
@@ -85,6 +85,12 @@ def _score_block(block: pa.Table, known: pa.Table, order: int, mass: float) -> p
     return pa.table({name: part[name] for part in parts for name in part.column_names})
 
 
+def _by_block(rows: DataFrame) -> GroupedData:
+    """Blocks are dealt to tasks in turn; by hash, some tasks would get several and others none."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, "block").groupBy("block")
+
+
 def _binary_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_of().cast("binary").alias("text"))
 
@@ -124,7 +130,7 @@ class LanguageModel:
 
         count = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
         number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        blocks = texts.withColumn("block", number).groupBy("block")
+        blocks = _by_block(texts.withColumn("block", number))
 
         # The three uses of the blocks are planned alike, so Spark shuffles the texts only once.
         tokens = blocks.applyInArrow(_tokens_needed, "block int, token binary")
@@ -135,7 +141,7 @@ class LanguageModel:
                 grams.join(log10.withColumnRenamed("log10", "value"), "gram"),
             ]
         )
-        scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        scores = blocks.cogroup(_by_block(answers)).applyInArrow(
             lambda block, known: _score_block(block, known, order, mass), _SCORES
         )
         return scores.withColumn("train_tokens", F.lit(seen).cast("long"))
