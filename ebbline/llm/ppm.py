@@ -5,12 +5,12 @@ a byte with the ``order`` bytes before it, packed into a long. Once the model is
 code length depends on its gram alone, so the trie is walked once per distinct gram, by joins.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,23 +21,36 @@ ALPHABET = 256
 MAX_ORDER = 6
 # Two bytes that UTF-8 never uses: one fills the context of a text's start, one marks its end.
 START, END = b"\xfe", b"\xff"
+_FOLDED = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace)).lower()
+
+
+def _normalized(text: bytes) -> bytes:
+    spaced = text.translate(_FOLDED).strip()
+    if b"  " in spaced:
+        spaced = b" ".join(spaced.split())
+    return spaced and spaced + b" "
 
 
 def normalize(texts: pa.Array) -> pa.Array:
     """Each text as bytes, with A to Z lowered and every word followed by exactly one space."""
-    spaced = [b" ".join([*text.lower().split(), b""]) for text in texts.to_pylist()]
-    return pa.array(spaced, pa.binary())
+    return pa.array(map(_normalized, texts.to_pylist()), pa.binary())
 
 
 def grams_of(normalized: pa.Array, order: int) -> np.ndarray:
     """The gram of every byte of the texts and of each text's end mark, in order."""
-    lead = START * 7
-    stream = lead + (END + lead).join(normalized.to_pylist()) + END
-    windows = np.ndarray(len(stream) - len(lead), ">i8", stream, strides=(1,))
-    coded = np.ones(len(windows), bool)
-    ends = np.cumsum(pc.binary_length(normalized).to_numpy()[:-1] + 1 + len(lead))
-    coded[ends[:, None] - np.arange(1, len(lead) + 1)] = False
-    return windows.astype(np.int64)[coded] & (ALPHABET ** (order + 1) - 1)
+    windows = [
+        np.ndarray(len(text) + 1, ">i8", START * 7 + text + END, strides=(1,))
+        for text in normalized.to_pylist()
+    ]
+    grams = np.concatenate(windows, dtype=np.int64)
+    grams &= ALPHABET ** (order + 1) - 1
+    return grams
+
+
+def _tally(grams: np.ndarray) -> pa.Table:
+    grams.sort()
+    firsts = np.r_[0, np.flatnonzero(grams[1:] != grams[:-1]) + 1]
+    return pa.table({"gram": grams[firsts], "count": np.diff(firsts, append=len(grams))})
 
 
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
@@ -45,12 +58,12 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch["text"]):
-                counts = pc.value_counts(grams_of(normalize(piece), order))
-                yield pa.record_batch(counts.flatten(), ["gram", "count"])
+            parts = [_tally(grams_of(normalize(piece), order)) for piece in pieces(batch["text"])]
+            groups = pa.concat_tables(parts).group_by("gram", use_threads=False)
+            yield from groups.aggregate([("count", "sum")]).to_batches()
 
-    partial = texts.select("text").mapInArrow(tally, "gram long, count long")
-    return partial.groupBy("gram").agg(F.sum("count").alias("count"))
+    partial = texts.select("text").mapInArrow(tally, "gram long, count_sum long")
+    return partial.groupBy("gram").agg(F.sum("count_sum").alias("count"))
 
 
 def _suffix(gram: str, order: Column) -> Column:
