@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.batches import as_lists, map_texts
+from ebbline.llm.batches import as_lists, list_lengths, map_texts, pieces
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -100,6 +100,17 @@ class OrderMinHash:
         """The signature of a whole text, as an array of integers. Null counts as empty."""
         return map_texts(F.coalesce(text, F.lit("")), self._signatures, "array<int>")
 
+    def signatures(self, *texts: Column) -> Column:
+        """An array of the `signature` of each text; texts that recur in a batch are signed once."""
+
+        @F.arrow_udf("array<array<int>>")
+        def sign(rows: pa.Array) -> pa.Array:
+            coded = rows.flatten().dictionary_encode()
+            signed = pa.concat_arrays(list(map(self._signatures, pieces(coded.dictionary))))
+            return as_lists(signed.take(coded.indices), list_lengths(rows))
+
+        return sign(F.array(*(F.coalesce(text, F.lit("")) for text in texts)))
+
 
 def with_signatures(docs: DataFrame, scheme: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Add each row's ``signature``, without a shuffle.
