@@ -138,7 +138,12 @@ class SimHash:
         identity = F.struct(
             F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(text_of()).alias("text_hash")
         )
-        name = spare_name(docs, "identity")
-        keepers = self._with_hubs(docs, identity).groupBy("hub").agg(F.min("identity").alias(name))
-        distinct = docs.withColumn(name, identity).dropDuplicates([name])
-        return distinct.join(keepers, name, "left_semi").drop(name)
+
+        def as_key(row: Column) -> Column:
+            # A struct would be cast for the join, and the texts shuffled a second time.
+            return F.concat_ws(":", row.doc_id, row.text_hash)
+
+        key, groups = spare_name(docs, "key"), self._with_hubs(docs, identity).groupBy("hub")
+        keepers = groups.agg(as_key(F.min("identity")).alias(key))
+        distinct = docs.withColumn(key, as_key(identity)).dropDuplicates([key])
+        return distinct.join(keepers, key, "left_semi").drop(key)

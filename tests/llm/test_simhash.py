@@ -12,7 +12,7 @@ from ebbline.llm.components import connected_components
 from ebbline.llm.corpus import WORD
 from ebbline.llm.simhash import SimHash
 from ebbline.sources.tables import literal_table
-from tests.llm.corpus import awkward_documents, documents, prose, rows_of
+from tests.llm.corpus import awkward_documents, documents, plan_of, prose, rows_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -65,7 +65,8 @@ def test_no_link_is_lost_when_buckets_are_split_and_batches_are_small(spark, set
     assert {row.doc_id: row.component_id for row in rows} == expected
 
 
-def test_awkward_rows_are_grouped_and_one_of_each_group_stays(spark):
+def test_awkward_rows_are_grouped_and_one_of_each_group_stays(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = awkward_documents(spark)
     rows = docs.collect()
     found = [(row.doc_id, row.fingerprint % 2**64) for row in SimHash().groups(docs).collect()]
@@ -74,7 +75,9 @@ def test_awkward_rows_are_grouped_and_one_of_each_group_stays(spark):
 
     by_id = sorted(rows, key=lambda row: (row.doc_id is None, row.doc_id or 0), reverse=True)
     keepers = {plain_fingerprint(row.text): tuple(row) for row in by_id}
-    assert rows_of(SimHash().deduplicate(docs)) == sorted(keepers.values(), key=repr)
+    kept = SimHash().deduplicate(docs)
+    assert plan_of(kept).count("hashpartitioning(_key") == 2
+    assert rows_of(kept) == sorted(keepers.values(), key=repr)
 
 
 def test_an_empty_table_has_no_groups(spark):
