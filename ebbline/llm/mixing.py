@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import uniform
 from ebbline.llm.corpus import spare_name, text_of, word_count
+from ebbline.llm.repeats import with_salt
 from ebbline.operators.joins import lookup_join, with_group_figures
 from ebbline.operators.ordering import running_totals
 from ebbline.sources.workspace import materialize, materialized
@@ -123,7 +124,8 @@ class Mix:
     however the rows are partitioned.
 
     Null is a source of its own. A null text has no words, and a source without words gives no
-    copies. Repeated rows all count, and share one draw. An empty table gives an empty mix.
+    copies. Repeated rows all count; a few share one draw, and in a crowd (see `repeats`) each has
+    its own. An empty table gives an empty mix.
     """
 
     weigh: Weigh
@@ -131,16 +133,16 @@ class Mix:
     preference: Callable[[Column], Column] = prefer_longer
     seed: int = 42
 
-    def _lot(self, size: Column) -> tuple[Column, Column]:
+    def _lot(self, size: Column, salt: Column) -> tuple[Column, Column]:
         liking = F.nanvl(self.preference(size).cast("double"), F.lit(0.0))
-        draw = uniform(F.lit(self.seed), F.col("doc_id"), text_of())
+        draw = uniform(F.lit(self.seed), F.col("doc_id"), text_of(), salt)
         return F.greatest(liking, F.lit(_LEAST_PREFERENCE)), draw
 
     def _decide(self, docs: DataFrame) -> tuple[DataFrame, str]:
         """The documents, and the name of one more column that holds all that `plan` adds."""
-        size, name = spare_name(docs, "size"), spare_name(docs, "plan")
-        sized = docs.withColumn(size, word_count(text_of()))
-        liking, draw = self._lot(F.col(size))
+        size, salt, name = (spare_name(docs, stem) for stem in ("size", "salt", "plan"))
+        sized = with_salt(docs, salt).withColumn(size, word_count(text_of()))
+        liking, draw = self._lot(F.col(size), F.col(salt))
         narrow = sized.select("source", size, liking, draw)
         figures = F.struct("source_size", "target", "whole", "scale", "rank_limit").alias(name)
         with materialized(docs.sparkSession, narrow.toDF(*_LOT_COLUMNS)) as lots:
@@ -151,7 +153,7 @@ class Mix:
         drawn = _rank(draw, liking * source.scale) < F.zeroifnull(source.rank_limit)
         copies = (source.whole + drawn.cast("int")).cast("int").alias("copies")
         decision = F.struct(F.col(size).alias("size"), source.source_size, source.target, copies)
-        return planned.withColumn(name, decision).drop(size), name
+        return planned.withColumn(name, decision).drop(size, salt), name
 
     def plan(self, docs: DataFrame) -> DataFrame:
         """Add ``size`` in words, its source's ``source_size`` and ``target``, and ``copies``.

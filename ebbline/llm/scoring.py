@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ebbline.llm.batches import list_lengths, pieces, sum_runs
 from ebbline.llm.corpus import text_of
 from ebbline.llm.ppm import ByteModel, count_grams, grams_of, normalize
+from ebbline.llm.repeats import with_salt
 from ebbline.operators.joins import stack
 from ebbline.sources.workspace import materialize, materialized
 
@@ -129,8 +130,8 @@ class LanguageModel:
         mass = seen + SMOOTHING * (distinct + 1)
 
         count = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
-        number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        blocks = _by_block(texts.withColumn("block", number))
+        number = F.pmod(F.xxhash64("doc_id", "text", "salt"), F.lit(count)).cast("int")
+        blocks = _by_block(with_salt(texts, "salt").withColumn("block", number).drop("salt"))
 
         # The three uses of the blocks are planned alike, so Spark shuffles the texts only once.
         tokens = blocks.applyInArrow(_tokens_needed, "block int, token binary")

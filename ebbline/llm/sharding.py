@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.numbers import uniform
 from ebbline.llm.arrays import count_at_most
 from ebbline.llm.corpus import spare_name, text_of
+from ebbline.llm.repeats import with_salt
 from ebbline.sources.workspace import materialized
 
 RECORD_OVERHEAD = 8
@@ -39,8 +40,8 @@ def record_size() -> Column:
     return F.octet_length(text_of()).cast("long") + RECORD_OVERHEAD
 
 
-def _sort_key(seed: int) -> Column:
-    hashes = (F.xxhash64(F.lit(seed), part) for part in (text_of(), F.col("doc_id")))
+def _sort_key(seed: int, salt: str) -> Column:
+    hashes = F.xxhash64(F.lit(seed), text_of()), F.xxhash64(F.lit(seed), "doc_id", salt)
     return F.concat(*(F.lpad(F.hex(value), _HASH_DIGITS, "0") for value in hashes))
 
 
@@ -128,22 +129,23 @@ def assign_shards(
     the largest document. Equal texts share a shard unless they are too many for one range. Each
     sample has about ``shards * ranges_per_shard * oversampling`` keys. Reruns agree.
 
-    A null text counts as empty, and a null id is an id like any other. Repeated rows, equal in id
-    and text, take neighbouring slots of one shard. With few documents some shards stay empty.
-    Other columns are kept; ones named ``shard`` or ``slot`` are replaced.
+    A null text counts as empty, and a null id is an id like any other. A few rows equal in id and
+    text move as one document, to neighbouring slots; a crowd of them (see `repeats`) is spread as
+    other copies are. With few documents some shards stay empty. Other columns are kept; ones named
+    ``shard`` or ``slot`` are replaced.
     """
     if min(shards, ranges_per_shard, oversampling) < 1:
         raise ValueError("shards, ranges_per_shard and oversampling must be positive")
-    sized_keys = docs.select(_sort_key(seed).alias("key"), record_size().alias("size"))
+    key, number, salt = (spare_name(docs, stem) for stem in ("key", "range", "salt"))
+    keyed = with_salt(docs, salt).withColumn(key, _sort_key(seed, salt)).drop(salt)
+    sized_keys = keyed.select(F.col(key).alias("key"), record_size().alias("size"))
     with materialized(docs.sparkSession, sized_keys) as keys:
         splitters, ranges = _find_ranges(keys, shards * ranges_per_shard, oversampling)
     shard_of, first_slot = _pack(ranges, shards)
 
-    key, number = spare_name(docs, "key"), spare_name(docs, "range")
     place = F.row_number().over(Window.partitionBy(number).orderBy(key)) - 1
     return (
-        docs.withColumn(key, _sort_key(seed))
-        .withColumn(number, count_at_most(splitters, F.col(key), "string"))
+        keyed.withColumn(number, count_at_most(splitters, F.col(key), "string"))
         .withColumn("shard", _by_range(shard_of, F.col(number)).cast("int"))
         .withColumn("slot", _by_range(first_slot, F.col(number)) + place)
         .drop(key, number)
