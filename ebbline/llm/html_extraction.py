@@ -17,7 +17,8 @@ from ebbline.llm.batches import as_lists, map_texts, pieces
 from ebbline.llm.corpus import text_of
 from ebbline.llm.html_dom import Pages
 from ebbline.llm.html_examples import made_up_pages
-from ebbline.llm.trees import Tree, fit_boosted, total
+from ebbline.llm.trees import Tree, fit_boosted, from_json, total
+from ebbline.sources.files import publish_json, read_json
 from ebbline.sources.tables import literal_table
 
 
@@ -61,6 +62,15 @@ class Extractor:
         nodes = known.mapInArrow(_labelled_nodes, "features array<double>, label boolean")
         return cls(fit_boosted(nodes, trees, depth, max_rows))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the extractor as a new JSON file."""
+        publish_json(spark, path, {"node_trees": self.trees})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Extractor":
+        """The extractor that `save` stored."""
+        return cls(list(map(from_json, read_json(spark, path)["node_trees"])))
+
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add or replace ``text``: the article's blocks from the whole ``html``, one per line.
 

@@ -19,7 +19,8 @@ from ebbline.llm.calibration import best_thresholds
 from ebbline.llm.corpus import spare_name, text_of
 from ebbline.llm.pii_candidates import CERTAIN, DOUBTFUL, KINDS, candidates, features, signs_in
 from ebbline.llm.pii_examples import Example, made_up_examples
-from ebbline.llm.trees import Tree, fit_boosted, total_sql
+from ebbline.llm.trees import Tree, fit_boosted, from_json, total_sql
+from ebbline.sources.files import publish_json, read_json
 from ebbline.sources.workspace import materialized
 
 # Redaction cuts from pieces of this many code points, so a cut never walks the whole text.
@@ -125,6 +126,16 @@ class Detector:
             scored = labelled.where(held_out).withColumn("score", score)
             return cls(fitted, best_thresholds(scored, beta=1.0))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the detector as a new JSON file."""
+        publish_json(spark, path, {"trees": self.trees, "thresholds": self.thresholds})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Detector":
+        """The detector that `save` stored."""
+        stored = read_json(spark, path)
+        return cls(list(map(from_json, stored["trees"])), stored["thresholds"])
+
     def _find(self, docs: DataFrame, name: str) -> DataFrame:
         """Each step replaces the working column, so that what it holds is computed once."""
         text, step, kinds = text_of(), F.col(name), F.lit(list(KINDS))

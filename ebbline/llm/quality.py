@@ -15,13 +15,15 @@ from operator import eq, itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.batches import map_texts
 from ebbline.llm.calibration import best_thresholds
 from ebbline.llm.corpus import text_of
 from ebbline.llm.isolation import IsolationForest
+from ebbline.llm.trees import from_json
+from ebbline.sources.files import publish_json, read_json
 from ebbline.sources.workspace import materialize, materialized
 
 MIN_WORDS, MAX_REPEAT_PERCENT, WINDOW = 10, 20, 5
@@ -170,6 +172,17 @@ class QualityFilter:
         threshold = best_thresholds(scored, _RECALL_WEIGHT).get("all", DEFAULT_THRESHOLD)
         return cls(forest, max(threshold, LOWEST_THRESHOLD))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the filter as a new JSON file, to hold later deliveries to the same standard."""
+        publish_json(spark, path, {**vars(self.forest), "threshold": self.threshold})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityFilter":
+        """The filter that `save` stored."""
+        stored = read_json(spark, path)
+        forest = IsolationForest(list(map(from_json, stored["trees"])), stored["rows_per_tree"])
+        return cls(forest, stored["threshold"])
+
     def verdicts(self, statistics: DataFrame) -> DataFrame:
         """Add ``anomaly``, ``base_failed`` and ``kept`` to `rule_statistics`."""
         scored = statistics.withColumns(

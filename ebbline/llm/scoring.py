@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.batches import list_lengths, pieces, sum_runs
@@ -21,6 +21,7 @@ from ebbline.llm.corpus import text_of
 from ebbline.llm.ppm import ByteModel, count_grams, grams_of, normalize
 from ebbline.llm.repeats import with_salt
 from ebbline.operators.joins import stack
+from ebbline.sources.files import publish_json, read_json
 from ebbline.sources.workspace import materialize, materialized
 
 BLOCK_BYTES = 16 << 20
@@ -111,6 +112,23 @@ class LanguageModel:
         tokens = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
         return cls(ByteModel.train(texts, order), tokens)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model's tables in a new folder; without this they end with the session."""
+        self.bytes.edges.write.parquet(f"{path}/edges")
+        self.bytes.contexts.write.parquet(f"{path}/contexts")
+        self.tokens.write.parquet(f"{path}/tokens")
+        # Written last, so that a model whose saving broke off cannot be loaded.
+        publish_json(spark, f"{path}/model.json", {"order": self.bytes.order})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that `save` stored."""
+        order = read_json(spark, f"{path}/model.json")["order"]
+        edges, contexts, tokens = (
+            spark.read.parquet(f"{path}/{name}") for name in ("edges", "contexts", "tokens")
+        )
+        return cls(ByteModel(order, edges, contexts), tokens)
+
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """One row for each row: ``doc_id`` and the figures of its whole text.
 

@@ -53,6 +53,14 @@ def total_sql(trees: Sequence[Tree], features: str) -> str:
     return f"({' + '.join(map(branch, trees))})"
 
 
+def from_json(node: list | float) -> Tree:
+    """A tree that was stored as JSON, where a split is a list."""
+    if not isinstance(node, list):
+        return float(node)
+    feature, threshold, *sides = node
+    return Split(feature, threshold, *map(from_json, sides))
+
+
 def _read_tree(lines: Iterator[list[str]]) -> Tree:
     """A tree from MLlib's listing, of lines like ``If (feature 3 <= 0.5)`` and ``Predict: 1.0``."""
     words = next(lines)
