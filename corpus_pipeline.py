@@ -17,9 +17,11 @@ from ebbline import build_session
 from ebbline.llm import bpe, pii, quality
 from ebbline.llm.corpus import read_corpus_table
 from ebbline.llm.queries import NEAR_COPIES, SOURCE_MIX, token_digests
-from ebbline.sources.tables import write_table
+from ebbline.sources.tables import literal_table, write_table
 from ebbline.sources.workspace import materialized, output_folder, scratch_scope
 
+_REPORT = {"place": "int", "stage": "string", "rows_in": "bigint", "rows_out": "bigint"}
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules and the isolation forest; null texts do not."""
@@ -59,16 +61,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, and write and return the table ``tokens``.
 
-    A stage's tables are released as soon as the next one's result is stored.
+    The table ``stages`` tells how many rows each stage took and gave. A stage's own tables are
+    released as soon as the next one's result is stored.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     out = output_folder(spark, out_dir, "corpus_pipeline")
     *earlier, (_, last) = STAGES
+    rows = [docs.count()]
     with ExitStack() as stored:
         for _, stage in earlier:
             with stored.pop_all(), scratch_scope(spark):
                 docs = stored.enter_context(materialized(spark, stage(spark, docs, sf_dir)))
-        return write_table(last(spark, docs, sf_dir), f"{out}/tokens")
+            rows.append(docs.count())
+        tokens = write_table(last(spark, docs, sf_dir), f"{out}/tokens")
+    rows.append(tokens.count())
+    report = [(place, name, *rows[place : place + 2]) for place, (name, _) in enumerate(STAGES)]
+    write_table(literal_table(spark, report, _REPORT).coalesce(1), f"{out}/stages")
+    return tokens
 
 
 if __name__ == "__main__":

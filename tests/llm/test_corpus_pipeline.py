@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ebbline.llm.bpe import Vocabulary
 from ebbline.sources.tables import literal_table
-from tests.llm.corpus import awkward_documents, documents, prose
+from tests.llm.corpus import awkward_documents, documents, prose, rows_of
 
 GOOD = [prose(number, 400) for number in range(150)]
 JUNK = [prose(number, 200).replace(" ", "### ") for number in range(200, 206)]
@@ -29,8 +29,15 @@ def data_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_a_run_filters_deduplicates_redacts_mixes_and_encodes(spark, data_dir):
-    rows = corpus_pipeline.run(spark, data_dir).collect()
+def test_a_run_filters_deduplicates_redacts_mixes_and_encodes(spark, data_dir, tmp_path):
+    rows = corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/stages")) == [
+        (0, "quality_rules", 161, 153),
+        (1, "near_dedup", 153, 151),
+        (2, "pii", 151, 151),
+        (3, "source_mixing", 151, len(rows)),
+        (4, "bpe", len(rows), len(rows)),
+    ]
     copies = Counter(row.doc_id for row in rows)
     assert [copies[number] for number in (*range(10), 160)] == [3] * 11
     assert not copies.keys() & range(150, 160)
