@@ -20,8 +20,6 @@ _SETTINGS = {
     # Tuning and clustering run thousands of short stages, so the fixed cost of each counts. A
     # stage allocates a whole broadcast block, however small its code, and a query prints its plan.
     "spark.broadcast.blockSize": "256k",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
