@@ -188,6 +188,10 @@ def catalog_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 
 
 def standard_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """`catalog_lines` with imputed prices and values. Repeats, extremes and negatives stay."""
-    priced = impute_prices(catalog_lines(raw, rules))
-    return with_line_value(priced.where(F.col("price").isNotNull()))
+    """`catalog_lines` with imputed prices and values. Repeats, extremes and negatives stay.
+
+    Nothing is stored, so priced lines, unpriced lines and mean prices each take a scan. A code only
+    lends to itself, so its shape is tested last, and thereby once per line.
+    """
+    priced = impute_prices(drop_anonymous(normalize(raw)))
+    return with_line_value(priced.where(F.col("price").isNotNull() & is_standard_code(rules)))

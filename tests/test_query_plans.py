@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ebbline.operators import cleaning, cohorts, products
 from ebbline.operators.customers import Timeline, customer_dataset
 from ebbline.plans import customers, exploration
-from ebbline.plans.inputs import customer_matrix, segmented_lines
+from ebbline.plans.inputs import customer_matrix, raw_lines, segmented_lines
 from ebbline.sources.workspace import materialize
 
 
@@ -49,6 +49,12 @@ def test_scans_read_only_their_columns_and_filter_early(spark, settings, small_d
     assert "struct<stock_code:string,quantity:bigint,price:double,customer_id:bigint>" in plan
 
 
+def test_mean_prices_are_found_without_matching_codes(spark, small_dir):
+    plan = executed_plan(cleaning.standard_lines(raw_lines(spark, small_dir)))
+    filters = [line for line in plan.splitlines() if " Filter " in line]
+    assert sum("RLIKE" in line for line in filters) == 2
+
+
 def test_labels_take_one_shuffle_of_the_cleaned_lines(spark, small_dir):
     plan = executed_plan(customers.churn_labels(spark, small_dir))
     assert plan.count("Exchange") == 1 and "Join" not in plan and "Python" not in plan
