@@ -1,6 +1,7 @@
 """Choosing score thresholds from labelled rows."""
 
 from collections import defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,28 +9,49 @@ from pyspark.sql import functions as F
 _BINS = 2000
 
 
-def _best_cut(bins: list[tuple[int, int, int]], beta: float) -> float | None:
-    """The threshold with the best F-score, given each bin's number, positives and rows."""
+class Cut(NamedTuple):
+    """A threshold, and the F-score that it reaches on the labelled rows."""
+
+    f_score: float
+    threshold: float
+
+
+def _best_cut(
+    bins: list[tuple[int, int, int]], beta: float, min_rows: int, min_precision: float
+) -> Cut | None:
+    """The cut with the best F-score, given each bin's number, positives and rows."""
     positives = sum(hits for _, hits, _ in bins)
-    if not 0 < positives < sum(rows for _, _, rows in bins):
+    negatives = sum(rows for _, _, rows in bins) - positives
+    if not (positives and negatives):
         return None
     descending, found, flagged, options = sorted(bins, reverse=True), 0, 0, []
     for (number, hits, rows), (below, _, _) in zip(descending, [*descending[1:], (-1, 0, 0)]):
         found, flagged = found + hits, flagged + rows
-        options.append((found / (beta**2 * positives + flagged), (number + below + 1) / 2 / _BINS))
-    return max(options)[1]
+        spared = negatives - (flagged - found)
+        if min(found, spared) >= min_rows and found / flagged >= min_precision:
+            f_score = found / (beta**2 * positives + flagged) * (1 + beta**2)
+            options.append(Cut(f_score, (number + below + 1) / 2 / _BINS))
+    return max(options, default=None)
 
 
-def best_thresholds(scored: DataFrame, beta: float) -> dict:
-    """For each ``group``, the ``score`` in 0..1 from which on ``label`` is best predicted true.
+def best_cuts(scored: DataFrame, beta: float, min_rows: int = 0, min_precision: float = 0) -> dict:
+    """For each ``group``, the `Cut` of ``score`` in 0..1 that best predicts a true ``label``.
 
-    Best means the highest F-score, with recall weighing ``beta`` times as much as precision. The
+    Best means the highest F-score, with recall weighing ``beta`` times as much as precision, among
+    the cuts that reach ``min_precision`` and judge ``min_rows`` rows of each label rightly. The
     threshold lies midway to the next lower score seen. All rows count, and only a histogram of
-    them is collected. A group without both labels gets no entry.
+    them is collected. A group without both labels, or without such a cut, gets no entry.
     """
     counts = scored.groupBy("group", F.floor(F.col("score") * _BINS))
     histograms = defaultdict(list)
     for group, *figures in counts.agg(F.count_if("label"), F.count("*")).collect():
         histograms[group].append(tuple(figures))
-    cuts = {group: _best_cut(bins, beta) for group, bins in histograms.items()}
+    cuts = {
+        group: _best_cut(bins, beta, min_rows, min_precision) for group, bins in histograms.items()
+    }
     return {group: cut for group, cut in cuts.items() if cut is not None}
+
+
+def best_thresholds(scored: DataFrame, beta: float) -> dict:
+    """The thresholds of `best_cuts`, however few rows support them."""
+    return {group: cut.threshold for group, cut in best_cuts(scored, beta).items()}

@@ -6,6 +6,7 @@ corpus, so nobody has to pick a limit per statistic or language. Labelled rows s
 threshold. Texts are never shuffled.
 """
 
+import logging
 import string
 from collections import Counter
 from dataclasses import dataclass
@@ -19,19 +20,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm.batches import map_texts
-from ebbline.llm.calibration import best_thresholds
+from ebbline.llm.calibration import best_cuts
 from ebbline.llm.corpus import text_of
 from ebbline.llm.isolation import IsolationForest
 from ebbline.llm.trees import from_json
 from ebbline.sources.files import publish_json, read_json
 from ebbline.sources.workspace import materialize, materialized
 
+_log = logging.getLogger(__name__)
+
 MIN_WORDS, MAX_REPEAT_PERCENT, WINDOW = 10, 20, 5
 SYMBOLS = b"#*$%&|<>"
-# The usual reading of an isolation score; it applies where labels of both kinds are lacking.
+# The usual reading of an isolation score; it applies where the labels support no threshold.
 DEFAULT_THRESHOLD = 0.7
-# Lower scores are common, so a few bad labels that the statistics cannot explain must not set one.
-LOWEST_THRESHOLD = 0.6
+# A few bad labels that the statistics cannot explain must not set a threshold. It has to judge so
+# many rows of each label rightly, and this share of the labelled rows that it rejects must be bad.
+MIN_LABELLED_ROWS, MIN_PRECISION = 5, 2 / 3
+# A forest grown on fewer good rows would find much ordinary text unusual.
+MIN_GOOD_ROWS = 32
 STATISTICS = (
     "n_words",
     "word_chars",
@@ -104,6 +110,12 @@ def _shares(counts: dict[str, np.ndarray]) -> list[np.ndarray]:
     ]
 
 
+def _sample(rows: DataFrame, size: int, seed: int) -> np.ndarray:
+    lot = F.xxhash64(F.lit(seed), *STATISTICS)
+    drawn = rows.select(*STATISTICS).distinct().orderBy(lot).limit(size).toArrow()
+    return np.column_stack(_shares({name: drawn[name].to_numpy() for name in STATISTICS}))
+
+
 def _anomaly(forest: IsolationForest) -> Column:
     @F.arrow_udf("double")
     def anomaly(statistics: pa.Array) -> pa.Array:
@@ -153,24 +165,36 @@ class QualityFilter:
     ) -> "QualityFilter":
         """Learn from `rule_statistics`, and from ``labels`` whose ``quality`` is 0 or 1.
 
-        The forest grows on at most ``trees * rows_per_tree`` rows, drawn by hash from all that
-        pass the fixed rules and are not labelled bad; copies count once, so that they cannot
-        make themselves the norm. All labelled rows that pass the fixed rules set the threshold.
+        One forest grows on the rows not labelled bad. Given `MIN_GOOD_ROWS`, another grows on
+        those labelled good, where frequent junk cannot become the norm, though it is blind to a
+        statistic in which they all agree. The one that tells the labels apart better is taken,
+        with the threshold that they set, however low. If they support none, `DEFAULT_THRESHOLD`
+        applies, to the forest of good rows if these fill a tree.
+
+        Only rows that pass the fixed rules count. A forest grows on at most
+        ``trees * rows_per_tree`` of them, drawn by hash; copies count once, so that they cannot
+        make themselves the norm. All labelled ones set the threshold.
         Null labels are ignored, and of conflicting ones the bad one counts.
         """
         bad = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("label"))
         rows = statistics.where(~_base_failed(statistics)).join(bad, "doc_id", "left")
-        ordinary = rows.where(~F.col("label").eqNullSafe(True)).select(*STATISTICS).distinct()
-        lot = F.xxhash64(F.lit(seed), *STATISTICS)
-        sample = ordinary.orderBy(lot).limit(trees * rows_per_tree).toArrow()
-        shares = np.column_stack(_shares({name: sample[name].to_numpy() for name in STATISTICS}))
-        forest = IsolationForest.grow(shares, trees, rows_per_tree, seed)
-
-        scored = rows.dropna(subset=["label"]).select(
-            F.lit("all").alias("group"), _anomaly(forest).alias("score"), "label"
+        good, ordinary = (
+            _sample(rows.where(chosen), trees * rows_per_tree, seed)
+            for chosen in (~F.col("label"), ~F.col("label").eqNullSafe(True))
         )
-        threshold = best_thresholds(scored, _RECALL_WEIGHT).get("all", DEFAULT_THRESHOLD)
-        return cls(forest, max(threshold, LOWEST_THRESHOLD))
+        samples = [ordinary]
+        if len(good) >= MIN_GOOD_ROWS:
+            samples = [good, ordinary] if len(good) >= rows_per_tree else [ordinary, good]
+        forests = [IsolationForest.grow(sample, trees, rows_per_tree, seed) for sample in samples]
+
+        scores = F.posexplode(F.array(*map(_anomaly, forests))).alias("group", "score")
+        scored = rows.dropna(subset=["label"]).select(scores, "label")
+        cuts = best_cuts(scored, _RECALL_WEIGHT, MIN_LABELLED_ROWS, MIN_PRECISION)
+        if not cuts:
+            _log.warning("the labels support no threshold, so %s applies", DEFAULT_THRESHOLD)
+            return cls(forests[0])
+        best = max(sorted(cuts), key=lambda place: cuts[place].f_score)
+        return cls(forests[best], cuts[best].threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the filter as a new JSON file, to hold later deliveries to the same standard."""

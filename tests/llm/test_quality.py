@@ -48,6 +48,46 @@ def test_documents_whose_labels_were_held_out_are_judged_well(spark, medium_dir)
     assert kept[1] >= 0.98 and kept[0] <= 0.15
 
 
+def junk(seed: int) -> str:
+    """Prose that is corrupted on purpose, made up for the tests."""
+    return " ".join(f"{word}###" for word in prose(seed).split())
+
+
+@pytest.mark.parametrize("labelled", [150, 600])
+def test_a_junk_source_with_a_third_of_the_rows_is_rejected(spark, labelled):
+    texts = [prose(number) if number % 3 else junk(number) for number in range(1500)]
+    docs = documents(spark, texts, ["junk", "web", "web"] * 500)
+    labels = literal_table(spark, [(n, int(n % 3 > 0)) for n in range(labelled)], LABEL)
+    kept = Counter(row.source for row in quality.keep_good(docs, labels).collect())
+    assert kept["junk"] <= 25 and kept["web"] >= 950
+
+
+def fitted_threshold(spark, monkeypatch, rows: list[tuple[int, int]]) -> float:
+    """The threshold for labelled rows of ``(score in hundredths, quality)``."""
+    monkeypatch.setattr(quality, "_anomaly", lambda forest: F.col("n_words") / 100)
+    docs = documents(spark, [prose(number, words) for number, (words, _) in enumerate(rows)])
+    labels = literal_table(spark, [(number, row[1]) for number, row in enumerate(rows)], LABEL)
+    return quality.QualityFilter.fit(quality.rule_statistics(docs), labels).threshold
+
+
+def test_a_low_threshold_that_the_labels_support_stands(spark, monkeypatch):
+    rows = [(40, 1)] * 20 + [(50, 0)] * 10
+    assert fitted_threshold(spark, monkeypatch, rows) == pytest.approx(0.45, abs=0.001)
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [(40, 1)] * 20 + [(50, 0)] * 2,
+        [(40, 1)] * 2 + [(40, 0)] * 20,
+        [(40, 1)] * 20 + [(50, 1)] * 20 + [(50, 0)] * 10,
+    ],
+    ids=["few bad", "few good", "imprecise"],
+)
+def test_few_or_unexplained_labels_set_no_threshold(spark, monkeypatch, rows):
+    assert fitted_threshold(spark, monkeypatch, rows) == quality.DEFAULT_THRESHOLD
+
+
 def test_awkward_rows_and_labels(spark):
     docs = awkward_documents(spark)
     labels = literal_table(spark, [(100, 1), (100, 1), (101, None), (None, 0), (0, 0)], LABEL)
