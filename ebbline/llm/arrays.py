@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BLOCK = 128
+# Texts are cut from pieces of this many code points, so a cut never walks the whole text.
+_PIECE = 1024
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -48,6 +50,18 @@ def running_sum(values: Column) -> Column:
     return running(values, lambda total, value: total + value)
 
 
+def pieces_of(text: Column) -> Column:
+    """The text in the form that `excerpt` takes."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}+"), 0)
+
+
+def excerpt(pieces: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` up to ``end``, which may lie beyond the end of the text."""
+    first, last = ((at / _PIECE).cast("int") for at in (start, end))
+    near = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+    return F.substring(near, (start % _PIECE + 1).cast("int"), (end - start).cast("int"))
+
+
 def count_at_most(bounds: Sequence, key: Column, kind: str) -> Column:
     """How many of the ascending ``bounds``, of SQL type ``kind``, are at most the key.
 

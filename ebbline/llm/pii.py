@@ -14,7 +14,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.llm.arrays import bind, running
+from ebbline.llm.arrays import bind, excerpt, pieces_of, running
 from ebbline.llm.calibration import best_thresholds
 from ebbline.llm.corpus import spare_name, text_of
 from ebbline.llm.pii_candidates import CERTAIN, DOUBTFUL, KINDS, candidates, features, signs_in
@@ -23,9 +23,6 @@ from ebbline.llm.trees import Tree, fit_boosted, from_json, total_sql
 from ebbline.sources.files import publish_json, read_json
 from ebbline.sources.workspace import materialized
 
-# Redaction cuts from pieces of this many code points, so a cut never walks the whole text.
-_PIECE = 1024
-
 
 def _labelled_candidates(examples: DataFrame) -> DataFrame:
     """Each doubtful candidate's ``features``, and as ``label`` whether it is a listed span."""
@@ -80,20 +77,15 @@ def _redacted(text: Column, spans: Column) -> Column:
     """The text with a mark of its kind for each span; spans that overlap share the first's mark."""
 
     def rewrite(pieces: Column, reach: Column) -> Column:
-        def cut(start: Column, end: Column) -> Column:
-            first, last = ((at / _PIECE).cast("int") for at in (start, end))
-            near = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
-            return F.substring(near, (start % _PIECE + 1).cast("int"), (end - start).cast("int"))
-
         def up_to(span: Column, place: Column) -> Column:
             mark = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-            return F.when(span.start >= reach[place], F.concat(cut(reach[place], span.start), mark))
+            kept = excerpt(pieces, reach[place], span.start)
+            return F.when(span.start >= reach[place], F.concat(kept, mark))
 
-        rest = cut(F.element_at(reach, -1), F.length(text))
+        rest = excerpt(pieces, F.element_at(reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}+"), 0)
-    both = F.struct(pieces.alias("pieces"), _reaches(spans).alias("reach"))
+    both = F.struct(pieces_of(text).alias("pieces"), _reaches(spans).alias("reach"))
     rewritten = bind(both, lambda bound: rewrite(bound.pieces, bound.reach))
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 

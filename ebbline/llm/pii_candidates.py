@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ebbline.llm.arrays import bind, running_sum
+from ebbline.llm.arrays import bind, excerpt, pieces_of, running, running_sum
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 CONTEXT_CHARS = 32
@@ -29,6 +29,11 @@ COUNTER_CUES = (
     "order", "invoice", "isbn", "sku", "serial", "tracking", "ticket", "part", "version", "build",
     "commit", "checksum", "digest", "total", "population", "timestamp",
 )
+# All that stands between two values of a list: quotes, a mark or bullet, and a conjunction.
+_SEPARATOR = (
+    r"""(?i)\A(?![-*/]?\z)["']?+\s*+[-*/,;|&]?+\s*+"""
+    r"""(?:(?:and|or|und|oder|et|ou|y|o)\s++)?+["']?+\z"""
+)
 
 
 def _digits(value: Column) -> Column:
@@ -118,38 +123,72 @@ def _matches(text: Column, signs: Column, generator: Generator) -> Column:
     return F.when(signs[generator.sign], bind(values, with_gaps))
 
 
-def _located(found: Column) -> Column:
+def _located(found: Column, pieces: Column) -> Column:
     """Offsets come from adding up lengths, so many matches do not each search a long text."""
+    values = found["values"]
+
+    def from_offsets(offsets: Column, lengths: Column, heads: Column) -> Column:
+        def start(place: Column) -> Column:
+            return offsets[place + 1] - lengths[place]
+
+        def window(end: Column, earliest: Column) -> Column:
+            return excerpt(pieces, F.greatest(end - CONTEXT_CHARS, earliest), end)
 
-    def from_offsets(offsets: Column) -> Column:
         def candidate(value: Column, place: Column) -> Column:
-            return F.struct(
+            end, head = offsets[place + 1], heads[place + 1].cast("int")
+            # A value unlike the first of its list may be something else, and is not denied with it.
+            peer = F.when(lengths[place] == lengths[head], head).otherwise(place)
+            located = F.struct(
                 found.kind.alias("kind"),
-                (offsets[place + 1] - F.length(value)).alias("start"),
-                offsets[place + 1].alias("end"),
+                start(place).alias("start"),
+                end.alias("end"),
                 value.alias("value"),
-                found.valid[place].alias("valid"),
-                F.substring(found.gaps[place], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-                F.substring(found.gaps[place + 1], 1, CONTEXT_CHARS).alias("after"),
+                window(start(place), F.lit(0)).alias("before"),
+                excerpt(pieces, end, end + CONTEXT_CHARS).alias("after"),
+                window(start(head), F.lit(0)).alias("lead"),
+                window(start(peer), offsets[peer]).alias("caption"),
+                (head < place).alias("follows"),
+                F.get(heads, place + 2).eqNullSafe(head).alias("followed"),
             )
+            return F.when(found.valid[place], located)
 
-        return F.transform(found["values"], candidate)
+        return F.transform(values, candidate)
 
     def stride(value: Column, place: Column) -> Column:
         return F.length(found.gaps[place]) + F.length(value)
 
-    return bind(running_sum(F.transform(found["values"], stride)), from_offsets)
+    def opening(value: Column, place: Column) -> Column:
+        return F.when(found.gaps[place].rlike(_SEPARATOR), 0).otherwise(place)
+
+    places = F.struct(
+        running_sum(F.transform(values, stride)).alias("offsets"),
+        F.transform(values, lambda value: F.length(value)).alias("lengths"),
+        running(F.transform(values, opening), lambda a, b: F.greatest(a, b)).alias("heads"),
+    )
+    return bind(places, lambda bound: from_offsets(bound.offsets, bound.lengths, bound.heads))
 
 
 def candidates(text: Column, signs: Column, generators: Sequence[Generator]) -> Column:
     """The valid matches of the generators in a whole text.
 
     Each has its ``kind`` as an index into `KINDS`, ``start`` and ``end`` in code points, its
-    ``value``, and the text ``before`` and ``after`` it.
+    ``value``, and the text ``before`` and ``after`` it, whatever other matches lie there.
+
+    Matches with only a separator between them form a list, in which one ``follows`` and is
+    ``followed`` by others. A cue in the ``lead``, the text before the first value, announces them
+    all, however many. The ``caption`` is where a word may deny a value; it reaches back to no
+    earlier match outside the list, since that is what the word would speak of.
     """
-    found = F.array(*(_matches(text, signs, generator) for generator in generators))
-    located = F.flatten(F.transform(F.filter(found, lambda each: each.isNotNull()), _located))
-    return F.filter(located, lambda candidate: candidate.valid)
+
+    def present(items: Column) -> Column:
+        return F.filter(items, lambda each: each.isNotNull())
+
+    def locate(found: Column) -> Column:
+        pieces = F.when(F.size(found) > 0, pieces_of(text))
+        return bind(pieces, lambda bound: F.transform(found, lambda each: _located(each, bound)))
+
+    matches = F.array(*(_matches(text, signs, generator) for generator in generators))
+    return present(F.flatten(bind(present(matches), locate)))
 
 
 def _mentions(context: Column, words: Sequence[str]) -> Column:
@@ -158,9 +197,15 @@ def _mentions(context: Column, words: Sequence[str]) -> Column:
 
 def features(candidate: Column) -> Column:
     """What a candidate's format and context say about it, as an array of doubles."""
-    value, before, after = candidate.value, candidate.before, candidate.after
+    value, before, after, lead = candidate.value, candidate.before, candidate.after, candidate.lead
     is_kind = {kind: candidate.kind == number for number, kind in enumerate(KINDS)}
-    cued = F.coalesce(*(F.when(is_kind[kind], _mentions(before, CUES[kind])) for kind in KINDS))
+
+    def announces(context: Column) -> Column:
+        by_kind = (F.when(is_kind[kind], _mentions(context, CUES[kind])) for kind in KINDS)
+        return F.coalesce(*by_kind)
+
+    denied = _mentions(candidate.caption, COUNTER_CUES)
+    cued = announces(F.when(denied, candidate.caption).otherwise(lead))
     checksum = (is_kind["card"] & _is_card(value)) | (is_kind["iban"] & _passes_mod_97(value))
     counted = ("[0-9]", "[A-Z]", "[g-z]", " ", "-", r"\.", ":", r"[(\[]", "[0-9A-Za-z]+")
     figures = [
@@ -174,9 +219,9 @@ def features(candidate: Column) -> Column:
         value.rlike("^(?:AKIA|ghp_|sk[-_]|xox[bp]-)"),
         checksum,
         cued,
-        _mentions(before, COUNTER_CUES),
-        before.rlike(r"""[=:] ?["']?\z"""),
-        before.rlike(r"(?:[\w/]|\w[.-]|[0-9] )\z"),
-        after.rlike(r"\A(?:[\w/]|[.:-]\w| [0-9])"),
+        denied,
+        lead.rlike(r"""[=:] ?["']?\z"""),
+        ~candidate.follows & before.rlike(r"(?:[\w/]|\w[.-]|[0-9] )\z"),
+        ~candidate.followed & after.rlike(r"\A(?:[\w/]|[.:-]\w| [0-9])"),
     ]
     return F.array(*(figure.cast("double") for figure in figures))

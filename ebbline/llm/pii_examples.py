@@ -7,6 +7,7 @@ or digit, and ``!`` a check digit that makes the value valid.
 
 import random
 import string
+from itertools import accumulate
 from typing import NamedTuple
 
 from ebbline.llm.pii_candidates import COUNTER_CUES, CUES
@@ -70,6 +71,7 @@ HARMLESS = (
     "?????::???::????",
 )
 _JOINTS = (" ", ": ", " is ", " number ", " no. ", " = ", ' = "', "=", " me on ")
+_SEPARATORS = (", ", ", ", "; ", " or ", " and ", " / ", "\n")
 
 
 class Example(NamedTuple):
@@ -100,7 +102,8 @@ def _filler(draw: random.Random) -> str:
 def _example(draw: random.Random) -> Example:
     formats = draw.choice([TELLING, TELLING, AMBIGUOUS, AMBIGUOUS, {None: HARMLESS}])
     kind = draw.choice(list(formats))
-    value = _fill(draw.choice(formats[kind]), draw)
+    layout = draw.choice(formats[kind])
+    values = [_fill(layout, draw) for _ in range(draw.randint(2, 5) if draw.random() < 0.15 else 1)]
     cues = draw.choice([CUES.get(kind), COUNTER_CUES, None, None])
     personal = cues is not COUNTER_CUES and (formats is TELLING or bool(cues))
 
@@ -108,12 +111,15 @@ def _example(draw: random.Random) -> Example:
     joint = draw.choice(_JOINTS) if cues or draw.random() < 0.2 else ""
     before = _filler(draw) + draw.choice([" ", " ", ". ", "\n"]) + announced + joint
     tail = draw.choice([" ", " ", ". ", ", ", "\n", *[" 0#/2# "] * 2 * (kind == "card")])
-    after = '"' * joint.endswith('"') + _fill(tail, draw) + _filler(draw)
-    spans = [(kind, len(before), len(before) + len(value))] if personal else []
-    return Example(before + value + after, spans)
+    quote = '"' * joint.endswith('"')
+    after = quote + _fill(tail, draw) + _filler(draw)
+    separator = quote + draw.choice(_SEPARATORS) + quote
+    starts = accumulate((len(value + separator) for value in values), initial=len(before))
+    spans = [(kind, start, start + len(value)) for start, value in zip(starts, values)]
+    return Example(before + separator.join(values) + after, spans if personal else [])
 
 
 def made_up_examples(count: int, seed: int) -> list[Example]:
-    """Sentences with one value each, in a context that supports it, denies it or says nothing."""
+    """Sentences with a value or a list, whose context supports it, denies it or says nothing."""
     draw = random.Random(seed)
     return [_example(draw) for _ in range(count)]
