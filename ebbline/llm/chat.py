@@ -6,7 +6,7 @@ Backslashes and ``<|`` inside roles and texts are escaped, so no content can ope
 and every example can be read back exactly.
 
 Turns are shuffled once, and each conversation is rendered once; its examples are prefixes of that
-transcript, cut one at a time. A task therefore holds no more than the longest example it writes.
+transcript. One task cuts them all, so a conversation of thousands of turns can exhaust its memory.
 """
 
 import re
