@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from ebbline.functions.numbers import holds, measured, stable_mean
 from ebbline.functions.text import strip
 from ebbline.functions.times import instant
+from ebbline.operators.grouping import per_group
 from ebbline.operators.joins import lookup_join
 from ebbline.rules import DEFAULT_RULES, CleaningRules
 from ebbline.schemas import CUSTOMER, LINE, require_columns
 from ebbline.sources.workspace import materialize
 
 _PRICING_COLUMNS = ("stock_code", "quantity", "price")
+# Copies agree in every column; these few are cheap to read and tell nearly all lines apart.
+_DEALT_BY = (CUSTOMER, "invoice_ts", "stock_code")
 
 
 def is_sale() -> Column:
@@ -109,8 +112,8 @@ def product_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 
 
 def distinct_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """`product_lines`, each once. Copies collapse before the shuffle, however many there are."""
-    return product_lines(raw, rules).dropDuplicates()
+    """`product_lines`, each once. A line with very many copies collapses before the shuffle."""
+    return per_group(product_lines(raw, rules), _DEALT_BY, lambda lines: lines.dropDuplicates())
 
 
 def narrow(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
