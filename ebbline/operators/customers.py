@@ -1,7 +1,7 @@
 """Customer features as of a snapshot, and churn labels from what happened after it.
 
-Lines only ever meet aggregates that combine before the shuffle, so a reseller with a third of all
-lines costs no task more than any other customer does.
+Customers are dealt over tasks of bounded size. The lines of a very large one only meet aggregates
+that combine before the shuffle, so a reseller with a third of all lines overloads no task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,6 +16,7 @@ from ebbline.functions.numbers import share_or_zero, stable_sum
 from ebbline.functions.times import days, instant, whole_days
 from ebbline.operators import cleaning
 from ebbline.operators.cleaning import is_return, is_sale
+from ebbline.operators.grouping import per_group
 from ebbline.rules import DEFAULT_POLICY, DEFAULT_RULES, ChurnPolicy, CleaningRules
 from ebbline.schemas import CUSTOMER, LABEL, customer_columns, spend_column
 from ebbline.sources.workspace import materialize
@@ -171,7 +172,8 @@ def customer_features(
     }
     if "invoice" in lines.columns:
         derived |= _invoice_features()
-    return _totals(lines, snapshot).withColumns(basics).withColumns(derived)
+    totals = per_group(lines, [CUSTOMER], lambda own: _totals(own, snapshot))
+    return totals.withColumns(basics).withColumns(derived)
 
 
 def labelled_customers(lines: DataFrame, policy: ChurnPolicy = DEFAULT_POLICY) -> DataFrame:

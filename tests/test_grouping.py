@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.operators import cleaning, grouping
+from ebbline.operators import cleaning, customers, grouping
 from ebbline.plans.inputs import raw_lines, segmented_lines
 from ebbline.sources.workspace import materialize
 from tests.compare import assert_same_rows
@@ -43,3 +43,7 @@ def test_repeats_are_dropped_in_small_tasks(spark, odd_dir, assert_dealt_alike):
     one = raw.where("customer_id IS NOT NULL AND stock_code LIKE '1%'").limit(1)
     copies = one.crossJoin(spark.range(raw.count())).drop("id")
     assert_dealt_alike(cleaning.distinct_lines, materialize(raw.unionByName(copies)))
+
+
+def test_customer_features_are_built_in_small_tasks(lines, assert_dealt_alike):
+    assert_dealt_alike(customers.labelled_customers, lines)
