@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from ebbline import SchemaMismatch
 from ebbline.operators.cohorts import column_roles
 from ebbline.plans import ingestion, ingestion_sql
+from ebbline.sources import csv_files
 from ebbline.sources.csv_files import read_csv, read_customers, read_transactions, write_csv
 from ebbline.sources.tables import literal_table
 from tests.compare import assert_same_rows, run_sql
@@ -105,3 +106,11 @@ def test_each_record_gets_its_status_and_its_table(spark, tmp_path):
     quarantined = [(*record, bad[record[3]]) for record in records if record[3] in bad]
     assert_same_rows(spark.read.parquet(f"{out}/quarantine"), quarantined)
     assert spark.read.parquet(f"{out}/lines").count() == len(good)
+
+
+def test_one_large_partition_is_written_as_many_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 100)
+    rows = spark.range(0, 950, numPartitions=1).selectExpr("id", r"concat(id, '\n', id) AS text")
+    written = write_csv(rows, str(tmp_path))
+    assert len(written.inputFiles()) == 10
+    assert_same_rows(written, rows)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.operators import cleaning, customers, grouping
+from ebbline.operators import cleaning, customers, grouping, products
 from ebbline.plans.inputs import raw_lines, segmented_lines
 from ebbline.sources.workspace import materialize
 from tests.compare import assert_same_rows
@@ -47,3 +47,7 @@ def test_repeats_are_dropped_in_small_tasks(spark, odd_dir, assert_dealt_alike):
 
 def test_customer_features_are_built_in_small_tasks(lines, assert_dealt_alike):
     assert_dealt_alike(customers.labelled_customers, lines)
+
+
+def test_products_are_profiled_in_small_tasks(lines, assert_dealt_alike):
+    assert_dealt_alike(products.kept_profiles, lines)
