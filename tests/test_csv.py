@@ -114,3 +114,10 @@ def test_one_large_partition_is_written_as_many_small_files(spark, tmp_path, mon
     written = write_csv(rows, str(tmp_path))
     assert len(written.inputFiles()) == 10
     assert_same_rows(written, rows)
+
+
+def test_an_export_in_small_files_loses_no_value(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 100)
+    exported = ingestion.export_transactions_csv(spark, odd_dir, str(tmp_path))
+    assert len(exported.inputFiles()) >= exported.count() / 100 > 2
+    assert_same_rows(exported, run_sql(ingestion_sql.EXPORT_TRANSACTIONS_CSV, odd_dir))
