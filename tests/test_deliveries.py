@@ -279,3 +279,17 @@ def test_streams_keep_no_lines_in_the_state_store(spark, tmp_path):
     data = write_tables(tmp_path / "data", invoice_lines=[line(), line()])
     assert deliveries.stream_ingest_lines(spark, data, str(tmp_path / "out")).count() == 1
     assert not (tmp_path / "out" / "checkpoint" / "state").exists()
+
+
+def test_a_few_late_lines_meet_only_the_stored_lines_that_they_may_repeat(spark, tmp_path):
+    def delivered(invoices, received):
+        return [line(str(i), price=None if i % 2 else 1.0, received=received) for i in invoices]
+
+    rows = delivered(range(500), "2011-01-02") + delivered([7, 8, 900], "2011-05-01")
+    raw = raw_lines(spark, write_tables(tmp_path / "data", invoice_lines=rows))
+    archive = LineArchive(spark, str(tmp_path / "lines"))
+    first, (delivery, late) = archive.pending(raw, quarterly_deliveries(raw))
+    archive.merge(*first)
+    assert {row.invoice for row in archive._candidates(late, delivery.days).collect()} == {"7", "8"}
+    archive.merge(delivery, late)
+    assert [row.invoice for row in archive.read([1]).collect()] == ["900"]
