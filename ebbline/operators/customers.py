@@ -324,6 +324,10 @@ def spend_trend(lines: DataFrame) -> DataFrame:
 
     The window sees one row per customer and day, however many lines that day had.
     """
+    return per_group(lines, [CUSTOMER], _spend_trend)
+
+
+def _spend_trend(lines: DataFrame) -> DataFrame:
     daily = (
         lines.dropna(subset=["invoice_ts", "quantity"])
         .groupBy(CUSTOMER, F.col("invoice_ts").cast("date").alias("activity_date"))

@@ -51,3 +51,7 @@ def test_customer_features_are_built_in_small_tasks(lines, assert_dealt_alike):
 
 def test_products_are_profiled_in_small_tasks(lines, assert_dealt_alike):
     assert_dealt_alike(products.kept_profiles, lines)
+
+
+def test_spend_trends_are_followed_in_small_tasks(lines, assert_dealt_alike):
+    assert_dealt_alike(customers.spend_trend, lines)
