@@ -21,9 +21,13 @@ def net_quantities(lines: DataFrame) -> DataFrame:
     )
 
 
+def _net_returned(lines: DataFrame) -> DataFrame:
+    return net_quantities(lines).where(F.col("net_quantity") <= 0)
+
+
 def net_returned_pairs(lines: DataFrame) -> DataFrame:
     """The customer and product pairs in which nothing was kept."""
-    return net_quantities(lines).where(F.col("net_quantity") <= 0)
+    return per_group(lines, PAIR, _net_returned)
 
 
 def drop_net_returned(lines: DataFrame) -> DataFrame:

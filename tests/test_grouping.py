@@ -55,3 +55,7 @@ def test_products_are_profiled_in_small_tasks(lines, assert_dealt_alike):
 
 def test_spend_trends_are_followed_in_small_tasks(lines, assert_dealt_alike):
     assert_dealt_alike(customers.spend_trend, lines)
+
+
+def test_net_returned_pairs_are_found_in_small_tasks(lines, assert_dealt_alike):
+    assert_dealt_alike(products.net_returned_pairs, lines)
