@@ -1,6 +1,6 @@
 """Product profiles, the input of segmentation, and the segment lookup that results from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import clip, stable_mean, stable_sum
@@ -32,7 +32,15 @@ def net_returned_pairs(lines: DataFrame) -> DataFrame:
 
 def drop_net_returned(lines: DataFrame) -> DataFrame:
     """The lines of the pairs in which something was kept, their returns included."""
-    return lookup_join(lines, net_returned_pairs(lines).select(*PAIR), PAIR, "left_anti")
+
+    def by_join(own: DataFrame) -> DataFrame:
+        return lookup_join(own, _net_returned(own).select(*PAIR), PAIR, "left_anti")
+
+    def by_window(own: DataFrame) -> DataFrame:
+        net = F.sum("quantity").over(Window.partitionBy(*PAIR))
+        return own.withColumn("_net", net).where("_net > 0").drop("_net")
+
+    return per_group(lines, PAIR, by_join, on_small_groups=by_window)
 
 
 def with_logs(profiles: DataFrame) -> DataFrame:

@@ -59,3 +59,7 @@ def test_spend_trends_are_followed_in_small_tasks(lines, assert_dealt_alike):
 
 def test_net_returned_pairs_are_found_in_small_tasks(lines, assert_dealt_alike):
     assert_dealt_alike(products.net_returned_pairs, lines)
+
+
+def test_net_returned_lines_are_dropped_in_small_tasks(lines, assert_dealt_alike):
+    assert_dealt_alike(products.drop_net_returned, lines)
