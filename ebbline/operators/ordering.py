@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.times import hour_number
+from ebbline.operators.grouping import per_group
 from ebbline.operators.joins import with_group_figures
 from ebbline.sources.workspace import materialize
 
@@ -47,10 +48,19 @@ def running_totals(
 def consecutive_times(events: DataFrame, by: Sequence[str], time: str) -> DataFrame:
     """Each distinct time of a group but its first, with the one before it as ``previous_ts``.
 
-    Times are linked inside each clock hour and then from hour to hour, so a task never sorts more
-    than one hour of a group, or one row for each of its hours.
+    A large group's times are linked inside each clock hour and then from hour to hour, so a task
+    never sorts more than one hour of it, or one row for each of its hours.
     """
-    times = events.select(*by, time).where(F.col(time).isNotNull()).distinct()
+
+    def at_once(times: DataFrame) -> DataFrame:
+        previous = F.lag(time).over(Window.partitionBy(*by).orderBy(time))
+        return times.distinct().withColumn("previous_ts", previous).dropna(subset=["previous_ts"])
+
+    dated = events.select(*by, time).where(F.col(time).isNotNull())
+    return per_group(dated, by, lambda times: _hour_by_hour(times.distinct(), by, time), at_once)
+
+
+def _hour_by_hour(times: DataFrame, by: Sequence[str], time: str) -> DataFrame:
     hour = Window.partitionBy(*by, hour_number(F.col(time))).orderBy(time)
     whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     linked = times.withColumns(

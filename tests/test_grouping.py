@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.operators import cleaning, customers, grouping, products
+from ebbline.operators import cadence, cleaning, customers, grouping, products
 from ebbline.plans.inputs import raw_lines, segmented_lines
 from ebbline.sources.workspace import materialize
 from tests.compare import assert_same_rows
@@ -63,3 +63,7 @@ def test_net_returned_pairs_are_found_in_small_tasks(lines, assert_dealt_alike):
 
 def test_net_returned_lines_are_dropped_in_small_tasks(lines, assert_dealt_alike):
     assert_dealt_alike(products.drop_net_returned, lines)
+
+
+def test_purchase_gaps_are_measured_in_small_tasks(lines, assert_dealt_alike):
+    assert_dealt_alike(cadence.purchase_gaps, lines)
