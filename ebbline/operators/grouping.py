@@ -10,12 +10,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.operators.joins import lookup_join
+
 Work = Callable[[DataFrame], DataFrame]
 
 ROWS_PER_TASK = 250_000
 _PROBES_PER_TASK = 200
 
 
+def _probe(rows: DataFrame, keys: Sequence[str]) -> tuple[int, list[int]]:
+    """Estimate how many tasks the rows need, and the hashes of the keys that fill half of one."""
+    probe = rows.sample(min(1.0, _PROBES_PER_TASK / ROWS_PER_TASK), seed=42)
+    crowded = F.when(F.col("count") > _PROBES_PER_TASK / 2, F.col("group"))
+    counts = probe.groupBy(F.xxhash64(*keys).alias("group")).count()
+    probed, crowds = counts.agg(F.zeroifnull(F.sum("count")), F.collect_list(crowded)).first()
+    return math.ceil(probed / _PROBES_PER_TASK), crowds
+
+
 def per_group(
     rows: DataFrame, keys: Sequence[str], work: Work, on_small_groups: Work | None = None
 ) -> DataFrame:
@@ -28,13 +39,31 @@ def per_group(
     A probe estimates the sizes. It only decides where rows go; every row takes part in the work.
     """
     group = F.xxhash64(*keys)
-    probe = rows.sample(min(1.0, _PROBES_PER_TASK / ROWS_PER_TASK), seed=42)
-    crowded = F.when(F.col("count") > _PROBES_PER_TASK / 2, F.col("group"))
-    counts = probe.groupBy(group.alias("group")).count()
-    probed, crowds = counts.agg(F.zeroifnull(F.sum("count")), F.collect_list(crowded)).first()
-    if (tasks := math.ceil(probed / _PROBES_PER_TASK)) <= 1:
+    tasks, crowds = _probe(rows, keys)
+    if tasks <= 1:
         return work(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     dealt = rows.where(~group.isin(crowds)).repartition(max(tasks, cores), *keys)
     result = (on_small_groups or work)(dealt)
     return result.unionByName(work(rows.where(group.isin(crowds)))) if crowds else result
+
+
+def dealt_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `lookup_join` of stored rows with a stored lookup that is too large to broadcast.
+
+    The rows are dealt as in `per_group`, whatever the session's shuffle width, and stream past
+    their task's share of the lookup unsorted. Rows of crowded keys stay where they are, and only
+    the few entries of those keys are broadcast.
+    """
+    tasks, crowds = _probe(rows, keys)
+    width = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    crowded = F.xxhash64(*keys).isin(crowds)
+
+    def dealt(table: DataFrame) -> DataFrame:
+        # Inside a struct, null equals null.
+        return table.where(~crowded).withColumn("_key", F.struct(*keys)).repartition(width, "_key")
+
+    joined = dealt(rows).join(dealt(lookup).drop(*keys).hint("shuffle_hash"), "_key", "left")
+    result = joined.drop("_key")
+    in_place = lookup_join(rows.where(crowded), F.broadcast(lookup.where(crowded)), keys)
+    return result.unionByName(in_place) if crowds else result

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numbers import clip, stable_mean, stable_sum
 from ebbline.operators.cleaning import is_return
-from ebbline.operators.grouping import per_group
+from ebbline.operators.grouping import dealt_lookup_join, per_group
 from ebbline.operators.joins import lookup_join
 from ebbline.schemas import CUSTOMER, SEGMENT_LOOKUP, UNCLASSIFIED
+from ebbline.sources.workspace import materialize
 
 PAIR = [CUSTOMER, "stock_code"]
+# A lookup row is only a code and a number, so this many take some tens of megabytes.
+BROADCAST_CODES = 500_000
 
 
 def net_quantities(lines: DataFrame) -> DataFrame:
@@ -87,10 +90,25 @@ def kept_profiles(lines: DataFrame) -> DataFrame:
     return with_logs(profiles)
 
 
+def _or_unclassified(matched: DataFrame) -> DataFrame:
+    return matched.withColumn("segment", F.coalesce("segment", F.lit(UNCLASSIFIED)))
+
+
 def attach_segments(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Give each row the ``segment`` of its stock code, or -1 if the lookup lacks the code."""
-    matched = lookup_join(rows, lookup.select(*SEGMENT_LOOKUP), ["stock_code"])
-    return matched.withColumn("segment", F.coalesce("segment", F.lit(UNCLASSIFIED)))
+    return _or_unclassified(lookup_join(rows, lookup.select(*SEGMENT_LOOKUP), ["stock_code"]))
+
+
+def attach_line_segments(lines: DataFrame, lookup: DataFrame, stored: bool = True) -> DataFrame:
+    """`attach_segments` for whole tables of lines, in tasks that grow with neither table.
+
+    A large catalog takes several scans of the lines, so any that are not ``stored`` then will be.
+    """
+    listed = lookup.select(*SEGMENT_LOOKUP)
+    if listed.count() <= BROADCAST_CODES:
+        return attach_segments(lines, F.broadcast(listed))
+    lines = lines if stored else materialize(lines)
+    return _or_unclassified(dealt_lookup_join(lines, listed, ["stock_code"]))
 
 
 def classified(rows: DataFrame) -> DataFrame:

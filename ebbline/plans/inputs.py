@@ -38,7 +38,7 @@ def segmented_lines(
     """
     lookup = segment_lookup(spark, data_dir) if lookup is None else lookup
     distinct = cleaning.narrow(cleaning.distinct_lines(raw_lines(spark, data_dir)), columns)
-    tagged = products.attach_segments(distinct, lookup)
+    tagged = products.attach_line_segments(distinct, lookup, stored=False)
     return cleaning.settle_prices(tagged).select(*distinct.columns, "monetary_value", "segment")
 
 
