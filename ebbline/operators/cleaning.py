@@ -116,6 +116,20 @@ def distinct_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     return per_group(product_lines(raw, rules), _DEALT_BY, lambda lines: lines.dropDuplicates())
 
 
+def first_known(
+    raw: DataFrame, columns: Sequence[str], rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """`distinct_lines`, narrowed and stored, with the time from which each was known.
+
+    That ``known_ts`` is the line's first delivery, or its own time if that is later. The lines
+    known by a date are thus a filter away, and repeats need not be dropped again for each date.
+    """
+    lines = drop_anonymous(normalize(raw, ["received_ts"])).where(~is_admin_code(rules))
+    known = F.min(F.greatest("received_ts", "invoice_ts")).alias("known_ts")
+    distinct = per_group(lines, _DEALT_BY, lambda own: own.groupBy(*LINE).agg(known))
+    return materialize(distinct.select(*narrow(distinct, columns).columns, "known_ts"))
+
+
 def narrow(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the named line columns, and the code, quantity and price that cleaning still needs."""
     return lines.select(*(name for name in LINE if name in columns or name in _PRICING_COLUMNS))
@@ -156,7 +170,13 @@ def settle_prices(
     Extreme lines still lend their price before they are dropped. With ``fit_until`` only lines
     dated up to then do, which keeps later prices out of earlier features.
     """
-    lines = materialize(distinct)
+    return settle_stored_prices(materialize(distinct), rules, fit_until)
+
+
+def settle_stored_prices(
+    lines: DataFrame, rules: CleaningRules = DEFAULT_RULES, fit_until: datetime | None = None
+) -> DataFrame:
+    """`settle_prices` for distinct lines that are stored already."""
     donors = lines.where(F.col("invoice_ts") <= instant(fit_until)) if fit_until else lines
     imputed = materialize(imputed_lines(lines, donors))
     return keep_transactions(lines.unionByName(imputed), rules)

@@ -53,12 +53,17 @@ _REPORT = {
 
 def forecast(raw: DataFrame, cutoff: datetime, candidates: Sequence[Candidate]) -> DataFrame:
     """Each customer's chance of churn per model, from nothing but the lines known at the cutoff."""
+    return _forecast(cleaning.first_known(raw, FEATURE_INPUTS), cutoff, candidates)
+
+
+def _forecast(distinct: DataFrame, cutoff: datetime, candidates: Sequence[Candidate]) -> DataFrame:
+    """`forecast` from the lines of `cleaning.first_known`, which all dates can share."""
     now = instant(cutoff)
-    known = raw.where(F.greatest("received_ts", "invoice_ts") <= now)
-    cleaned = cleaning.clean(known, FEATURE_INPUTS)
+    known = distinct.where(F.col("known_ts") <= now).drop("known_ts")
+    cleaned = cleaning.settle_stored_prices(known)
     profiles = materialize(products.kept_profiles(cleaned))
     segmenter = search_segments(profiles).model
-    lines = materialize(products.attach_segments(cleaned, segmenter.assign(profiles)))
+    lines = materialize(products.attach_line_segments(cleaned, segmenter.assign(profiles)))
     policy = cadence.policy_from_cadence(cadence.purchase_cadence(lines))
 
     segments = [UNCLASSIFIED, *segmenter.centres]
@@ -72,7 +77,7 @@ def forecast(raw: DataFrame, cutoff: datetime, candidates: Sequence[Candidate])
 
     by_silence = F.col("recency") / (F.col("recency") + RECENCY_RULE_DAYS)
     rule = customers.withColumns({"model_name": F.lit(RECENCY_RULE), "probability": by_silence})
-    models = in_parallel(raw.sparkSession, [partial(scored, c) for c in candidates])
+    models = in_parallel(distinct.sparkSession, [partial(scored, c) for c in candidates])
     return stack([*models, rule]).select(
         now.alias("cutoff_ts"),
         F.lit(len(segmenter.centres)).alias("segments"),
@@ -128,15 +133,15 @@ def out_of_time_backtest(
     is written to ``forecasts``.
     """
     out = output_folder(spark, out_dir, "out_of_time_backtest")
-    raw = raw_lines(spark, data_dir)
-    lines = cleaning.clean(raw, [CUSTOMER, "invoice_ts"])
+    distinct = cleaning.first_known(raw_lines(spark, data_dir), FEATURE_INPUTS)
+    lines = cleaning.settle_stored_prices(cleaning.narrow(distinct, [CUSTOMER, "invoice_ts"]))
     if (end := Timeline.of(lines).end) is None:
         raise InsufficientData("without a dated line there is not enough history to learn from")
     skipped = []
 
     def replay(cutoff: datetime) -> DataFrame | None:
         try:
-            return with_outcomes(forecast(raw, cutoff, candidates), lines, cutoff, end)
+            return with_outcomes(_forecast(distinct, cutoff, candidates), lines, cutoff, end)
         except InsufficientData as reason:
             known = {"cutoff_ts": cutoff, "status": f"skipped: {reason}"}
             skipped.append([known.get(name) for name in _REPORT])
