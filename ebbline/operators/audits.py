@@ -9,6 +9,7 @@ from ebbline.functions.numbers import holds, measured, stable_sum
 from ebbline.functions.text import strip
 from ebbline.operators import cleaning
 from ebbline.operators.cleaning import is_return, is_sale, line_value
+from ebbline.operators.grouping import store_dealt
 from ebbline.operators.joins import with_group_figures
 from ebbline.operators.quantiles import (
     approx_quantiles,
@@ -116,7 +117,7 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
 
 def extreme_lines(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The priced lines that cleaning drops as extreme, with the limits they exceed."""
-    lines = cleaning.impute_prices(materialize(cleaning.distinct_lines(raw, rules)))
+    lines = cleaning.impute_prices(store_dealt(cleaning.distinct_lines(raw, rules)))
     extremes = lines.where((F.col("price") > 0) & cleaning.is_extreme(rules))
     return cleaning.with_line_value(extremes).withColumns(
         {
